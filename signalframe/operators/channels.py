@@ -27,7 +27,13 @@ def expand_channels(phased: DataFrame, level: float = 0.4, keep: tuple[str, ...]
 
 
 def derive_channels(points: DataFrame, source_key: str, n: int = 10, level: float = 0.4,
-                    keep: tuple[str, ...] = ("seq", "ts_ms"), block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """Phase of the rows of ``source_key`` (by seq), then temp, pressure and door rows per source row."""
+                    keep: tuple[str, ...] = ("seq", "ts_ms"), block_size: int = DEFAULT_BLOCK,
+                    index_col: str | None = None) -> DataFrame:
+    """Phase of the rows of ``source_key`` (by seq), then temp, pressure and door rows per source row.
+
+    ``index_col`` adds each source row's position in the series to ``keep``.
+    """
     source = points.where(F.col("key") == F.lit(source_key))
-    return expand_channels(cycle_phase(source, n=n, block_size=block_size), level=level, keep=keep)
+    phased = cycle_phase(source, n=n, block_size=block_size, index_col=index_col)
+    cols = keep + ((index_col,) if index_col else ())
+    return expand_channels(phased, level=level, keep=cols)

@@ -50,9 +50,12 @@ def with_row_index(points: DataFrame, order: str = "seq", key_col: str | None =
 
 
 def cycle_phase(points: DataFrame, n: int = 10, order: str = "seq",
-                block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """Replace ``value`` by ``(i mod n) / n``, ``i`` the row's position in its key's series."""
-    indexed = with_row_index(points, order=order, block_size=block_size, out="__i")
-    return (indexed
-            .withColumn("value", F.pmod(F.col("__i"), F.lit(n)).cast("double") / F.lit(float(n)))
-            .drop("__i"))
+                block_size: int = DEFAULT_BLOCK, index_col: str | None = None) -> DataFrame:
+    """Replace ``value`` by ``(i mod n) / n``, ``i`` the row's position in its key's series.
+
+    ``index_col`` keeps ``i`` under that name (it orders copies that share ``order``).
+    """
+    out = index_col or "__i"
+    indexed = with_row_index(points, order=order, block_size=block_size, out=out)
+    phased = indexed.withColumn("value", F.pmod(F.col(out), F.lit(n)).cast("double") / F.lit(float(n)))
+    return phased if index_col else phased.drop(out)
