@@ -1,0 +1,127 @@
+"""Per-key state across micro-batches, through ``applyInPandasWithState``.
+
+Two operators need state that outlives a batch: the row counter of the cycle
+phase and the gain of the amplifier. Spark groups each batch by key and hands
+each key's rows to one call with that key's saved state, so state lives in the
+checkpointed state store and survives restarts and lost executors.
+
+Arrow turns a NaN double into null on its way back from pandas, so readings'
+values never cross into Python: the functions here only compute positions and
+gains, and the products are formed in the JVM afterwards.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from signalframe.operators.gain import DEFAULT_GAIN
+
+
+def _rows(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    # A key's rows may come in several Arrow chunks, in no order; gather them first.
+    return pd.concat(list(batches), ignore_index=True)
+
+
+def stream_cycle_phase(points: DataFrame, n: int = 10, key_col: str = "key") -> DataFrame:
+    """Cycle phase per key on a stream: the row counter is saved per key between batches.
+
+    Within a batch each key's rows are numbered in seq order from the saved
+    count. Output: seq, key, ts_ms, value (the phase) plus row_index.
+    """
+
+    def number(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        start = state.get[0] if state.exists else 0
+        rows = _rows(batches).sort_values("seq", kind="stable")
+        index = start + np.arange(len(rows), dtype=np.int64)
+        state.update((int(start + len(rows)),))
+        yield pd.DataFrame({
+            "seq": rows["seq"].to_numpy(), "key": rows[key_col].to_numpy(), "ts_ms": rows["ts_ms"].to_numpy(),
+            "row_index": index, "value": (index % n).astype(np.float64) / float(n),
+        })
+
+    return (points.select("seq", F.col(key_col).alias("key"), "ts_ms")
+            .groupBy("key")
+            .applyInPandasWithState(number, "seq long, key string, ts_ms long, row_index long, value double",
+                                    "count long", "append", GroupStateTimeout.NoTimeout))
+
+
+def stream_amplify(events: DataFrame, default_gain: float = DEFAULT_GAIN) -> DataFrame:
+    """Gain control on a merged stream of readings and controls, one amplitude saved per key.
+
+    ``events`` columns: key, kind (0 control, 1 reading), order (a struct or
+    columns sorted in arrival order inside a key: see ``order_cols``), seq,
+    ts_ms, amplitude (controls), value_nan and value (readings; NaN replaced,
+    see ``protect_nan``). A control replaces the key's amplitude and emits
+    nothing; a reading emits seq, key, ts_ms, the amplitude in force and a
+    per-key write counter. Controls sort before readings at equal times.
+    """
+    order_cols = [c for c in events.columns if c.startswith("order_")]
+
+    def scale(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        amp0, nan0, written = state.get if state.exists else (default_gain, False, 0)
+        rows = _rows(batches).sort_values(order_cols[:1] + ["kind"] + order_cols[1:] + ["seq"], kind="stable")
+        is_ctl = (rows["kind"] == 0).to_numpy()
+        pos = np.arange(len(rows))
+        last = np.maximum.accumulate(np.where(is_ctl, pos, -1))
+        amps = rows["amplitude"].to_numpy(dtype=np.float64, na_value=np.nan)
+        nans = rows["amp_nan"].to_numpy(dtype=bool, na_value=False)
+        amp = np.where(last >= 0, amps[np.maximum(last, 0)], amp0)
+        amp_nan = np.where(last >= 0, nans[np.maximum(last, 0)], nan0)
+        readings = ~is_ctl
+        count = int(readings.sum())
+        out = rows.loc[readings, ["seq", "ts_ms", "value", "value_nan"]].copy()
+        out["key"] = key[0]
+        out["amplitude"] = amp[readings]
+        out["amp_nan"] = amp_nan[readings]
+        out["write_seq"] = written + np.arange(count, dtype=np.int64)
+        if is_ctl.any():
+            amp0, nan0 = float(amps[last[-1]]), bool(nans[last[-1]])
+        state.update((float(amp0), bool(nan0), int(written + count)))
+        yield out[["seq", "key", "ts_ms", "value", "value_nan", "amplitude", "amp_nan", "write_seq"]]
+
+    out_schema = ("seq long, key string, ts_ms long, value double, value_nan boolean, "
+                  "amplitude double, amp_nan boolean, write_seq long")
+    scaled = events.groupBy("key").applyInPandasWithState(
+        scale, out_schema, "amplitude double, amp_nan boolean, written long", "append",
+        GroupStateTimeout.NoTimeout)
+    amp = restore_nan(F.col("amplitude"), F.col("amp_nan"))
+    value = restore_nan(F.col("value"), F.col("value_nan"))
+    return (scaled.withColumns({"amplitude": amp, "value": value * amp})
+            .drop("value_nan", "amp_nan"))
+
+
+def protect_nan(value: F.Column) -> tuple[F.Column, F.Column]:
+    """(value with NaN replaced by 0.0, NaN flag): survives the trip through pandas."""
+    return F.when(F.isnan(value), F.lit(0.0)).otherwise(value), F.coalesce(F.isnan(value), F.lit(False))
+
+
+def restore_nan(value: F.Column, flag: F.Column) -> F.Column:
+    """Undo ``protect_nan``."""
+    return F.when(flag, F.lit(float("nan"))).otherwise(value)
+
+
+def amplifier_events(readings: DataFrame, controls: DataFrame, reading_order: list[F.Column],
+                     control_order: list[F.Column]) -> DataFrame:
+    """Merge readings and controls into the input of ``stream_amplify``.
+
+    ``reading_order`` and ``control_order`` give, in turn, the sort columns of
+    each side; the first is the time compared across sides (controls first on
+    a tie), the rest break ties within a side.
+    """
+    v, vnan = protect_nan(F.col("value"))
+    a, anan = protect_nan(F.col("amplitude"))
+    r = readings.select("key", F.lit(1).alias("kind"),
+                        *[c.alias(f"order_{i}") for i, c in enumerate(reading_order)],
+                        "seq", "ts_ms", F.lit(None).cast("double").alias("amplitude"),
+                        F.lit(False).alias("amp_nan"), v.alias("value"), vnan.alias("value_nan"))
+    c = controls.select("key", F.lit(0).alias("kind"),
+                        *[c.alias(f"order_{i}") for i, c in enumerate(control_order)],
+                        "seq", "ts_ms", a.alias("amplitude"), anan.alias("amp_nan"),
+                        F.lit(None).cast("double").alias("value"), F.lit(False).alias("value_nan"))
+    return r.unionByName(c)
