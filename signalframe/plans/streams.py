@@ -16,7 +16,10 @@ from signalframe.operators import store
 from signalframe.plans.decode import DECODE_READING_FIELDS_CTE
 from signalframe.operators.windows import arrival_ms
 from signalframe.session import new_job_dir
-from signalframe.streaming import jobs
+from signalframe.operators.lateness import DEFAULT_BLOCK, block_index
+from signalframe.plans.event_time import ARRIVAL_BLOCK_MICROS
+from signalframe.sources.lines import classify_reading_lines
+from signalframe.streaming import event_time, jobs
 from signalframe.streaming.io import read_batches, read_table_stream, run_to_end
 
 DRAIN = {"availableNow": True}
@@ -62,6 +65,26 @@ FROM scaled GROUP BY key, ts_ms
 """
 
 
+# Reference store of the main event-time job: raw points and per-row-watermark sums (DuckDB dialect).
+EVENT_TIME_RAW_AND_SUMMED_SQL = DECODE_READING_FIELDS_CTE + """,
+a AS (
+  SELECT partition, "offset", arrival_ts, kf AS key, ts_ms, value FROM v
+  WHERE line IS NOT NULL AND enough AND ts_ms IS NOT NULL AND value IS NOT NULL
+), w AS (
+  SELECT *, ts_ms - ((ts_ms % 1000) + 1000) % 1000 AS ws,
+         max(ts_ms) OVER (ORDER BY arrival_ts, partition, "offset"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1000 AS wm
+  FROM a
+)
+SELECT 'sensors' AS measurement, key, ts_ms,
+       arg_max(value, {'a': arrival_ts, 'p': partition, 'o': "offset"}) AS value
+FROM a GROUP BY key, ts_ms
+UNION ALL
+SELECT 'summedSensors', key, min({'a': arrival_ts, 'p': partition, 'o': "offset", 't': ts_ms}).t, sum(value)
+FROM w WHERE wm IS NULL OR ws + 999 > wm GROUP BY key, ws
+"""
+
+
 def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     root = new_job_dir(spark, name)
     return f"{root}/out", f"{root}/checkpoint"
@@ -166,3 +189,51 @@ def processing_time_window_sum_clock(spark: SparkSession, tables: str) -> DataFr
     return (updates.groupBy("key", "window_start_ms").agg(latest)
             .select("key", "window_start_ms", "s.ts_ms", "s.value"))
 
+
+
+def event_time_window_sum_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Late-aware one-second sums on the live readings, watermark moving after every row.
+
+    Windows are emitted once as the watermark passes them; the ones still
+    open when the input ends are emitted then.
+    """
+    root = new_job_dir(spark, "event-time-sums")
+    query = event_time.per_row_watermark_sums(
+        _readings(spark, tables).select(*POINT_COLUMNS), f"{root}/out", f"{root}/checkpoint",
+        order=["seq"], block_of=lambda: block_index(F.col("seq"), DEFAULT_BLOCK),
+        copies_share_order=True, trigger=DRAIN)
+    run_to_end(query)
+    event_time.flush_open_windows(spark, f"{root}/out")
+    return event_time.read_sums(spark, f"{root}/out")
+
+
+def event_time_raw_and_summed(spark: SparkSession, tables: str) -> DataFrame:
+    """The main event-time job on the sensor topic: raw points and late-aware sums stored.
+
+    Three queries with separate checkpoints read the topic: the quarantine,
+    the raw store ('sensors', a later arrival replacing an earlier one at the
+    same key and time) and the per-row-watermark sums ('summedSensors').
+    Returns both measurements as stored.
+    """
+    root = new_job_dir(spark, "event-time-job")
+    lines = read_table_stream(spark, tables, "reading_lines")
+    classified = classify_reading_lines(lines)
+    accepted = classified.where(F.col("reason").isNull()).select(
+        "partition", "offset", "arrival_ts", "key", "ts_ms", "value")
+    rejected = classified.where(F.col("reason").isNotNull()).select("partition", "offset", "line", "reason")
+    store_path = f"{root}/store"
+    quarantine = (rejected.writeStream.format("parquet").option("path", f"{root}/quarantine")
+                  .option("checkpointLocation", f"{root}/checkpoint/quarantine").trigger(**DRAIN).start())
+    raw = store.as_writes(accepted, "sensors", seq=F.unix_micros(F.col("arrival_ts")))
+    raw_query = (raw.writeStream.format("parquet").option("path", f"{store_path}/raw")
+                 .option("checkpointLocation", f"{root}/checkpoint/raw").partitionBy(*store.PARTITIONS)
+                 .trigger(**DRAIN).start())
+    sums_query = event_time.per_row_watermark_sums(
+        accepted, f"{root}/sums", f"{root}/checkpoint/sums", order=["arrival_ts", "partition", "offset"],
+        block_of=lambda: block_index(F.unix_micros(F.col("arrival_ts")), ARRIVAL_BLOCK_MICROS),
+        store_path=f"{store_path}/summed", trigger=DRAIN)
+    for q in (quarantine, raw_query, sums_query):
+        run_to_end(q)
+    event_time.flush_open_windows(spark, f"{root}/sums", store_path=f"{store_path}/summed")
+    writes = store.read_store(spark, f"{store_path}/raw").unionByName(store.read_store(spark, f"{store_path}/summed"))
+    return store.resolve(writes).select("measurement", "key", "ts_ms", "value")
