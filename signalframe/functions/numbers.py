@@ -59,6 +59,29 @@ def _significant_digits(jvm_text: Column) -> Column:
     return F.length(F.regexp_replace(F.regexp_replace(mantissa_digits, "^0+", ""), "0+$", ""))
 
 
+def _shortest_integer(exact: Column, absv: Column) -> Column:
+    """Shortest round-trip digits of an integer-valued double given exactly as a long.
+
+    Above 2**53 every double is an integer and a long holds it exactly, so
+    each length can be rounded from the exact value (half to even) instead of
+    from the JVM's own digits, which may round twice. Null where ``exact`` is.
+    """
+    exact_dec = exact.cast("decimal(20,0)")
+    n = F.length(exact.cast("string"))
+
+    def rounded(p: int) -> Column:
+        k = n - p
+        unit = F.pow(F.lit(10.0), F.greatest(k, F.lit(0))).cast("decimal(20,0)")
+        rest = F.pmod(exact_dec, unit)
+        base = exact_dec - rest
+        odd = F.pmod(base, unit * 2) != 0
+        up = (rest * 2 > unit) | ((rest * 2 == unit) & odd)
+        return (base + F.when(up, unit).otherwise(F.lit(0))).cast("decimal(21,0)").cast("string")
+
+    choices = [F.when(rounded(p).try_cast("double") == absv, rounded(p)) for p in range(1, 18)]
+    return F.when(exact.isNotNull(), F.coalesce(*choices))
+
+
 def _plain(digits: Column, exponent: Column) -> Column:
     """Positional notation with at least one digit after the point."""
     int_len = exponent + 1
@@ -88,6 +111,8 @@ def _with_number_text(df: DataFrame, value: str, out: str, scientific_outside_ra
 
     Built in steps of plain columns so each intermediate text is computed
     once per row (one expression tree would repeat it and outgrow codegen).
+    Filter rows before formatting, not on the text afterwards: pushing such a
+    filter below the steps would inline them all into one huge condition.
     The JVM's own ``toString`` is shortest except on some values where it
     writes 16 or more significant digits; only those rows try ``%e``
     renderings, probing 15 digits first so most take two or three tries.
@@ -104,7 +129,10 @@ def _with_number_text(df: DataFrame, value: str, out: str, scientific_outside_ra
                 .when(ok15, up_to_15)
                 .when(_round_trips(_sci(absv, 16), absv), _sci(absv, 16))
                 .otherwise(_sci(absv, 17)))
-    df = df.withColumns({t + "txt": shortest})
+    df = df.withColumns({t + "txt0": shortest})
+    df = df.withColumns({t + "ex": F.when((sig >= 16) & (absv >= 2.0 ** 53) & (absv < 2.0 ** 63),
+                                          absv.cast("long"))})
+    df = df.withColumns({t + "txt": F.coalesce(_shortest_integer(F.col(t + "ex"), absv), F.col(t + "txt0"))})
     text = F.col(t + "txt")
     df = df.withColumns({
         t + "mant": F.regexp_extract(text, r"^([0-9]*\.?[0-9]*)", 1),
