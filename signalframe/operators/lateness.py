@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalframe.functions import floor_to
+from signalframe.session import shared_dir
 
 DEFAULT_DELAY_MS = 1000
 DEFAULT_BLOCK = 1 << 16
@@ -59,6 +60,11 @@ def with_watermark_before(rows: DataFrame, *, block_of: Column, order: Sequence[
     """
     blocked = rows.withColumn("__blk", block_of)
     block_max = blocked.groupBy("__blk").agg(F.max(time_col).alias("__bmax"))
+    if not rows.isStreaming:
+        # One row per block, used twice below: write it once to the shared
+        # checkpoint folder instead of scanning the input for it twice.
+        shared_dir(rows.sparkSession)
+        block_max = block_max.checkpoint()
     block_max = _exclusive_prefix_max(block_max, "__blk", "__bmax", "__before_blk", _GROUP_OF_BLOCKS)
     order_cols = [F.col(c) for c in order]
     frame = Window.partitionBy("__blk").orderBy(*order_cols)
