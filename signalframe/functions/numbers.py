@@ -59,27 +59,22 @@ def _significant_digits(jvm_text: Column) -> Column:
     return F.length(F.regexp_replace(F.regexp_replace(mantissa_digits, "^0+", ""), "0+$", ""))
 
 
-def _shortest_integer(exact: Column, absv: Column) -> Column:
-    """Shortest round-trip digits of an integer-valued double given exactly as a long.
+def _shortest_integer_sql(exact: str, absv: str) -> str:
+    """SQL for the shortest round-trip digits of an integer-valued double given exactly as a long.
 
     Above 2**53 every double is an integer and a long holds it exactly, so
-    each length can be rounded from the exact value (half to even) instead of
-    from the JVM's own digits, which may round twice. Null where ``exact`` is.
+    each length ``p`` is rounded from the exact value (half to even) rather
+    than from the JVM's own digits, which may round twice. The lengths are
+    tried through a lambda, which keeps the generated code small; it only
+    runs on the rare rows where ``exact`` is not null.
     """
-    exact_dec = exact.cast("decimal(20,0)")
-    n = F.length(exact.cast("string"))
-
-    def rounded(p: int) -> Column:
-        k = n - p
-        unit = F.pow(F.lit(10.0), F.greatest(k, F.lit(0))).cast("decimal(20,0)")
-        rest = F.pmod(exact_dec, unit)
-        base = exact_dec - rest
-        odd = F.pmod(base, unit * 2) != 0
-        up = (rest * 2 > unit) | ((rest * 2 == unit) & odd)
-        return (base + F.when(up, unit).otherwise(F.lit(0))).cast("decimal(21,0)").cast("string")
-
-    choices = [F.when(rounded(p).try_cast("double") == absv, rounded(p)) for p in range(1, 18)]
-    return F.when(exact.isNotNull(), F.coalesce(*choices))
+    unit = f"cast(pow(10, greatest(length(cast({exact} as string)) - p, 0)) as decimal(20,0))"
+    rest = f"pmod(cast({exact} as decimal(20,0)), {unit})"
+    base = f"(cast({exact} as decimal(20,0)) - {rest})"
+    up = f"({rest} * 2 > {unit} OR ({rest} * 2 = {unit} AND pmod({base}, {unit} * 2) != 0))"
+    rounded = f"cast(cast({base} + IF({up}, {unit}, 0) as decimal(21,0)) as string)"
+    return (f"IF({exact} IS NULL, NULL, get(filter(transform(sequence(1, 17), p -> {rounded}), "
+            f"c -> try_cast(c as double) = {absv}), 0))")
 
 
 def _plain(digits: Column, exponent: Column) -> Column:
@@ -99,40 +94,49 @@ def _scientific(digits: Column, exponent: Column) -> Column:
                     F.lit("E"), exponent.cast("string"))
 
 
-def _special_or(v: Column, finite_text: Column) -> Column:
-    return (F.when(F.isnan(v), F.lit("NaN"))
-            .when(v == float("inf"), F.lit("Infinity"))
-            .when(v == float("-inf"), F.lit("-Infinity"))
-            .otherwise(finite_text))
-
-
 def _with_number_text(df: DataFrame, value: str, out: str, scientific_outside_range: bool) -> DataFrame:
     """Add ``out``: shortest round-trip text of column ``value``.
 
+    The JVM's own ``toString`` already has the wanted layout and is shortest
+    except on some values where it writes 16 or more significant digits, so
+    most rows take it as is. Only the others (and, for positional text, values
+    the JVM writes with an exponent) are rebuilt: ``%e`` renderings are tried,
+    probing 15 digits first so most take two or three tries, and the digits
+    are laid out again. The rebuild steps are null, and cost nothing, on the
+    rows that do not need them.
+
     Built in steps of plain columns so each intermediate text is computed
     once per row (one expression tree would repeat it and outgrow codegen).
     Filter rows before formatting, not on the text afterwards: pushing such a
     filter below the steps would inline them all into one huge condition.
-    The JVM's own ``toString`` is shortest except on some values where it
-    writes 16 or more significant digits; only those rows try ``%e``
-    renderings, probing 15 digits first so most take two or three tries.
     """
     t = f"__num_{out}_"
     v = F.col(value)
     absv = F.abs(v)
-    jvm, sig, ok15 = F.col(t + "jvm"), F.col(t + "sig"), F.col(t + "ok15")
+    jvm, sig, fix, ok15 = F.col(t + "jvm"), F.col(t + "sig"), F.col(t + "fix"), F.col(t + "ok15")
     df = df.withColumns({t + "jvm": absv.cast("string")})
-    df = df.withColumns({t + "sig": _significant_digits(jvm)})
-    df = df.withColumns({t + "ok15": F.when(sig >= 16, _round_trips(_sci(absv, 15), absv))})
-    up_to_15 = F.coalesce(*[F.when(_round_trips(_sci(absv, p), absv), _sci(absv, p)) for p in range(1, 16)])
-    shortest = (F.when(sig < 16, jvm)
+    # Fewer than 17 characters hold at most 15 digits: skip the count there.
+    df = df.withColumns({t + "sig": F.when(F.length(jvm) >= 17, _significant_digits(jvm)).otherwise(F.lit(0))})
+    finite = ~F.isnan(v) & (absv != float("inf"))
+    needs = sig >= 16
+    if not scientific_outside_range:
+        needs = needs | jvm.contains("E")
+    df = df.withColumns({t + "fix": F.coalesce(finite & needs, F.lit(False))})
+    df = df.withColumns({t + "abs": absv,
+                         t + "ok15": F.when(fix & (sig >= 16), _round_trips(_sci(absv, 15), absv))})
+    a = f"`{t}abs`"
+    up_to_15 = F.expr(f"get(filter(transform(sequence(0, 14), k -> format_string(concat('%.', k, 'e'), {a})), "
+                      f"c -> try_cast(c as double) = {a}), 0)")
+    shortest = (F.when(~fix, F.lit(None).cast("string"))
+                .when(sig < 16, jvm)
                 .when(ok15, up_to_15)
                 .when(_round_trips(_sci(absv, 16), absv), _sci(absv, 16))
                 .otherwise(_sci(absv, 17)))
     df = df.withColumns({t + "txt0": shortest})
-    df = df.withColumns({t + "ex": F.when((sig >= 16) & (absv >= 2.0 ** 53) & (absv < 2.0 ** 63),
+    df = df.withColumns({t + "ex": F.when(fix & (sig >= 16) & (absv >= 2.0 ** 53) & (absv < 2.0 ** 63),
                                           absv.cast("long"))})
-    df = df.withColumns({t + "txt": F.coalesce(_shortest_integer(F.col(t + "ex"), absv), F.col(t + "txt0"))})
+    exact_digits = F.expr(_shortest_integer_sql(f"`{t}ex`", a))
+    df = df.withColumns({t + "txt": F.coalesce(exact_digits, F.col(t + "txt0"))})
     text = F.col(t + "txt")
     df = df.withColumns({
         t + "mant": F.regexp_extract(text, r"^([0-9]*\.?[0-9]*)", 1),
@@ -165,7 +169,7 @@ def _with_number_text(df: DataFrame, value: str, out: str, scientific_outside_ra
         body = F.when(plain_range, _plain(digits, exponent)).otherwise(_scientific(digits, exponent))
     else:
         body = _plain(digits, exponent)
-    df = df.withColumns({out: _special_or(v, F.concat(sign, body))})
+    df = df.withColumns({out: F.when(fix, F.concat(sign, body)).otherwise(v.cast("string"))})
     return df.drop(*[c for c in df.columns if c.startswith(t)])
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.functions import with_java_double_text, with_plain_decimal_text
+from signalframe.operators.parallel import spread
 
 
 def _reading_refusal() -> F.Column:
@@ -30,7 +31,7 @@ def encode_reading_lines(points: DataFrame) -> tuple[DataFrame, DataFrame]:
     break, or a null value). Value text follows ``Double.toString`` with the
     fewest digits that read back to the same double.
     """
-    marked = points.withColumn("__refused", _reading_refusal())
+    marked = spread(points).withColumn("__refused", _reading_refusal())
     ok = with_java_double_text(marked.where(F.col("__refused").isNull()).drop("__refused"), "value", "__vtxt")
     encoded = (ok.withColumn("line", F.concat_ws(",", F.col("ts_ms").cast("string"), F.col("key"), F.col("__vtxt")))
                .drop("__vtxt"))
@@ -58,7 +59,7 @@ def line_protocol(points: DataFrame) -> tuple[DataFrame, DataFrame]:
     finite, are refused. Returns (lines with the input columns plus ``line``,
     refused with the input columns plus ``reason``).
     """
-    marked = points.withColumn("__refused", _protocol_refusal())
+    marked = spread(points).withColumn("__refused", _protocol_refusal())
     ok = with_plain_decimal_text(marked.where(F.col("__refused").isNull()).drop("__refused"), "value", "__vtxt")
     key = F.col("key")
     tag = F.when(key.isNull() | (key == ""), F.lit("")).otherwise(F.concat(F.lit(",key="), _escape(key, ",= ")))
