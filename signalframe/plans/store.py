@@ -99,16 +99,23 @@ def compact_measurement_store(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def merge_sums_into_store(spark: SparkSession, tables: str) -> DataFrame:
-    """Upsert fresh one-second sums of readings as 'summedSensors'; read the whole store back."""
+    """Upsert fresh one-second sums of readings as 'summedSensors'; read the whole store back.
+
+    Only the new sums are written, as a new segment of the store numbered
+    after every existing write; the existing files are neither copied nor
+    touched. Reading the store resolves the segments together, so each new
+    sum replaces a stored one at the same key and time, and other
+    measurements stay as they were.
+    """
     existing = _measurements(spark, tables)
-    path = new_job_dir(spark, "store")
-    store.write_store(existing, path)
+    segment = new_job_dir(spark, "store-segment")
     first_seq = store.next_seq(existing)
     sums = (tumbling_sum(read_table(spark, tables, "readings"), 1000)
             .where(F.col("value").isNotNull()))
     writes = store.as_writes(sums, schemas.SUMMED, seq=F.lit(first_seq) + F.monotonically_increasing_id())
-    store.write_store(writes, path)
-    return store.resolve(store.read_store(spark, path)).select(*RESOLVED_COLUMNS)
+    store.write_store(writes, segment)
+    merged = existing.unionByName(store.read_store(spark, segment))
+    return store.resolve(merged).select(*RESOLVED_COLUMNS)
 
 
 def select_series(spark: SparkSession, tables: str) -> DataFrame:
