@@ -38,26 +38,26 @@ w AS (
 )
 """
 
-# Reference late-row report (DuckDB dialect).
+# Expected late-row report (DuckDB dialect).
 LATE_READING_REPORT_SQL = "WITH " + _WATERMARK_SQL + """
 SELECT seq, key, ts_ms, value, window_start_ms, watermark_ms FROM w
 WHERE window_start_ms + 999 <= watermark_ms
 """
 
-# Reference late-aware one-second sums (DuckDB dialect).
+# Expected late-aware one-second sums (DuckDB dialect).
 EVENT_TIME_WINDOW_SUM_SQL = "WITH " + _WATERMARK_SQL + """
 SELECT key, window_start_ms, arg_min(ts_ms, seq) AS ts_ms, sum(value) AS value FROM w
 WHERE watermark_ms IS NULL OR window_start_ms + 999 > watermark_ms
 GROUP BY key, window_start_ms
 """
 
-# Reference readings stamped with event time (DuckDB dialect).
+# Expected readings stamped with event time (DuckDB dialect).
 STAMP_EVENT_TIME_SQL = """
 SELECT seq, key, ts_ms, value, make_timestamp(ts_ms * 1000) AS event_time FROM readings
 """
 
 
-# Reference sums of every decoded sensor record, stamped by earliest arrival (DuckDB dialect).
+# Expected sums of every decoded sensor record, stamped by earliest arrival (DuckDB dialect).
 BACKFILL_SUMS_FROM_LINES_SQL = DECODE_READING_FIELDS_CTE + """
 , a AS (
   SELECT partition, "offset", arrival_ts, kf AS key, ts_ms, value FROM v

@@ -15,7 +15,7 @@ _CONTROLS_SQL = """
 c AS (SELECT key, ts_ms, arg_max(amplitude, seq) AS amplitude FROM controls GROUP BY key, ts_ms)
 """
 
-# Reference result of scaling readings by the latest gain at or before each reading (DuckDB dialect).
+# Expected result of scaling readings by the latest gain at or before each reading (DuckDB dialect).
 AMPLIFY_READINGS_SQL = "WITH " + _CONTROLS_SQL + """
 SELECT r.seq, r.key, r.ts_ms,
        r.value * coalesce(c.amplitude, 0.0) AS value,
@@ -23,7 +23,7 @@ SELECT r.seq, r.key, r.ts_ms,
 FROM readings r ASOF LEFT JOIN c ON r.key = c.key AND r.ts_ms >= c.ts_ms
 """
 
-# Reference result of scaling readings by the gain in force when each arrived (DuckDB dialect).
+# Expected result of scaling readings by the gain in force when each arrived (DuckDB dialect).
 AMPLIFY_BY_ARRIVAL_SQL = "WITH " + _CONTROLS_SQL + """,
 r AS (SELECT *, (epoch_us(arrival_ts) - ((epoch_us(arrival_ts) % 1000) + 1000) % 1000) // 1000 AS a
       FROM readings)
@@ -33,14 +33,14 @@ SELECT r.seq, r.key, r.ts_ms,
 FROM r ASOF LEFT JOIN c ON r.key = c.key AND r.a >= c.ts_ms
 """
 
-# Reference gain each key holds now (DuckDB dialect).
+# Expected gain each key holds now (DuckDB dialect).
 CURRENT_GAIN_STATE_SQL = """
 SELECT key, max({'t': ts_ms, 's': seq}).t AS ts_ms, max({'t': ts_ms, 's': seq}).s AS seq,
        arg_max(amplitude, {'t': ts_ms, 's': seq}) AS amplitude
 FROM controls GROUP BY key
 """
 
-# Reference one-second sums of scaled readings (DuckDB dialect).
+# Expected one-second sums of scaled readings (DuckDB dialect).
 AMPLIFIED_WINDOW_SUM_SQL = "WITH " + _CONTROLS_SQL + """,
 a AS (
   SELECT r.seq, r.key, r.ts_ms, r.value * coalesce(c.amplitude, 0.0) AS value

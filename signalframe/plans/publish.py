@@ -15,7 +15,7 @@ from signalframe.sources.tables import read_table
 
 SOURCE_KEY = "hall-a/line-1/pressure"
 
-# Reference store of the default job: derived channels raw, and summed by arrival second (DuckDB dialect).
+# Expected store of the default job: derived channels raw, and summed by arrival second (DuckDB dialect).
 PROCESSING_TIME_RAW_AND_SUMMED_SQL = """
 WITH p AS (
   SELECT seq, ts_ms, arrival_ts, row_number() OVER (ORDER BY seq) - 1 AS i

@@ -16,19 +16,19 @@ RESOLVED_COLUMNS = ["measurement", "key", "ts_ms", "value", "date"]
 
 _DATE_SQL = "CAST(make_timestamp(ts_ms * 1000) AS DATE)"
 
-# Reference store of readings as 'sensors', later writes replacing earlier (DuckDB dialect).
+# Expected store of readings as 'sensors', later writes replacing earlier (DuckDB dialect).
 STORE_READINGS_SQL = f"""
 SELECT 'sensors' AS measurement, key, ts_ms, arg_max(value, seq) AS value, {_DATE_SQL} AS date
 FROM readings WHERE value IS NOT NULL GROUP BY key, ts_ms
 """
 
-# Reference compacted store: latest write per measurement, key and time (DuckDB dialect).
+# Expected compacted store: latest write per measurement, key and time (DuckDB dialect).
 COMPACT_MEASUREMENT_STORE_SQL = """
 SELECT max(seq) AS seq, measurement, key, ts_ms, arg_max(value, seq) AS value, arg_max(date, seq) AS date
 FROM measurements GROUP BY measurement, key, ts_ms
 """
 
-# Reference store after upserting one-second sums of readings as 'summedSensors' (DuckDB dialect).
+# Expected store after upserting one-second sums of readings as 'summedSensors' (DuckDB dialect).
 MERGE_SUMS_INTO_STORE_SQL = f"""
 WITH s AS (
   SELECT key, arg_min(ts_ms, seq) AS ts_ms, sum(value) AS value
@@ -50,14 +50,14 @@ r AS (SELECT measurement, key, ts_ms, max(seq) AS seq, arg_max(value, seq) AS va
       FROM measurements GROUP BY measurement, key, ts_ms)
 """
 
-# Reference stored series for the default measurement, key and 30 s range (DuckDB dialect).
+# Expected stored series for the default measurement, key and 30 s range (DuckDB dialect).
 SELECT_SERIES_SQL = "WITH " + _RESOLVED_SQL + """
 SELECT ts_ms, value FROM r
 WHERE measurement = 'sensors' AND key = 'hall-a/line-1/pressure'
   AND ts_ms > 1777863600000 - 30000 AND ts_ms <= 1777863600000
 """
 
-# Reference dashboard panels (DuckDB dialect; order checked separately).
+# Expected dashboard panels (DuckDB dialect; order checked separately).
 DASHBOARD_PANELS_SQL = "WITH " + _RESOLVED_SQL + """
 SELECT measurement, ts_ms, value FROM r
 WHERE measurement IN ('sensors', 'summedSensors') AND key = 'hall-a/line-1/pressure'
@@ -65,7 +65,7 @@ WHERE measurement IN ('sensors', 'summedSensors') AND key = 'hall-a/line-1/press
 ORDER BY measurement = 'summedSensors', ts_ms
 """
 
-# Reference sums recomputed from resolved raw points (DuckDB dialect).
+# Expected sums recomputed from resolved raw points (DuckDB dialect).
 RECOMPUTE_SUMS_FROM_STORE_SQL = "WITH " + _RESOLVED_SQL + """
 SELECT 'summedSensors' AS measurement, key,
        ts_ms - ((ts_ms % 1000) + 1000) % 1000 AS window_start_ms,

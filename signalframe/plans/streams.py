@@ -27,10 +27,10 @@ SOURCE_KEY = "hall-a/line-1/pressure"
 POINT_COLUMNS = ["seq", "key", "ts_ms", "value"]
 LINE_COLUMNS = ["partition", "offset", "key", "ts_ms", "value"]
 
-# Reference row count passing through the stream (DuckDB dialect).
+# Expected row count passing through the stream (DuckDB dialect).
 DATAPOINTS_METRIC_SQL = "SELECT count(*)::BIGINT AS datapoints FROM readings"
 
-# Reference store of the whole gain job: decoded feeds merged in arrival order (DuckDB dialect).
+# Expected store of the whole gain job: decoded feeds merged in arrival order (DuckDB dialect).
 AMPLIFIED_STORE_JOB_SQL = DECODE_READING_FIELDS_CTE + r""",
 r AS (
   SELECT partition, "offset", arrival_ts, kf AS key, ts_ms, value FROM v
@@ -65,7 +65,7 @@ FROM scaled GROUP BY key, ts_ms
 """
 
 
-# Reference store of the main event-time job: raw points and per-row-watermark sums (DuckDB dialect).
+# Expected store of the main event-time job: raw points and per-row-watermark sums (DuckDB dialect).
 EVENT_TIME_RAW_AND_SUMMED_SQL = DECODE_READING_FIELDS_CTE + """,
 a AS (
   SELECT partition, "offset", arrival_ts, kf AS key, ts_ms, value FROM v

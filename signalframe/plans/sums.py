@@ -9,7 +9,7 @@ from signalframe.sources.tables import events_as_points, read_table
 
 SUM_COLUMNS = ["key", "window_start_ms", "ts_ms", "value"]
 
-# Reference result of the one-second sum over readings (DuckDB dialect).
+# Expected result of the one-second sum over readings (DuckDB dialect).
 TUMBLING_SUM_SQL = """
 SELECT key,
        ts_ms - ((ts_ms % 1000) + 1000) % 1000 AS window_start_ms,
@@ -19,7 +19,7 @@ FROM readings
 GROUP BY 1, 2
 """
 
-# Reference result of the hourly sum over events read as points (DuckDB dialect).
+# Expected result of the hourly sum over events read as points (DuckDB dialect).
 TUMBLING_SUM_HOURLY_EVENTS_SQL = """
 WITH p AS (
   SELECT event_type AS key,
@@ -35,7 +35,7 @@ FROM p
 GROUP BY 1, 2
 """
 
-# Reference result of the one-second sum bucketed by arrival time (DuckDB dialect).
+# Expected result of the one-second sum bucketed by arrival time (DuckDB dialect).
 PROCESSING_TIME_WINDOW_SUM_SQL = """
 WITH r AS (
   SELECT *, (epoch_us(arrival_ts) - ((epoch_us(arrival_ts) % 1000) + 1000) % 1000) // 1000 AS a
