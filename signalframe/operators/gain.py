@@ -49,13 +49,13 @@ def _dedup_controls(controls: DataFrame) -> DataFrame:
             .agg(F.max_by("amplitude", "seq").alias("amplitude")))
 
 
-def _apply(matched: DataFrame, value_col: str, default_gain: float) -> DataFrame:
-    amp = F.coalesce(F.col("amplitude"), F.lit(default_gain))
+def _apply(matched: DataFrame, value_col: str, default_gain: float | None) -> DataFrame:
+    amp = F.coalesce(F.col("amplitude"), F.lit(default_gain).cast("double"))
     return matched.withColumns({"amplitude": amp, value_col: F.col(value_col) * amp})
 
 
 def amplify_broadcast(readings: DataFrame, controls: DataFrame, time_col: str = "ts_ms",
-                      value_col: str = "value", default_gain: float = DEFAULT_GAIN,
+                      value_col: str = "value", default_gain: float | None = DEFAULT_GAIN,
                       bucket_ms: int = BROADCAST_BUCKET_MS, horizon_ms: int | None = None) -> DataFrame:
     """As-of join through a broadcast of control validity intervals.
 
@@ -83,7 +83,7 @@ def amplify_broadcast(readings: DataFrame, controls: DataFrame, time_col: str =
 
 
 def amplify_shuffle(readings: DataFrame, controls: DataFrame, time_col: str = "ts_ms",
-                    value_col: str = "value", default_gain: float = DEFAULT_GAIN,
+                    value_col: str = "value", default_gain: float | None = DEFAULT_GAIN,
                     bucket_ms: int = SHUFFLE_BUCKET_MS) -> DataFrame:
     """As-of join by sorting readings and controls together per (key, time bucket)."""
     cols = readings.columns
@@ -118,11 +118,13 @@ def amplify_shuffle(readings: DataFrame, controls: DataFrame, time_col: str = "t
 
 
 def amplify(readings: DataFrame, controls: DataFrame, time_col: str = "ts_ms", value_col: str = "value",
-            default_gain: float = DEFAULT_GAIN, strategy: str = "auto") -> DataFrame:
+            default_gain: float | None = DEFAULT_GAIN, strategy: str = "auto") -> DataFrame:
     """Scale ``value_col`` by the key's latest gain at or before ``time_col``; adds ``amplitude``.
 
     ``strategy`` is ``"broadcast"``, ``"shuffle"`` or ``"auto"`` (broadcast when
-    the control table, counted first, is small).
+    the control table, counted first, is small). ``default_gain=None`` leaves
+    readings without a control with a null amplitude, for a caller that
+    supplies the gain in force from elsewhere.
     """
     horizon_ms = None
     if strategy == "auto":

@@ -19,7 +19,8 @@ from signalframe.session import new_job_dir
 from signalframe.operators.lateness import DEFAULT_BLOCK, block_index
 from signalframe.plans.event_time import ARRIVAL_BLOCK_MICROS
 from signalframe.sources.lines import classify_reading_lines
-from signalframe.streaming import event_time, jobs
+from signalframe.operators.channels import expand_channels
+from signalframe.streaming import batchwise, event_time, jobs
 from signalframe.streaming.io import read_batches, read_table_stream, run_to_end
 
 DRAIN = {"availableNow": True}
@@ -132,17 +133,19 @@ def export_line_protocol_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def cycle_phase_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """Cycle phase per key on the live readings, counter kept in state."""
+    """Cycle phase per key on the live readings, the row count per key carried between batches."""
     out, cp = _dirs(spark, "cycle-phase")
-    run_to_end(jobs.cycle_phase(_readings(spark, tables), out, cp, n=10, trigger=DRAIN))
-    return spark.read.parquet(out).select(*POINT_COLUMNS)
+    run_to_end(batchwise.cycle_phase(_readings(spark, tables), out, cp, n=10, trigger=DRAIN))
+    return read_batches(spark, f"{out}/rows").select(*POINT_COLUMNS)
 
 
 def derive_channels_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Three channels of the default series derived on the live readings."""
     out, cp = _dirs(spark, "derive-channels")
-    run_to_end(jobs.derive_channels(_readings(spark, tables), SOURCE_KEY, out, cp, trigger=DRAIN))
-    return spark.read.parquet(out).select(*POINT_COLUMNS)
+    source = _readings(spark, tables).where(F.col("key") == F.lit(SOURCE_KEY))
+    run_to_end(batchwise.cycle_phase(source, out, cp, n=10, trigger=DRAIN,
+                                     then=lambda phased: expand_channels(phased, level=0.4)))
+    return read_batches(spark, f"{out}/rows").select(*POINT_COLUMNS)
 
 
 def amplify_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -150,8 +153,8 @@ def amplify_stream(spark: SparkSession, tables: str) -> DataFrame:
     out, cp = _dirs(spark, "amplify")
     readings = arrival_ms(_readings(spark, tables).select("seq", "key", "ts_ms", "value", "arrival_ts"))
     controls = read_table_stream(spark, tables, "controls").select("seq", "key", "ts_ms", "amplitude")
-    run_to_end(jobs.amplify(readings, controls, out, cp, DRAIN))
-    return spark.read.parquet(out).select("seq", "key", "ts_ms", "value", "amplitude")
+    run_to_end(batchwise.amplify(readings, controls, out, cp, DRAIN))
+    return read_batches(spark, f"{out}/rows").select("seq", "key", "ts_ms", "value", "amplitude")
 
 
 def amplified_store_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -138,3 +138,39 @@ def test_datapoints_metric_counts_each_row_once(spark):
     run_to_end(jobs.count_datapoints(landing.stream(), out, cp, DRAIN))
     from signalframe.streaming.io import read_batches
     assert read_batches(spark, f"{out}/metrics").agg(F.sum("datapoints")).first()[0] == 7
+
+
+def test_batchwise_cycle_phase_survives_restart(spark):
+    from signalframe.streaming import batchwise
+    from signalframe.streaming.io import read_batches
+    rows = [(s, ["hot", "hot", "b", None, ""][s % 5], s * 10, 0.0) for s in range(50)]
+    landing = Landing(spark, POINTS)
+    out, cp = _out()
+    for chunk in (rows[:9], rows[9:20]):
+        landing.land(chunk)
+    run_to_end(batchwise.cycle_phase(landing.stream(), out, cp, n=4, trigger=DRAIN))
+    for chunk in (rows[20:21], rows[21:44], rows[44:]):
+        landing.land(chunk)
+    run_to_end(batchwise.cycle_phase(landing.stream(), out, cp, n=4, trigger=DRAIN))
+    got = rows_of(read_batches(spark, f"{out}/rows").select("seq", "key", "ts_ms", "value"))
+    want = rows_of(cycle_phase(spark.createDataFrame(rows, POINTS), n=4).select("seq", "key", "ts_ms", "value"))
+    assert_same_rows(got, want, tol=0)
+
+
+def test_batchwise_gain_carries_state_across_restart(spark):
+    from signalframe.streaming import batchwise
+    from signalframe.streaming.io import read_batches
+    reading_schema = "seq long, key string, ts_ms long, value double, arrival_ms long"
+    readings, controls = Landing(spark, reading_schema), Landing(spark, "seq long, key string, ts_ms long, amplitude double")
+    out, cp = _out()
+    readings.land([(0, "temp", 1000, 5.0, 1000)])
+    controls.land([(1, "temp", 1100, 2.0)])
+    run_to_end(batchwise.amplify(readings.stream(), controls.stream(), out, cp, DRAIN))
+    readings.land([(2, "temp", 1200, 5.0, 1200), (3, "door", 1200, 1.0, 1200), (4, "temp", 1300, 3.0, 1300),
+                   (6, "temp", 1400, float("nan"), 1400), (7, "temp", 1400, None, 1400)])
+    controls.land([(5, "temp", 1400, -1.0)])
+    run_to_end(batchwise.amplify(readings.stream(), controls.stream(), out, cp, DRAIN))
+    got = sorted(rows_of(read_batches(spark, f"{out}/rows").select("seq", "value", "amplitude")), key=lambda r: r[0])
+    assert got[:4] == [(0, 0.0, 0.0), (2, 10.0, 2.0), (3, 0.0, 0.0), (4, 6.0, 2.0)]
+    assert got[4][0] == 6 and got[4][1] != got[4][1] and got[4][2] == -1.0
+    assert got[5] == (7, None, -1.0)
