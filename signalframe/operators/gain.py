@@ -129,22 +129,18 @@ def amplify(readings: DataFrame, controls: DataFrame, time_col: str = "ts_ms", v
     horizon_ms = None
     if strategy == "auto":
         strategy = "shuffle"
-        if controls.limit(BROADCAST_CONTROL_ROWS + 1).count() <= BROADCAST_CONTROL_ROWS:
+        sizes = controls.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("key").alias("keys"),
+                             F.min("ts_ms").alias("first")).first()
+        if sizes["n"] <= BROADCAST_CONTROL_ROWS:
             top = readings.agg(F.max(time_col)).first()[0]
             horizon_ms = (top if top is not None else 0) + 1
-            if interval_rows(controls, horizon_ms) <= BROADCAST_INTERVAL_ROWS:
+            # Each control opens one interval; each key's intervals together
+            # span at most from its first control to the horizon.
+            span = max(horizon_ms - (sizes["first"] if sizes["first"] is not None else horizon_ms), 0)
+            bound = sizes["n"] + sizes["keys"] * (span // BROADCAST_BUCKET_MS + 1)
+            if bound <= BROADCAST_INTERVAL_ROWS:
                 strategy = "broadcast"
     if strategy == "broadcast":
         return amplify_broadcast(readings, controls, time_col, value_col, default_gain, horizon_ms=horizon_ms)
     return amplify_shuffle(readings, controls, time_col, value_col, default_gain)
 
-
-def interval_rows(controls: DataFrame, horizon_ms: int, bucket_ms: int = BROADCAST_BUCKET_MS) -> int:
-    """Rows the broadcast plan would ship: one per control interval and bucket it touches."""
-    by_key = Window.partitionBy("key").orderBy("ts_ms")
-    ends = (_dedup_controls(controls)
-            .withColumn("__end", F.coalesce(F.lead("ts_ms").over(by_key), F.lit(horizon_ms)))
-            .withColumn("__end", F.greatest(F.col("__end"), F.col("ts_ms") + 1)))
-    span = floor_to(F.col("__end") - 1, bucket_ms) - floor_to(F.col("ts_ms"), bucket_ms)
-    total = ends.agg(F.sum(span / bucket_ms + 1)).first()[0]
-    return int(total or 0)

@@ -160,10 +160,8 @@ def amplify_stream(spark: SparkSession, tables: str) -> DataFrame:
 def amplified_store_job(spark: SparkSession, tables: str) -> DataFrame:
     """Both feeds decoded, readings amplified and stored; returns the stored points."""
     out, cp = _dirs(spark, "amplified-store")
-    queries = jobs.amplified_store(read_table_stream(spark, tables, "reading_lines"),
-                                   read_table_stream(spark, tables, "control_lines"), out, cp, DRAIN)
-    for q in queries:
-        run_to_end(q)
+    run_to_end(batchwise.amplified_store(read_table_stream(spark, tables, "reading_lines"),
+                                         read_table_stream(spark, tables, "control_lines"), out, cp, DRAIN))
     return (store.resolve(store.read_store(spark, f"{out}/store"))
             .select("measurement", "key", "ts_ms", "value"))
 

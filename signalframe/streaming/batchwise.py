@@ -26,8 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalframe.operators import gain
+from signalframe.operators import gain, store
 from signalframe.operators.phase import with_row_index
+from signalframe.schemas import AMPLIFIED
+from signalframe.sources.lines import classify_control_lines, classify_reading_lines
 from signalframe.streaming.io import write_batch
 
 _NULL_KEY = ""
@@ -127,3 +129,65 @@ def amplify(readings: DataFrame, controls: DataFrame, path: str, checkpoint: str
         write_batch(state, f"{path}/state", batch_id)
 
     return _start(r.unionByName(c), handle, checkpoint, trigger)
+
+
+# Arrival order inside one arrival instant: partition, then offset, as one long.
+# Holds partitions below 2**19 and offsets below 2**44.
+_OFFSET_BITS = 44
+
+
+def _arrival_seq(partition: F.Column, offset: F.Column) -> F.Column:
+    return partition.cast("long") * F.lit(1 << _OFFSET_BITS) + offset
+
+
+def amplified_store(reading_lines: DataFrame, control_lines: DataFrame, path: str, checkpoint: str,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """The whole gain job, batch by batch: decode both feeds, amplify, store as amplifiedSensors.
+
+    Records are ordered by arrival (arrival_ts, controls first, partition,
+    offset). Each batch decodes both feeds once and writes every record with
+    its outcome to ``path/decoded/<feed>`` (rows with a ``reason`` are the
+    quarantine), then works from those files: it scales its readings by the latest control of
+    their key that arrived before them (this batch's, else the one carried
+    from earlier batches, else 0.0), keeps per key and time the product of
+    the last-arriving reading, and appends it to the store (``path/store``)
+    with the batch id as write sequence, so later batches replace earlier
+    points. A replayed batch appends identical writes, which resolve to the
+    same point.
+    """
+    feeds = (reading_lines.select("partition", "offset", "arrival_ts", "line", F.lit(1).alias("kind"))
+             .unionByName(control_lines.select("partition", "offset", "arrival_ts", "line",
+                                               F.lit(0).alias("kind"))))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        decoders = (("reading_lines", 1, classify_reading_lines), ("control_lines", 0, classify_control_lines))
+        for name, kind, decode in decoders:
+            write_batch(decode(batch.where(F.col("kind") == kind).drop("kind")), f"{path}/decoded/{name}", batch_id)
+        readings = spark.read.parquet(f"{path}/decoded/reading_lines/batch_id={batch_id}")
+        controls = spark.read.parquet(f"{path}/decoded/control_lines/batch_id={batch_id}")
+        order = _arrival_seq(F.col("partition"), F.col("offset"))
+        arrival = F.unix_micros(F.col("arrival_ts"))
+        now = readings.where(F.col("reason").isNull()).select(
+            order.alias("seq"), "key", "ts_ms", "value", arrival.alias("__arrival"), F.lit(1.0).alias("__unit"))
+        fresh = controls.where(F.col("reason").isNull()).select(
+            order.alias("seq"), "key", arrival.alias("ts_ms"), "amplitude")
+        carried = previous_state(spark, f"{path}/state", batch_id)
+        scaled = gain.amplify(now, fresh, time_col="__arrival", value_col="__unit", default_gain=None)
+        if carried is not None:
+            scaled = scaled.join(carried.select("key", F.col("amplitude").alias("__carried")), "key", "left")
+            gain_now = F.coalesce(F.col("amplitude"), F.col("__carried"), F.lit(gain.DEFAULT_GAIN))
+        else:
+            gain_now = F.coalesce(F.col("amplitude"), F.lit(gain.DEFAULT_GAIN))
+        products = scaled.select("key", "ts_ms", (F.col("value") * gain_now).alias("value"), "__arrival", "seq")
+        last = (products.groupBy("key", "ts_ms")
+                .agg(F.max_by("value", F.struct("__arrival", "seq")).alias("value")))
+        store.write_store(store.as_writes(last, AMPLIFIED, seq=F.lit(batch_id)), f"{path}/store")
+        ranked = fresh.select("key", "ts_ms", "seq", "amplitude", F.lit(1).alias("__new"))
+        if carried is not None:
+            ranked = ranked.unionByName(carried.select("key", "ts_ms", "seq", "amplitude", F.lit(0).alias("__new")))
+        latest = F.max(F.struct("__new", "ts_ms", "seq", "amplitude")).alias("c")
+        write_batch(ranked.groupBy("key").agg(latest).select("key", "c.ts_ms", "c.seq", "c.amplitude"),
+                    f"{path}/state", batch_id)
+
+    return _start(feeds, handle, checkpoint, trigger)
