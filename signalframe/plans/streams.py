@@ -238,3 +238,19 @@ def event_time_raw_and_summed(spark: SparkSession, tables: str) -> DataFrame:
     event_time.flush_open_windows(spark, f"{root}/sums", store_path=f"{store_path}/summed")
     writes = store.read_store(spark, f"{store_path}/raw").unionByName(store.read_store(spark, f"{store_path}/summed"))
     return store.resolve(writes).select("measurement", "key", "ts_ms", "value")
+
+
+def late_reading_report_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Readings the streaming per-row-watermark job drops as late, with the watermark that dropped them.
+
+    The same rows as the batch late-row report, written by the stream batch
+    by batch as it drops them.
+    """
+    root = new_job_dir(spark, "event-time-late")
+    query = event_time.per_row_watermark_sums(
+        _readings(spark, tables).select(*POINT_COLUMNS), f"{root}/out", f"{root}/checkpoint",
+        order=["seq"], block_of=lambda: block_index(F.col("seq"), DEFAULT_BLOCK),
+        copies_share_order=True, trigger=DRAIN)
+    run_to_end(query)
+    return event_time.read_late(spark, f"{root}/out").select(
+        "seq", "key", "ts_ms", "value", "window_start_ms", "watermark_ms")

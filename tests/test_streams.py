@@ -174,3 +174,16 @@ def test_batchwise_gain_carries_state_across_restart(spark):
     assert got[:4] == [(0, 0.0, 0.0), (2, 10.0, 2.0), (3, 0.0, 0.0), (4, 6.0, 2.0)]
     assert got[4][0] == 6 and got[4][1] != got[4][1] and got[4][2] == -1.0
     assert got[5] == (7, None, -1.0)
+
+
+def test_state_store_gain_job_matches_its_sql(spark, small):
+    from signalframe.operators import store
+    from signalframe.plans.streams import AMPLIFIED_STORE_JOB_SQL
+    from signalframe.sources.tables import read_table_stream
+    from tests.conftest import assert_matches_sql
+    out, cp = _out()
+    for q in jobs.amplified_store(read_table_stream(spark, small, "reading_lines"),
+                                  read_table_stream(spark, small, "control_lines"), out, cp, DRAIN):
+        run_to_end(q)
+    stored = store.resolve(store.read_store(spark, f"{out}/store")).select("measurement", "key", "ts_ms", "value")
+    assert_matches_sql(stored, small, AMPLIFIED_STORE_JOB_SQL)
