@@ -18,7 +18,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """``df`` with at least ``min_partitions`` partitions (default: the cluster's parallelism)."""
     if df.isStreaming:
         return df
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    try:
+        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:  # a remote (Connect) session cannot report partitions: leave the plan as is
+        return df
+    if have >= want:
         return df
     return df.repartition(want)

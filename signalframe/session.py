@@ -47,7 +47,13 @@ def shared_dir(spark: SparkSession) -> str:
     checkpoint folder). A local-mode session without one gets a new temporary
     folder; any other session without one is an error.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote (Connect) session exposes only its configuration
+        found = spark.conf.get("spark.checkpoint.dir", None)
+        if not found:
+            raise ValueError("set spark.checkpoint.dir to a folder all executors share") from None
+        return found.rstrip("/")
     found = sc.getCheckpointDir()
     if not found:
         found = sc.getConf().get("spark.checkpoint.dir", None)
