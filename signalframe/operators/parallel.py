@@ -11,6 +11,7 @@ unchanged, with no shuffle.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame
 
 
@@ -21,7 +22,7 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     try:
         want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
         have = df.rdd.getNumPartitions()
-    except Exception:  # a remote (Connect) session cannot report partitions: leave the plan as is
+    except (PySparkNotImplementedError, AttributeError):  # a remote (Connect) session cannot report partitions
         return df
     if have >= want:
         return df

@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -49,7 +50,7 @@ def shared_dir(spark: SparkSession) -> str:
     """
     try:
         sc = spark.sparkContext
-    except Exception:  # a remote (Connect) session exposes only its configuration
+    except (PySparkNotImplementedError, AttributeError):  # a remote (Connect) session exposes only its configuration
         found = spark.conf.get("spark.checkpoint.dir", None)
         if not found:
             raise ValueError("set spark.checkpoint.dir to a folder all executors share") from None
