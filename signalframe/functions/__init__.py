@@ -2,8 +2,10 @@
 
 from signalframe.functions.numbers import (
     is_java_number,
+    java_double_text,
     parse_java_double,
     parse_java_long,
+    plain_decimal_text,
     trim_control,
     with_java_double_text,
     with_plain_decimal_text,
@@ -19,8 +21,10 @@ __all__ = [
     "epoch_ms",
     "floor_to",
     "is_java_number",
+    "java_double_text",
     "parse_java_double",
     "parse_java_long",
+    "plain_decimal_text",
     "trim_control",
     "with_java_double_text",
     "with_plain_decimal_text",

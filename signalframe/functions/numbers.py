@@ -46,6 +46,16 @@ def parse_java_long(text: Column) -> Column:
     return F.when(text.rlike(JAVA_LONG_PATTERN), text.try_cast("long"))
 
 
+def _let(value: Column, body) -> Column:
+    """``body(v)`` with ``value`` computed once and bound to ``v``.
+
+    Binding through a one-element ``transform`` keeps the expression the size
+    of its text even when the optimizer inlines it (for example when a filter
+    on the result is pushed down), instead of repeating ``value`` at every use.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def _round_trips(candidate: Column, target: Column) -> Column:
     return candidate.try_cast("double") == target
 
@@ -54,27 +64,51 @@ def _sci(absv: Column, p: int) -> Column:
     return F.format_string(f"%.{p - 1}e", absv)
 
 
+def _first_round_trip(candidates: list[Column], absv: Column) -> Column:
+    return F.get(F.filter(F.array(*candidates), lambda c: _round_trips(c, absv)), 0)
+
+
 def _significant_digits(jvm_text: Column) -> Column:
     mantissa_digits = F.regexp_replace(F.regexp_replace(jvm_text, "E.*$", ""), r"[^0-9]", "")
     return F.length(F.regexp_replace(F.regexp_replace(mantissa_digits, "^0+", ""), "0+$", ""))
 
 
-def _shortest_integer_sql(exact: str, absv: str) -> str:
-    """SQL for the shortest round-trip digits of an integer-valued double given exactly as a long.
+def _shortest_integer(exact: Column, absv: Column) -> Column:
+    """Shortest round-trip digits of an integer-valued double given exactly as a long.
 
     Above 2**53 every double is an integer and a long holds it exactly, so
     each length ``p`` is rounded from the exact value (half to even) rather
-    than from the JVM's own digits, which may round twice. The lengths are
-    tried through a lambda, which keeps the generated code small; it only
-    runs on the rare rows where ``exact`` is not null.
+    than from the JVM's own digits, which may round twice.
     """
-    unit = f"cast(pow(10, greatest(length(cast({exact} as string)) - p, 0)) as decimal(20,0))"
-    rest = f"pmod(cast({exact} as decimal(20,0)), {unit})"
-    base = f"(cast({exact} as decimal(20,0)) - {rest})"
-    up = f"({rest} * 2 > {unit} OR ({rest} * 2 = {unit} AND pmod({base}, {unit} * 2) != 0))"
-    rounded = f"cast(cast({base} + IF({up}, {unit}, 0) as decimal(21,0)) as string)"
-    return (f"IF({exact} IS NULL, NULL, get(filter(transform(sequence(1, 17), p -> {rounded}), "
-            f"c -> try_cast(c as double) = {absv}), 0))")
+    exact_dec = exact.cast("decimal(20,0)")
+    n = F.length(exact.cast("string"))
+
+    def rounded(p: Column) -> Column:
+        unit = F.pow(F.lit(10.0), F.greatest(n - p, F.lit(0))).cast("decimal(20,0)")
+        rest = F.pmod(exact_dec, unit)
+        base = exact_dec - rest
+        up = (rest * 2 > unit) | ((rest * 2 == unit) & (F.pmod(base, unit * 2) != 0))
+        return (base + F.when(up, unit).otherwise(F.lit(0))).cast("decimal(21,0)").cast("string")
+
+    candidates = F.transform(F.sequence(F.lit(1), F.lit(17)), rounded)
+    return F.get(F.filter(candidates, lambda c: _round_trips(c, absv)), 0)
+
+
+def _shortest_text(absv: Column, jvm: Column, sig: Column) -> Column:
+    """Text of a finite non-negative double with the fewest digits that read back.
+
+    Only called on rows whose JVM text has 16 or more significant digits (or
+    that need positional layout). Integers above 2**53 round from their exact
+    value; other values try ``%e`` renderings, 15 digits first, so most take
+    two or three tries.
+    """
+    lengths_1_15 = _first_round_trip([_sci(absv, p) for p in range(1, 16)], absv)
+    by_format = (F.when(sig < 16, jvm)
+                 .when(_round_trips(_sci(absv, 15), absv), lengths_1_15)
+                 .when(_round_trips(_sci(absv, 16), absv), _sci(absv, 16))
+                 .otherwise(_sci(absv, 17)))
+    integral = (sig >= 16) & (absv >= 2.0 ** 53) & (absv < 2.0 ** 63)
+    return F.when(integral, _shortest_integer(absv.cast("long"), absv)).otherwise(by_format)
 
 
 def _plain(digits: Column, exponent: Column) -> Column:
@@ -94,90 +128,88 @@ def _scientific(digits: Column, exponent: Column) -> Column:
                     F.lit("E"), exponent.cast("string"))
 
 
-def _with_number_text(df: DataFrame, value: str, out: str, scientific_outside_range: bool) -> DataFrame:
-    """Add ``out``: shortest round-trip text of column ``value``.
+def _layout(text: Column, scientific_outside_range: bool, absv: Column) -> Column:
+    """Lay out number text (JVM or ``%e`` form) as ``d1.d2...`` digits in the wanted notation."""
+    def parts(t: Column) -> Column:
+        mant = F.regexp_extract(t, r"^([0-9]*\.?[0-9]*)", 1)
+        e10 = F.coalesce(F.regexp_extract(t, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+        return F.struct(mant.alias("mant"), e10.alias("e10"))
 
-    The JVM's own ``toString`` already has the wanted layout and is shortest
-    except on some values where it writes 16 or more significant digits, so
-    most rows take it as is. Only the others (and, for positional text, values
-    the JVM writes with an exponent) are rebuilt: ``%e`` renderings are tried,
-    probing 15 digits first so most take two or three tries, and the digits
-    are laid out again. The rebuild steps are null, and cost nothing, on the
-    rows that do not need them.
+    def split(p: Column) -> Column:
+        mant = p["mant"]
+        int_part = F.substring_index(mant, ".", 1)
+        frac = F.when(F.instr(mant, ".") > 0, F.substring_index(mant, ".", -1)).otherwise(F.lit(""))
+        all_digits = F.concat(int_part, frac)
+        return F.struct(all_digits.alias("all"), (F.length(int_part) + p["e10"]).alias("point"))
 
-    Built in steps of plain columns so each intermediate text is computed
-    once per row (one expression tree would repeat it and outgrow codegen).
-    Filter rows before formatting, not on the text afterwards: pushing such a
-    filter below the steps would inline them all into one huge condition.
-    """
-    t = f"__num_{out}_"
-    v = F.col(value)
-    absv = F.abs(v)
-    jvm, sig, fix, ok15 = F.col(t + "jvm"), F.col(t + "sig"), F.col(t + "fix"), F.col(t + "ok15")
-    df = df.withColumns({t + "jvm": absv.cast("string")})
-    # Fewer than 17 characters hold at most 15 digits: skip the count there.
-    df = df.withColumns({t + "sig": F.when(F.length(jvm) >= 17, _significant_digits(jvm)).otherwise(F.lit(0))})
-    finite = ~F.isnan(v) & (absv != float("inf"))
-    needs = sig >= 16
+    def digits(q: Column) -> Column:
+        no_lead = F.regexp_replace(q["all"], "^0+", "")
+        return F.struct(no_lead.alias("nolead"), (q["point"] - F.length(q["all"]) + F.length(no_lead) - 1).alias("x"))
+
+    def finish(r: Column) -> Column:
+        return _let(F.regexp_replace(r["nolead"], "0+$", ""), lambda d: _let(
+            F.when(d == "", F.lit(0)).otherwise(r["x"]), lambda x: _arrange(
+                F.when(d == "", F.lit("0")).otherwise(d), x, scientific_outside_range, absv)))
+
+    return _let(text, lambda t: _let(parts(t), lambda p: _let(split(p), lambda q: _let(digits(q), finish))))
+
+
+def _arrange(digits: Column, exponent: Column, scientific_outside_range: bool, absv: Column) -> Column:
     if not scientific_outside_range:
-        needs = needs | jvm.contains("E")
-    df = df.withColumns({t + "fix": F.coalesce(finite & needs, F.lit(False))})
-    df = df.withColumns({t + "abs": absv,
-                         t + "ok15": F.when(fix & (sig >= 16), _round_trips(_sci(absv, 15), absv))})
-    a = f"`{t}abs`"
-    up_to_15 = F.expr(f"get(filter(transform(sequence(0, 14), k -> format_string(concat('%.', k, 'e'), {a})), "
-                      f"c -> try_cast(c as double) = {a}), 0)")
-    shortest = (F.when(~fix, F.lit(None).cast("string"))
-                .when(sig < 16, jvm)
-                .when(ok15, up_to_15)
-                .when(_round_trips(_sci(absv, 16), absv), _sci(absv, 16))
-                .otherwise(_sci(absv, 17)))
-    df = df.withColumns({t + "txt0": shortest})
-    df = df.withColumns({t + "ex": F.when(fix & (sig >= 16) & (absv >= 2.0 ** 53) & (absv < 2.0 ** 63),
-                                          absv.cast("long"))})
-    exact_digits = F.expr(_shortest_integer_sql(f"`{t}ex`", a))
-    df = df.withColumns({t + "txt": F.coalesce(exact_digits, F.col(t + "txt0"))})
-    text = F.col(t + "txt")
-    df = df.withColumns({
-        t + "mant": F.regexp_extract(text, r"^([0-9]*\.?[0-9]*)", 1),
-        t + "etxt": F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1),
-    })
-    mant, etxt = F.col(t + "mant"), F.col(t + "etxt")
-    df = df.withColumns({
-        t + "int": F.substring_index(mant, ".", 1),
-        t + "frac": F.when(F.instr(mant, ".") > 0, F.substring_index(mant, ".", -1)).otherwise(F.lit("")),
-        t + "e10": F.when(etxt == "", F.lit(0)).otherwise(etxt.cast("int")),
-    })
-    int_part = F.col(t + "int")
-    df = df.withColumns({t + "all": F.concat(int_part, F.col(t + "frac"))})
-    all_digits = F.col(t + "all")
-    df = df.withColumns({t + "nolead": F.regexp_replace(all_digits, "^0+", "")})
-    no_lead = F.col(t + "nolead")
-    df = df.withColumns({
-        t + "dig": F.regexp_replace(no_lead, "0+$", ""),
-        t + "exp": F.length(int_part) + F.col(t + "e10") - (F.length(all_digits) - F.length(no_lead)) - 1,
-    })
-    zero = F.col(t + "dig") == ""
-    df = df.withColumns({
-        t + "d": F.when(zero, F.lit("0")).otherwise(F.col(t + "dig")),
-        t + "x": F.when(zero, F.lit(0)).otherwise(F.col(t + "exp")),
-    })
-    digits, exponent = F.col(t + "d"), F.col(t + "x")
-    sign = F.when(v.cast("string").startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    if scientific_outside_range:
-        plain_range = (absv == 0) | ((absv >= 1e-3) & (absv < 1e7))
-        body = F.when(plain_range, _plain(digits, exponent)).otherwise(_scientific(digits, exponent))
-    else:
-        body = _plain(digits, exponent)
-    df = df.withColumns({out: F.when(fix, F.concat(sign, body)).otherwise(v.cast("string"))})
-    return df.drop(*[c for c in df.columns if c.startswith(t)])
+        return _plain(digits, exponent)
+    plain_range = (absv == 0) | ((absv >= 1e-3) & (absv < 1e7))
+    return F.when(plain_range, _plain(digits, exponent)).otherwise(_scientific(digits, exponent))
+
+
+def _number_text(v: Column, scientific_outside_range: bool) -> Column:
+    """Shortest round-trip text of ``v``; see ``java_double_text`` and ``plain_decimal_text``.
+
+    The JVM's own ``toString`` already has the ``Double.toString`` layout and
+    is shortest except on some values where it writes 16 or more significant
+    digits and one digit fewer would still read back. So most rows take it
+    as is. Only the others (and, for positional text, values the JVM writes
+    with an exponent) are rebuilt, inside lambdas that run on those rows
+    alone.
+    """
+    def text(a: Column) -> Column:
+        jvm = a.cast("string")
+        sig = F.when(F.length(jvm) >= 17, _significant_digits(jvm)).otherwise(F.lit(0))
+        # 16 or more digits: shorter only if one digit fewer still reads back
+        # (one formatted probe); 18 digits are always too many.
+        shorter = (F.when(sig == 16, _round_trips(_sci(a, 15), a))
+                   .when(sig == 17, _round_trips(_sci(a, 16), a))
+                   .otherwise(F.lit(True)))
+        # Integers above 2**53 always take the exact path: the formatter's
+        # probe rounds the JVM's digits twice and may miss a shorter form.
+        integral = (a >= 2.0 ** 53) & (a < 2.0 ** 63)
+        needs = (sig >= 16) & (shorter | integral)
+        if not scientific_outside_range:
+            needs = needs | jvm.contains("E")
+        finite = ~F.isnan(a) & (a != float("inf"))
+        sign = F.when(v.cast("string").startswith("-"), F.lit("-")).otherwise(F.lit(""))
+        rebuilt = F.concat(sign, _layout(_shortest_text(a, jvm, sig), scientific_outside_range, a))
+        return F.when(F.coalesce(finite & needs, F.lit(False)), rebuilt).otherwise(v.cast("string"))
+
+    # Not bound through a lambda: that would interpret every row. ``v`` is
+    # normally a column, so repeating it costs nothing.
+    return text(F.abs(v))
+
+
+def java_double_text(v: Column) -> Column:
+    """``Double.toString`` layout with shortest digits: 21.37, -0.0, 1.0E-4, 1.0E15, NaN."""
+    return _number_text(v, scientific_outside_range=True)
+
+
+def plain_decimal_text(v: Column) -> Column:
+    """Shortest digits in positional notation, no exponent: 2.0, -0.5, 0.0001."""
+    return _number_text(v, scientific_outside_range=False)
 
 
 def with_java_double_text(df: DataFrame, value: str, out: str) -> DataFrame:
-    """Add ``out``: ``Double.toString`` layout with shortest digits (21.37, -0.0, 1.0E-4, NaN)."""
-    return _with_number_text(df, value, out, scientific_outside_range=True)
+    """Add ``out``: ``java_double_text`` of column ``value``."""
+    return df.withColumn(out, java_double_text(F.col(value)))
 
 
 def with_plain_decimal_text(df: DataFrame, value: str, out: str) -> DataFrame:
-    """Add ``out``: shortest digits in positional notation, no exponent (2.0, -0.5, 0.0001)."""
-    return _with_number_text(df, value, out, scientific_outside_range=False)
+    """Add ``out``: ``plain_decimal_text`` of column ``value``."""
+    return df.withColumn(out, plain_decimal_text(F.col(value)))

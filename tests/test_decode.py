@@ -128,3 +128,19 @@ def test_number_grammar_matches_jvm_parser(spark):
     assert got[:9] == [1.0, -1.0, 0.5, 1e5, 1e5, 16.0, 1.0, 1.0, float("inf")]
     assert got[9] != got[9]
     assert got[10:] == [None] * 9
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_decoding_undoes_encoding(spark, request, folder):
+    from signalframe.sources.encode import encode_reading_lines
+    from signalframe.sources.tables import read_table
+    readings = read_table(spark, request.getfixturevalue(folder), "readings").select("seq", "key", "ts_ms", "value")
+    encoded, refused = encode_reading_lines(readings)
+    as_records = encoded.select(F.lit(0).alias("partition"), F.col("seq").alias("offset"),
+                                F.lit(T0).alias("arrival_ts"), "line", "key", "ts_ms", "value")
+    back = lines.classify_reading_lines(as_records.select("partition", "offset", "arrival_ts", "line"))
+    original = {(r["offset"], r["key"], r["ts_ms"], repr(r["value"])) for r in as_records.collect()}
+    decoded = back.where(F.col("reason").isNull()).collect()
+    assert back.where(F.col("reason").isNotNull()).count() == 0
+    assert {(r["offset"], r["key"], r["ts_ms"], repr(r["value"])) for r in decoded} == original
+    assert encoded.count() + refused.count() == readings.count()

@@ -83,3 +83,13 @@ def test_plain_decimal(spark):
     got = {r["i"]: r["t"] for r in with_plain_decimal_text(df, "v", "t").collect()}
     bad = [(vals[i], got[i]) for i in range(len(vals)) if got[i] != plain_text(vals[i])]
     assert not bad, bad[:5]
+
+
+def test_filtering_on_the_text_is_safe(spark):
+    # A filter on the text is pushed below it by the optimizer; the expression must stay small.
+    vals = [v for v in _values() if not math.isnan(v)][:3000]
+    df = spark.createDataFrame([(v,) for v in vals], "v double")
+    text = with_java_double_text(df, "v", "t")
+    assert text.where(~(F.col("t").try_cast("double") == F.col("v"))).count() == 0
+    plain = with_plain_decimal_text(df, "v", "t").where(F.col("t").contains("E"))
+    assert plain.count() == 0
