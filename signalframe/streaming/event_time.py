@@ -82,27 +82,35 @@ class _PerRowWatermarkSums:
                              F.min(_order_value(self.order)).alias("first_order"),
                              F.min_by("ts_ms", _order_value(self.order)).alias("ts_ms"))
                         .withColumn("window_hour", F.floor(F.col("window_start_ms") / HOUR_MS).cast("long")))
-            (partials.write.mode("overwrite").partitionBy("window_hour")
-             .parquet(f"{self.path}/partials/batch_id={batch_id}"))
+            # Hour first, then batch: an emission lists only the hours it needs,
+            # and a replayed batch overwrites exactly its own folders.
+            (partials.withColumn("batch_id", F.lit(batch_id).cast("long"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("window_hour", "batch_id").parquet(f"{self.path}/partials"))
+            hours = sorted(r[0] for r in partials.select("window_hour").distinct().collect())
             top = marked.agg(F.max("ts_ms")).first()[0]
             new_max = max(v for v in (prev_max, top) if v is not None) if (prev_max, top) != (None, None) else None
             state = spark.createDataFrame([(new_max,)], "max_ts long")
             if new_max is not None:
                 lo = None if prev_max is None else prev_max - self.delay_ms
-                self._emit(spark, batch_id, lo, new_max - self.delay_ms)
+                self._emit(spark, batch_id, lo, new_max - self.delay_ms, hours)
             write_batch(state, f"{self.path}/state", batch_id)
         finally:
             marked.unpersist()
 
-    def _emit(self, spark: SparkSession, batch_id: int, lo_wm: int | None, hi_wm: int) -> None:
+    def _emit(self, spark: SparkSession, batch_id: int, lo_wm: int | None, hi_wm: int,
+              batch_hours: list[int]) -> None:
         """Emit windows whose last millisecond lies in (lo_wm, hi_wm]."""
         last_ms = F.col("window_start_ms") + (self.size_ms - 1)
         closing = last_ms <= F.lit(hi_wm)
-        hours = F.col("window_hour") <= F.lit(hi_wm // HOUR_MS)
+        top = hi_wm // HOUR_MS
         if lo_wm is not None:
             closing = closing & (last_ms > F.lit(lo_wm))
-            hours = hours & (F.col("window_hour") >= F.lit((lo_wm - self.size_ms) // HOUR_MS))
-        sums = combine_partials(spark, self.path, (F.col("batch_id") <= batch_id) & hours, closing)
+            hours = list(range((lo_wm - self.size_ms) // HOUR_MS, top + 1))
+        else:
+            # No watermark before this batch: only this batch's windows can close.
+            hours = [h for h in batch_hours if h <= top]
+        sums = combine_partials(spark, self.path, hours, F.col("batch_id") <= batch_id, closing)
         write_batch(sums, f"{self.path}/sums", batch_id)
         if self.store_path:
             _store_sums(spark.read.parquet(f"{self.path}/sums/batch_id={batch_id}"), self.store_path, batch_id)
@@ -117,9 +125,18 @@ def _store_sums(sums: DataFrame, store_path: str, write_seq: int) -> None:
     store.write_store(store.as_writes(sums, SUMMED, seq=F.lit(write_seq)), store_path)
 
 
-def combine_partials(spark: SparkSession, path: str, files: Column, windows: Column) -> DataFrame:
-    """Window sums from the partial sums of all batches matching ``files`` and ``windows``."""
-    partials = spark.read.option("basePath", f"{path}/partials").parquet(f"{path}/partials/batch_id=*")
+def combine_partials(spark: SparkSession, path: str, hours: list[int] | None, files: Column,
+                     windows: Column) -> DataFrame:
+    """Window sums from the partial sums in ``hours`` (None: all) of batches matching ``files``."""
+    empty = spark.createDataFrame([], "key string, window_start_ms long, ts_ms long, value double")
+    if hours is not None and not hours:
+        return empty
+    where = "*" if hours is None else "{" + ",".join(str(h) for h in hours) + "}"
+    try:
+        partials = (spark.read.option("basePath", f"{path}/partials")
+                    .parquet(f"{path}/partials/window_hour={where}"))
+    except AnalysisException:  # none of those hours holds a partial sum
+        return empty
     return (partials.where(files).where(windows)
             .groupBy("key", "window_start_ms")
             .agg(F.min_by("ts_ms", "first_order").alias("ts_ms"), F.sum("value").alias("value"))
@@ -153,8 +170,8 @@ def flush_open_windows(spark: SparkSession, path: str, size_ms: int = 1000, dela
         return
     wm = last["max_ts"] - delay_ms
     still_open = F.col("window_start_ms") + (size_ms - 1) > F.lit(wm)
-    hours = F.col("window_hour") >= F.lit((wm - size_ms) // HOUR_MS)
-    sums = combine_partials(spark, path, (F.col("batch_id") <= last["batch_id"]) & hours, still_open)
+    recent = F.col("window_hour") >= F.lit((wm - size_ms) // HOUR_MS)
+    sums = combine_partials(spark, path, None, (F.col("batch_id") <= last["batch_id"]) & recent, still_open)
     sums.write.mode("overwrite").parquet(f"{path}/flushed")
     if store_path:
         _store_sums(spark.read.parquet(f"{path}/flushed"), store_path, last["batch_id"] + 1)
