@@ -1,0 +1 @@
+"""Table readers, the two text-feed decoders with quarantine reasons, and the outbound encoders."""

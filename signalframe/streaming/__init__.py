@@ -1,0 +1 @@
+"""Streaming sources, exactly-once sinks, per-key state and the streaming jobs."""
