@@ -19,6 +19,7 @@ def _lines(spark, texts):
                                  "partition int, offset long, arrival_ts timestamp, line string")
 
 
+# Made-up sensor records for the tests; the rejected ones are malformed on purpose.
 READING_CASES = [
     ("1000,temp,0.5", ("temp", 1000, 0.5)),
     ("1000,temp,0.5,extra", ("temp", 1000, 0.5)),
@@ -83,6 +84,7 @@ def test_accepted_and_rejected_cover_every_record(spark):
 
 
 def test_strict_decoding_names_the_bad_record(spark):
+    # Made-up records; the second is malformed on purpose.
     df = spark.createDataFrame([(3, 41, T0, "1000,temp,1"), (3, 42, T0, "1000,temp,oops")],
                                "partition int, offset long, arrival_ts timestamp, line string")
     with pytest.raises(lines.BadRecordError, match="partition 3 offset 42"):
@@ -91,6 +93,7 @@ def test_strict_decoding_names_the_bad_record(spark):
     assert rows_of(lines.decode_reading_lines_strict(clean).select("ts_ms")) == [(1000,)]
 
 
+# Made-up gain commands for the test; the rejected ones are malformed on purpose.
 CONTROL_CASES = [
     ("temp 2", ("temp", 2.0), None),
     ("temp 2 ", ("temp", 2.0), None),

@@ -74,6 +74,7 @@ def test_line_protocol_lines(spark):
 
 
 def test_line_protocol_escapes_and_refusals(spark):
+    # Made-up points: awkward names, a key with a line break and non-finite values on purpose.
     rows = [(0, "my sensors,x", "a=b,c d", 1, 1e-4), (1, "m", "", 2, -0.5), (2, "m", "bad\nkey", 3, 1.0),
             (3, "m", "k", 4, float("nan")), (4, "m", "k", 5, float("inf")), (5, "m", "k", 6, 1e22)]
     df = store.as_writes(spark.createDataFrame(rows, "seq long, measurement string, key string, ts_ms long, "

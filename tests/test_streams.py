@@ -88,6 +88,7 @@ def test_gain_state_survives_restart(spark):
 def test_sensor_topic_ingest_is_exactly_once(spark):
     schema = "partition int, offset long, arrival_ts timestamp, line string"
     t = dt.datetime(2026, 5, 3, 21, 0, tzinfo=dt.timezone.utc)
+    # Made-up topic records, some malformed on purpose.
     texts = ["1000,a,1", "bad", "1001,b,2.5", None, "1002,a,NaN", "x,a,1", "1003,a,1e3", "1004,c,"]
     records = [(i % 2, i, t, s) for i, s in enumerate(texts)]
     landing = Landing(spark, schema)
