@@ -59,9 +59,7 @@ def read_batches(spark: SparkSession, path: str, schema: StructType | None = Non
     """Every batch folder written by ``write_batch`` under ``path``, as one table."""
     reader = spark.read.format(fmt).option("basePath", path)
     if schema is not None:
-        reader = reader.schema(StructType(schema.fields + [StructType.fromJson(
-            {"type": "struct", "fields": [{"name": "batch_id", "type": "long", "nullable": True,
-                                           "metadata": {}}]}).fields[0]]))
+        reader = reader.schema(StructType(schema.fields).add("batch_id", "long"))
     return reader.load(f"{path}/batch_id=*").drop("batch_id")
 
 
