@@ -185,7 +185,7 @@ def processing_time_window_sum_clock(spark: SparkSession, tables: str) -> DataFr
     """One-second sums per key bucketed by the processing clock; latest update per window."""
     out, cp = _dirs(spark, "processing-clock")
     run_to_end(jobs.processing_time_window_sum_clock(_readings(spark, tables), out, cp, trigger=DRAIN))
-    updates = spark.read.option("basePath", out).parquet(f"{out}/batch_id=*")
+    updates = read_batches(spark, out, keep_batch_id=True)
     latest = F.max_by(F.struct("ts_ms", "value"), "batch_id").alias("s")
     return (updates.groupBy("key", "window_start_ms").agg(latest)
             .select("key", "window_start_ms", "s.ts_ms", "s.value"))

@@ -30,7 +30,7 @@ from signalframe.operators import gain, store
 from signalframe.operators.phase import with_row_index
 from signalframe.schemas import AMPLIFIED
 from signalframe.sources.lines import classify_control_lines, classify_reading_lines
-from signalframe.streaming.io import write_batch
+from signalframe.streaming.io import batch_path, batch_table, write_batch
 
 _NULL_KEY = ""
 
@@ -38,13 +38,13 @@ _NULL_KEY = ""
 def previous_state(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """The state table written by the latest batch before ``batch_id``, or None."""
     try:
-        states = spark.read.option("basePath", path).parquet(f"{path}/batch_id=*")
+        states = spark.read.option("basePath", path).parquet(f"{path}/batch_id=*/run=*")
     except AnalysisException:  # no batch has written state yet
         return None
     ids = [r[0] for r in states.where(F.col("batch_id") < batch_id).select("batch_id").distinct().collect()]
     if not ids:
         return None
-    return spark.read.parquet(f"{path}/batch_id={max(ids)}")
+    return batch_table(spark, path, max(ids))
 
 
 def _start(frame: DataFrame, handle, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -164,8 +164,8 @@ def amplified_store(reading_lines: DataFrame, control_lines: DataFrame, path: st
         decoders = (("reading_lines", 1, classify_reading_lines), ("control_lines", 0, classify_control_lines))
         for name, kind, decode in decoders:
             write_batch(decode(batch.where(F.col("kind") == kind).drop("kind")), f"{path}/decoded/{name}", batch_id)
-        readings = spark.read.parquet(f"{path}/decoded/reading_lines/batch_id={batch_id}")
-        controls = spark.read.parquet(f"{path}/decoded/control_lines/batch_id={batch_id}")
+        readings = spark.read.parquet(batch_path(f"{path}/decoded/reading_lines", batch_id))
+        controls = spark.read.parquet(batch_path(f"{path}/decoded/control_lines", batch_id))
         order = _arrival_seq(F.col("partition"), F.col("offset"))
         arrival = F.unix_micros(F.col("arrival_ts"))
         now = readings.where(F.col("reason").isNull()).select(

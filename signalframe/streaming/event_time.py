@@ -34,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from signalframe.operators import store
 from signalframe.operators.lateness import mark_late, with_watermark_before
 from signalframe.schemas import SUMMED
-from signalframe.streaming.io import read_batches, write_batch
+from signalframe.streaming.io import RUN, batch_path, latest_runs, read_batches, write_batch
 
 HOUR_MS = 3_600_000
 SUM_COLUMNS = ["key", "window_start_ms", "ts_ms", "value"]
@@ -46,7 +46,8 @@ def _order_value(order: Sequence[str]) -> Column:
 
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
-        return bool(spark.read.format("parquet").option("basePath", path).load(f"{path}/batch_id=*").inputFiles())
+        return bool(spark.read.format("parquet").option("basePath", path).load(f"{path}/batch_id=*/run=*")
+                    .inputFiles())
     except AnalysisException:  # no batch folder yet
         return False
 
@@ -61,7 +62,7 @@ class _PerRowWatermarkSums:
     def _previous_max(self, spark: SparkSession, batch_id: int) -> int | None:
         if not _exists(spark, f"{self.path}/state"):
             return None
-        states = spark.read.option("basePath", f"{self.path}/state").parquet(f"{self.path}/state/batch_id=*")
+        states = read_batches(spark, f"{self.path}/state", keep_batch_id=True)
         row = states.where(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id")).limit(1).collect()
         return row[0]["max_ts"] if row else None
 
@@ -84,9 +85,10 @@ class _PerRowWatermarkSums:
                         .withColumn("window_hour", F.floor(F.col("window_start_ms") / HOUR_MS).cast("long")))
             # Hour first, then batch: an emission lists only the hours it needs,
             # and a replayed batch overwrites exactly its own folders.
-            (partials.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            # Dynamic overwrite replaces only folders of this run's own batch.
+            (partials.withColumns({"batch_id": F.lit(batch_id).cast("long"), "run": F.lit(RUN)})
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("window_hour", "batch_id").parquet(f"{self.path}/partials"))
+             .partitionBy("window_hour", "batch_id", "run").parquet(f"{self.path}/partials"))
             hours = sorted(r[0] for r in partials.select("window_hour").distinct().collect())
             top = marked.agg(F.max("ts_ms")).first()[0]
             new_max = max(v for v in (prev_max, top) if v is not None) if (prev_max, top) != (None, None) else None
@@ -113,7 +115,7 @@ class _PerRowWatermarkSums:
         sums = combine_partials(spark, self.path, hours, F.col("batch_id") <= batch_id, closing)
         write_batch(sums, f"{self.path}/sums", batch_id)
         if self.store_path:
-            _store_sums(spark.read.parquet(f"{self.path}/sums/batch_id={batch_id}"), self.store_path, batch_id)
+            _store_sums(spark.read.parquet(batch_path(f"{self.path}/sums", batch_id)), self.store_path, batch_id)
 
 
 def _store_sums(sums: DataFrame, store_path: str, write_seq: int) -> None:
@@ -137,7 +139,7 @@ def combine_partials(spark: SparkSession, path: str, hours: list[int] | None, fi
                     .parquet(f"{path}/partials/window_hour={where}"))
     except AnalysisException:  # none of those hours holds a partial sum
         return empty
-    return (partials.where(files).where(windows)
+    return (latest_runs(partials).where(files).where(windows)
             .groupBy("key", "window_start_ms")
             .agg(F.min_by("ts_ms", "first_order").alias("ts_ms"), F.sum("value").alias("value"))
             .select(*SUM_COLUMNS))
@@ -164,7 +166,7 @@ def flush_open_windows(spark: SparkSession, path: str, size_ms: int = 1000, dela
     """At the end of input, emit every window the watermark has not closed yet (to ``flushed/``)."""
     if not _exists(spark, f"{path}/state"):
         return
-    states = spark.read.option("basePath", f"{path}/state").parquet(f"{path}/state/batch_id=*")
+    states = read_batches(spark, f"{path}/state", keep_batch_id=True)
     last = states.orderBy(F.desc("batch_id")).limit(1).collect()[0]
     if last["max_ts"] is None:
         return
@@ -172,9 +174,9 @@ def flush_open_windows(spark: SparkSession, path: str, size_ms: int = 1000, dela
     still_open = F.col("window_start_ms") + (size_ms - 1) > F.lit(wm)
     recent = F.col("window_hour") >= F.lit((wm - size_ms) // HOUR_MS)
     sums = combine_partials(spark, path, None, (F.col("batch_id") <= last["batch_id"]) & recent, still_open)
-    sums.write.mode("overwrite").parquet(f"{path}/flushed")
+    sums.write.mode("overwrite").parquet(f"{path}/flushed/run={RUN}")
     if store_path:
-        _store_sums(spark.read.parquet(f"{path}/flushed"), store_path, last["batch_id"] + 1)
+        _store_sums(spark.read.parquet(f"{path}/flushed/run={RUN}"), store_path, last["batch_id"] + 1)
 
 
 def read_sums(spark: SparkSession, path: str) -> DataFrame:
@@ -183,7 +185,9 @@ def read_sums(spark: SparkSession, path: str) -> DataFrame:
     if _exists(spark, f"{path}/sums"):
         parts.append(read_batches(spark, f"{path}/sums").select(*SUM_COLUMNS))
     try:
-        parts.append(spark.read.parquet(f"{path}/flushed").select(*SUM_COLUMNS))
+        flushed = spark.read.option("basePath", f"{path}/flushed").parquet(f"{path}/flushed/run=*")
+        latest = flushed.agg(F.max("run")).first()[0]
+        parts.append(flushed.where(F.col("run") == latest).select(*SUM_COLUMNS))
     except AnalysisException:  # nothing was left open
         pass
     if not parts:

@@ -4,13 +4,20 @@ Sources: a table's Parquet files (each file read once, in batches), or a
 Kafka topic when the Kafka connector is on the classpath.
 
 Sinks: Spark's file sink is exactly-once by itself. Jobs that write several
-outputs per micro-batch use ``foreachBatch`` and write each output to a
-folder named after the batch id, replacing it; a batch replayed after a
-failure rewrites the same folder, so nothing is lost or written twice.
+outputs per micro-batch use ``foreachBatch`` and write each output to
+``<output>/batch_id=<id>/run=<run>``, where ``run`` names this process. A
+batch replayed after a restart is written again under the new run, and
+readers take the latest run of each batch, so nothing is lost or counted
+twice; a write only ever replaces a folder of its own run, never one an
+earlier run left.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +25,11 @@ from pyspark.sql.types import StructType
 
 from signalframe.sources.tables import read_table_stream
 
-__all__ = ["read_table_stream", "read_topic", "write_topic", "write_batch", "read_batches", "run_to_end"]
+__all__ = ["read_table_stream", "read_topic", "write_topic", "write_batch", "read_batches", "batch_table",
+           "run_to_end", "RUN"]
+
+# This process's run: sortable by start time, unique across processes.
+RUN = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
@@ -49,18 +60,42 @@ def write_topic(records: DataFrame, bootstrap_servers: str, topic: str, checkpoi
             .start())
 
 
+def batch_path(path: str, batch_id: int) -> str:
+    """Folder of one micro-batch's output written by this run."""
+    return f"{path}/batch_id={batch_id}/run={RUN}"
+
+
 def write_batch(batch: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch's rows to ``path/batch_id=<id>``, replacing an earlier attempt."""
-    batch.write.mode("overwrite").format(fmt).save(f"{path}/batch_id={batch_id}")
+    """Write one micro-batch's rows to ``batch_path``; only this run's own folder is ever replaced."""
+    batch.write.mode("overwrite").format(fmt).save(batch_path(path, batch_id))
+
+
+def latest_runs(rows: DataFrame) -> DataFrame:
+    """Keep, for each batch_id, only the rows of its latest run."""
+    latest = rows.groupBy("batch_id").agg(F.max("run").alias("run"))
+    return rows.join(latest, ["batch_id", "run"], "left_semi")
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType | None = None,
-                 fmt: str = "parquet") -> DataFrame:
-    """Every batch folder written by ``write_batch`` under ``path``, as one table."""
+                 fmt: str = "parquet", keep_batch_id: bool = False) -> DataFrame:
+    """Every micro-batch written by ``write_batch`` under ``path`` (latest run of each), as one table."""
     reader = spark.read.format(fmt).option("basePath", path)
     if schema is not None:
-        reader = reader.schema(StructType(schema.fields).add("batch_id", "long"))
-    return reader.load(f"{path}/batch_id=*").drop("batch_id")
+        reader = reader.schema(StructType(schema.fields).add("batch_id", "long").add("run", "string"))
+    rows = latest_runs(reader.load(f"{path}/batch_id=*/run=*")).drop("run")
+    return rows if keep_batch_id else rows.drop("batch_id")
+
+
+def batch_table(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The latest run's output of one micro-batch, or None if it has none."""
+    try:
+        runs = (spark.read.option("basePath", path).parquet(f"{path}/batch_id={batch_id}/run=*")
+                .select("run").distinct().collect())
+    except AnalysisException:  # the batch wrote nothing yet
+        return None
+    if not runs:
+        return None
+    return spark.read.parquet(f"{path}/batch_id={batch_id}/run={max(r[0] for r in runs)}")
 
 
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:

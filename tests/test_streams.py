@@ -188,3 +188,19 @@ def test_state_store_gain_job_matches_its_sql(spark, small):
         run_to_end(q)
     stored = store.resolve(store.read_store(spark, f"{out}/store")).select("measurement", "key", "ts_ms", "value")
     assert_matches_sql(stored, small, AMPLIFIED_STORE_JOB_SQL)
+
+
+def test_replayed_batch_keeps_earlier_run_and_reads_latest(spark, monkeypatch):
+    import os
+
+    from signalframe.streaming import io
+    out = tempfile.mkdtemp(prefix="batches-")
+    monkeypatch.setattr(io, "RUN", "00000000000000000001-aaaaaaaa")
+    io.write_batch(spark.createDataFrame([(1,)], "x long"), out, 0)
+    io.write_batch(spark.createDataFrame([(7,)], "x long"), out, 1)
+    monkeypatch.setattr(io, "RUN", "00000000000000000002-bbbbbbbb")
+    io.write_batch(spark.createDataFrame([(2,)], "x long"), out, 0)
+    assert sorted(os.listdir(f"{out}/batch_id=0")) == ["run=00000000000000000001-aaaaaaaa",
+                                                       "run=00000000000000000002-bbbbbbbb"]
+    assert sorted(r[0] for r in io.read_batches(spark, out).collect()) == [2, 7]
+    assert io.batch_table(spark, out, 0).first()[0] == 2
