@@ -34,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from signalframe.operators import store
 from signalframe.operators.lateness import mark_late, with_watermark_before
 from signalframe.schemas import SUMMED
-from signalframe.streaming.io import RUN, batch_path, latest_runs, read_batches, write_batch
+from signalframe.streaming.io import RUN, batch_path, latest_run_folders, read_batches, write_batch
 
 HOUR_MS = 3_600_000
 SUM_COLUMNS = ["key", "window_start_ms", "ts_ms", "value"]
@@ -139,7 +139,11 @@ def combine_partials(spark: SparkSession, path: str, hours: list[int] | None, fi
                     .parquet(f"{path}/partials/window_hour={where}"))
     except AnalysisException:  # none of those hours holds a partial sum
         return empty
-    return (latest_runs(partials).where(files).where(windows)
+    folders = latest_run_folders(partials.inputFiles())
+    if not folders:
+        return empty
+    partials = spark.read.option("basePath", f"{path}/partials").parquet(*folders)
+    return (partials.where(files).where(windows)
             .groupBy("key", "window_start_ms")
             .agg(F.min_by("ts_ms", "first_order").alias("ts_ms"), F.sum("value").alias("value"))
             .select(*SUM_COLUMNS))

@@ -14,6 +14,7 @@ earlier run left.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
@@ -25,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from signalframe.sources.tables import read_table_stream
 
-__all__ = ["read_table_stream", "read_topic", "write_topic", "write_batch", "read_batches", "batch_table",
+__all__ = ["read_table_stream", "read_topic", "write_topic", "write_batch", "read_batches", "batch_table", "latest_run_folders",
            "run_to_end", "RUN"]
 
 # This process's run: sortable by start time, unique across processes.
@@ -70,32 +71,44 @@ def write_batch(batch: DataFrame, path: str, batch_id: int, fmt: str = "parquet"
     batch.write.mode("overwrite").format(fmt).save(batch_path(path, batch_id))
 
 
-def latest_runs(rows: DataFrame) -> DataFrame:
-    """Keep, for each batch_id, only the rows of its latest run."""
-    latest = rows.groupBy("batch_id").agg(F.max("run").alias("run"))
-    return rows.join(latest, ["batch_id", "run"], "left_semi")
+_RUN_FOLDER = re.compile(r"^(.*/batch_id=(-?\d+)/run=([^/]+))/[^/]+$")
+
+
+def latest_run_folders(files: list[str]) -> list[str]:
+    """Of the data files given, the folders holding each batch's latest run."""
+    latest: dict[str, tuple[str, str]] = {}
+    for f in files:
+        m = _RUN_FOLDER.match(f)
+        if m:
+            prefix = m.group(1)[: -len(f"/run={m.group(3)}")]
+            if prefix not in latest or m.group(3) > latest[prefix][0]:
+                latest[prefix] = (m.group(3), m.group(1))
+    return sorted(folder for _, folder in latest.values())
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType | None = None,
                  fmt: str = "parquet", keep_batch_id: bool = False) -> DataFrame:
-    """Every micro-batch written by ``write_batch`` under ``path`` (latest run of each), as one table."""
+    """Every micro-batch written by ``write_batch`` under ``path`` (latest run of each), as one table.
+
+    The latest run of each batch is chosen from the file listing alone, so
+    only those folders are read.
+    """
     reader = spark.read.format(fmt).option("basePath", path)
     if schema is not None:
         reader = reader.schema(StructType(schema.fields).add("batch_id", "long").add("run", "string"))
-    rows = latest_runs(reader.load(f"{path}/batch_id=*/run=*")).drop("run")
+    folders = latest_run_folders(reader.load(f"{path}/batch_id=*/run=*").inputFiles())
+    rows = reader.load(folders).drop("run")
     return rows if keep_batch_id else rows.drop("batch_id")
 
 
 def batch_table(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """The latest run's output of one micro-batch, or None if it has none."""
     try:
-        runs = (spark.read.option("basePath", path).parquet(f"{path}/batch_id={batch_id}/run=*")
-                .select("run").distinct().collect())
+        files = spark.read.option("basePath", path).parquet(f"{path}/batch_id={batch_id}/run=*").inputFiles()
     except AnalysisException:  # the batch wrote nothing yet
         return None
-    if not runs:
-        return None
-    return spark.read.parquet(f"{path}/batch_id={batch_id}/run={max(r[0] for r in runs)}")
+    folders = latest_run_folders(files)
+    return spark.read.parquet(folders[0]) if folders else None
 
 
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
