@@ -75,6 +75,16 @@ GROUP BY key, ts_ms - ((ts_ms % 1000) + 1000) % 1000
 """
 
 
+# Expected hourly sums of resolved raw points per key (DuckDB dialect).
+BACKFILL_SUMS_FROM_STORE_HOURLY_SQL = "WITH " + _RESOLVED_SQL + """
+SELECT key,
+       ts_ms - ((ts_ms % 3600000) + 3600000) % 3600000 AS window_start_ms,
+       arg_min(ts_ms, seq) AS ts_ms, sum(value) AS value
+FROM r WHERE measurement = 'sensors'
+GROUP BY key, ts_ms - ((ts_ms % 3600000) + 3600000) % 3600000
+"""
+
+
 def _measurements(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "measurements").select(*store.STORE_COLUMNS)
 
@@ -152,6 +162,15 @@ def recompute_sums_from_store(spark: SparkSession, tables: str) -> DataFrame:
         "ts_ms", "value")
 
 
+def backfill_sums_from_store_hourly(spark: SparkSession, tables: str) -> DataFrame:
+    """Hourly sums per key of the resolved raw points: the longer-range view of the summed series.
+
+    ts_ms is that of the hour's first written point (smallest seq).
+    """
+    raw = store.resolve(_measurements(spark, tables).where(F.col("measurement") == schemas.RAW))
+    return tumbling_sum(raw, 3_600_000).select("key", "window_start_ms", "ts_ms", "value")
+
+
 def export_line_protocol(spark: SparkSession, tables: str) -> DataFrame:
     """Resolved store points as line-protocol text files; refused points go to a report."""
     lines, refused = line_protocol(store.resolve(_measurements(spark, tables)))
