@@ -24,7 +24,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MAX_EPOCHS = 3
 
 #: Documents that one range of keys holds, on average.
-RANGE_ROWS = 20_000
+RANGE_ROWS = 2_000
 
 
 def _before(column: str, order: list, within: list | None = None) -> Column:
