@@ -34,7 +34,7 @@ from signalframe.session import new_job_dir
 from signalframe.sources.tables import read_table
 
 #: Pieces that a worker remembers before it starts afresh; bounds its memory.
-MAX_REMEMBERED_PIECES = 1_000_000
+MAX_REMEMBERED_PIECES = 2_000_000
 
 #: A run of spaces and line feeds with the text up to the next. Byte-level tokenizers never join
 #: text across these borders, so a document's ids are those of its pieces, one after the other.
@@ -43,9 +43,12 @@ _PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 #: White space that may join with a neighbouring space or line feed; texts holding any are encoded whole.
 _OTHER_SPACE = re.compile(r"[^\S \n]")
 
-#: The usual piece: a word, perhaps after a space, and the punctuation behind it. A byte-level
-#: tokenizer splits it into just these two parts, so the model can be asked for each directly.
-_WORD_PIECE = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+#: White space of more than one character, which a tokenizer may take as a whole.
+_LONG_SPACE = re.compile(r"[ \n]{2}")
+
+#: The usual piece: a word and the punctuation behind it. A byte-level tokenizer splits it into just
+#: these two parts, so the model can be asked for each directly.
+_WORD_PIECE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
 BLOCK_SCHEMA = ("shard int, block int, dictionary string, id_bytes int, tokens long, payload binary, "
                 "doc_ids array<long>, offsets array<long>, counts array<long>")
@@ -65,7 +68,10 @@ BYTE_LETTERS = _byte_letters()
 
 
 class Encoder(dict):
-    """Text to serialized token ids, remembering the ids of pieces already seen."""
+    """Text to serialized token ids, remembering the ids of pieces already seen.
+
+    Maps what follows a space, without it, or starts with a line feed, to the ids of both.
+    """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
@@ -75,7 +81,6 @@ class Encoder(dict):
         self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.model = self.tokenizer.model
         self.splits = _splits_at_spaces(tokenizer_json)
-        self.parts: dict[str, bytes] = {}
 
     def _packed(self, ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{'H' if self.id_bytes == 2 else 'I'}", *ids)
@@ -83,25 +88,28 @@ class Encoder(dict):
     def ids(self, text: str) -> bytes:
         return self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def part(self, text: str) -> bytes:
-        """The ids of a word or of a run of punctuation, from the model alone."""
-        if text not in self.parts:
-            spelled = text.encode().decode("latin-1").translate(BYTE_LETTERS)
-            self.parts[text] = self._packed([t.id for t in self.model.tokenize(spelled)])
-        return self.parts[text]
-
     def __missing__(self, piece: str) -> bytes:
-        if len(self) + len(self.parts) >= MAX_REMEMBERED_PIECES:
+        if len(self) >= MAX_REMEMBERED_PIECES:
             self.clear()
-            self.parts.clear()
-        usual = _WORD_PIECE.fullmatch(piece)
-        self[piece] = out = b"".join(self.part(p) for p in usual.groups() if p) if usual else self.ids(piece)
+        word, marks = usual.groups() if (usual := _WORD_PIECE.fullmatch(piece)) else ("", "")
+        if not word:
+            out = self.ids(piece if piece.startswith("\n") else f" {piece}")
+        elif marks:
+            out = self[word] + self.ids(marks)
+        else:
+            spelled = f" {piece}".encode().decode("latin-1").translate(BYTE_LETTERS)
+            out = self._packed([t.id for t in self.model.tokenize(spelled)])
+        self[piece] = out
         return out
 
     def encode(self, text: str) -> bytes:
         if not self.splits or _OTHER_SPACE.search(text):
             return self.ids(text)
-        return b"".join(map(self.__getitem__, _PIECE.findall(text)))
+        if _LONG_SPACE.search(text):
+            return b"".join(self.ids(p) if p[0] not in " \n" or p[1:2] in ("", " ", "\n") else self[p.removeprefix(" ")]
+                            for p in _PIECE.findall(text))
+        first, *others = text.replace("\n", " \n").split(" ")
+        return b"".join([self.ids(first) if first else b"", *map(self.__getitem__, others)])
 
 
 def _splits_at_spaces(tokenizer_json: str) -> bool:
