@@ -163,15 +163,14 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("differ"),
         F.max("own").alias("repeating"))
         .where("n > 1 or repeating"), "anchors")
-    candidates = saved(cut.join(shared, "anchor"), "candidates")
+    candidates = saved(cut.drop("own").join(shared, "anchor"), "candidates")
     copies = candidates.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("same"), F.min(F.struct("doc_id", "version", "first")).alias("one"))
-    equal = (candidates.join(copies.where("same > 1").select("anchor", "whole"), ["anchor", "whole"])
-             .select("doc_id", "version", F.col("first").alias("low"), (F.col("last") + LENGTH).alias("high")))
+    settled = saved(candidates.join(copies, ["anchor", "whole"]).withColumn("stands", F.expr("one = struct(doc_id, version, first)"))
+                    .where("same > 1 or stands and (differ or repeating)").drop("whole", "one"), "settled")
+    equal = settled.where("same > 1").select("doc_id", "version", F.col("first").alias("low"), (F.col("last") + LENGTH).alias("high"))
     # One of each set of equal segments stands for all when segments that differ are compared.
-    ends = (candidates.where("differ or repeating")
-            .join(copies.select("anchor", "whole", "one"), ["anchor", "whole"])
-            .where("one = struct(doc_id, version, first)").dropDuplicates(["anchor", "whole"])
-            .select("doc_id", "version", "first", "last", "anchor", F.ceil(F.col("n") / TOGETHER).cast("int").alias("salts")))
+    ends = settled.where("stands and (differ or repeating)").select(
+        "doc_id", "version", "first", "last", "anchor", F.ceil(F.col("n") / TOGETHER).cast("int").alias("salts")).distinct()
     listed = ends.groupBy("doc_id", "version").agg(F.collect_list(F.struct("first", "last", "anchor", "salts")).alias("ends"))
     pieces = (docs.dropDuplicates(["doc_id", "version"]).join(listed, ["doc_id", "version"])
               .select("doc_id", "version", "text", F.explode("ends").alias("e"))
