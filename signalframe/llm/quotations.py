@@ -82,5 +82,5 @@ def rebuild_conversations(messages: DataFrame) -> DataFrame:
     own = F.array_join(F.transform(F.filter(_lines(F.col("text")), lambda l: l["level"] == 0), lambda l: l["line"]), "\n")
     threads = _threads(messages.select("message_id"), link_replies(messages))
     order = ["conversation_id", "depth", "message_id"]
-    return (messages.withColumn("text", F.trim(own)).join(threads, "message_id").select(*order, "reply_to", "role", "text")
+    return (messages.withColumn("text", F.btrim(own, F.lit(" \t\r\n"))).join(threads, "message_id").select(*order, "reply_to", "role", "text")
             .repartitionByRange(*order).sortWithinPartitions(*order))
