@@ -93,9 +93,10 @@ def amplify(readings: DataFrame, controls: DataFrame, path: str, checkpoint: str
     """Gain control with the latest control per key carried between batches.
 
     ``readings`` need seq, key, ts_ms, value and arrival_ms; ``controls``
-    seq, key, ts_ms, amplitude. Within a batch a reading takes the latest
-    control of its key at or before its arrival (controls first on a tie),
-    else the control carried from earlier batches, else the default gain.
+    seq, key, ts_ms, amplitude. A reading takes the latest control of its
+    key at or before its arrival (controls first on a tie) among those of this
+    and all earlier batches, else the default gain. Controls are carried with
+    their times, so it doesn't matter in which batches the two feeds land.
     Rows go to ``path/rows`` (seq, key, ts_ms, value, amplitude).
     """
     r = readings.select("seq", "key", "ts_ms", "value", "arrival_ms", F.lit(1).alias("kind"),
@@ -109,28 +110,23 @@ def amplify(readings: DataFrame, controls: DataFrame, path: str, checkpoint: str
         fresh = batch.where(F.col("kind") == 0).select("seq", "key", "ts_ms", "amplitude")
         readings_now = batch.where(F.col("kind") == 1).select(
             "seq", "key", "ts_ms", "value", "arrival_ms", F.lit(1.0).alias("__unit"))
-        # Gain from this batch's own controls, null where none applies yet ...
-        scaled = gain.amplify(readings_now, fresh, time_col="arrival_ms", value_col="__unit", default_gain=None)
-        if carried is not None:
-            # ... else the gain carried from earlier batches, which applies from the batch's start.
-            scaled = scaled.join(carried.select("key", F.col("amplitude").alias("__carried")), "key", "left")
-            gain_now = F.coalesce(F.col("amplitude"), F.col("__carried"), F.lit(gain.DEFAULT_GAIN))
-        else:
-            gain_now = F.coalesce(F.col("amplitude"), F.lit(gain.DEFAULT_GAIN))
+        known = _with_carried(fresh, carried)
+        scaled = gain.amplify(readings_now, known, time_col="arrival_ms", value_col="__unit", default_gain=None)
+        gain_now = F.coalesce(F.col("amplitude"), F.lit(gain.DEFAULT_GAIN))
         out = scaled.select("seq", "key", "ts_ms", (F.col("value") * gain_now).alias("value"),
                             gain_now.alias("amplitude"))
         write_batch(out, f"{path}/rows", batch_id)
-        # New state: the batch's own latest control per key, else the carried one.
-        ranked = fresh.select("key", "ts_ms", "seq", "amplitude", F.lit(1).alias("__new"))
-        if carried is not None:
-            ranked = ranked.unionByName(carried.select("key", "ts_ms", "seq", "amplitude", F.lit(0).alias("__new")))
-        latest = F.max(F.struct("__new", "ts_ms", "seq", "amplitude")).alias("c")
-        state = ranked.groupBy("key").agg(latest).select("key", "c.ts_ms", "c.seq", "c.amplitude")
-        write_batch(state, f"{path}/state", batch_id)
+        write_batch(known, f"{path}/state", batch_id)
 
     return _start(r.unionByName(c), handle, checkpoint, trigger)
 
 
+def _with_carried(fresh: DataFrame, carried: DataFrame | None) -> DataFrame:
+    """This batch's controls and all earlier ones: a later batch may hold readings that arrived before some of them."""
+    columns = ["seq", "key", "ts_ms", "amplitude"]
+    return fresh.select(*columns) if carried is None else fresh.select(*columns).unionByName(carried.select(*columns))
+
+
 # Arrival order inside one arrival instant: partition, then offset, as one long.
 # Holds partitions below 2**19 and offsets below 2**44.
 _OFFSET_BITS = 44
@@ -148,11 +144,10 @@ def amplified_store(reading_lines: DataFrame, control_lines: DataFrame, path: st
     offset). Each batch decodes both feeds once and writes every record with
     its outcome to ``path/decoded/<feed>`` (rows with a ``reason`` are the
     quarantine), then works from those files: it scales its readings by the latest control of
-    their key that arrived before them (this batch's, else the one carried
-    from earlier batches, else 0.0), keeps per key and time the product of
-    the last-arriving reading, and appends it to the store (``path/store``)
-    with the batch id as write sequence, so later batches replace earlier
-    points. A replayed batch appends identical writes, which resolve to the
+    their key that arrived before them, in this or an earlier batch (else
+    0.0), keeps per key and time the product of the last-arriving reading, and
+    appends it to the store (``path/store``) with its arrival time as write
+    sequence, so later arrivals replace earlier ones whatever their batches. A replayed batch appends identical writes, which resolve to the
     same point.
     """
     feeds = (reading_lines.select("partition", "offset", "arrival_ts", "line", F.lit(1).alias("kind"))
@@ -173,21 +168,13 @@ def amplified_store(reading_lines: DataFrame, control_lines: DataFrame, path: st
         fresh = controls.where(F.col("reason").isNull()).select(
             order.alias("seq"), "key", arrival.alias("ts_ms"), "amplitude")
         carried = previous_state(spark, f"{path}/state", batch_id)
-        scaled = gain.amplify(now, fresh, time_col="__arrival", value_col="__unit", default_gain=None)
-        if carried is not None:
-            scaled = scaled.join(carried.select("key", F.col("amplitude").alias("__carried")), "key", "left")
-            gain_now = F.coalesce(F.col("amplitude"), F.col("__carried"), F.lit(gain.DEFAULT_GAIN))
-        else:
-            gain_now = F.coalesce(F.col("amplitude"), F.lit(gain.DEFAULT_GAIN))
+        known = _with_carried(fresh, carried)
+        scaled = gain.amplify(now, known, time_col="__arrival", value_col="__unit", default_gain=None)
+        gain_now = F.coalesce(F.col("amplitude"), F.lit(gain.DEFAULT_GAIN))
         products = scaled.select("key", "ts_ms", (F.col("value") * gain_now).alias("value"), "__arrival", "seq")
         last = (products.groupBy("key", "ts_ms")
-                .agg(F.max_by("value", F.struct("__arrival", "seq")).alias("value")))
-        store.write_store(store.as_writes(last, AMPLIFIED, seq=F.lit(batch_id)), f"{path}/store")
-        ranked = fresh.select("key", "ts_ms", "seq", "amplitude", F.lit(1).alias("__new"))
-        if carried is not None:
-            ranked = ranked.unionByName(carried.select("key", "ts_ms", "seq", "amplitude", F.lit(0).alias("__new")))
-        latest = F.max(F.struct("__new", "ts_ms", "seq", "amplitude")).alias("c")
-        write_batch(ranked.groupBy("key").agg(latest).select("key", "c.ts_ms", "c.seq", "c.amplitude"),
-                    f"{path}/state", batch_id)
+                .agg(F.max_by("value", F.struct("__arrival", "seq")).alias("value"), F.max("__arrival").alias("__arrival")))
+        store.write_store(store.as_writes(last, AMPLIFIED, seq=F.col("__arrival")), f"{path}/store")
+        write_batch(known, f"{path}/state", batch_id)
 
     return _start(feeds, handle, checkpoint, trigger)

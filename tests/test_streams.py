@@ -204,3 +204,34 @@ def test_replayed_batch_keeps_earlier_run_and_reads_latest(spark, monkeypatch):
                                                        "run=00000000000000000002-bbbbbbbb"]
     assert sorted(r[0] for r in io.read_batches(spark, out).collect()) == [2, 7]
     assert io.batch_table(spark, out, 0).first()[0] == 2
+
+
+def test_gain_applies_by_arrival_whatever_the_batches(spark):
+    from signalframe.streaming import batchwise
+    from signalframe.streaming.io import read_batches
+    readings = Landing(spark, "seq long, key string, ts_ms long, value double, arrival_ms long")
+    controls = Landing(spark, "seq long, key string, ts_ms long, amplitude double")
+    out, cp = _out()
+    readings.land([(9, "door", 1, 1.0, 1)])
+    controls.land([(0, "temp", 900, 2.0), (1, "temp", 5000, 7.0)])
+    run_to_end(batchwise.amplify(readings.stream(), controls.stream(), out, cp, DRAIN))
+    readings.land([(2, "temp", 3000, 1.0, 3000), (3, "temp", 6000, 1.0, 6000)])
+    controls.land([(4, "temp", 950, 3.0)])
+    run_to_end(batchwise.amplify(readings.stream(), controls.stream(), out, cp, DRAIN))
+    got = sorted(rows_of(read_batches(spark, f"{out}/rows").select("seq", "value")))
+    assert got == [(2, 3.0), (3, 7.0), (9, 0.0)]
+
+
+def test_gain_job_keeps_the_last_arrival_whatever_the_batches(spark):
+    from signalframe.operators import store
+    from signalframe.streaming import batchwise
+    schema = "partition int, offset long, arrival_ts timestamp, line string"
+    start = dt.datetime(2026, 5, 3, 21, 0, tzinfo=dt.timezone.utc)
+    readings, controls = Landing(spark, schema), Landing(spark, schema)
+    out, cp = _out()
+    controls.land([(0, 0, start, "temp 1.0")])
+    readings.land([(0, 1, start + dt.timedelta(seconds=9), "1000,temp,9")])
+    run_to_end(batchwise.amplified_store(readings.stream(), controls.stream(), out, cp, DRAIN))
+    readings.land([(1, 1, start + dt.timedelta(seconds=5), "1000,temp,5")])
+    run_to_end(batchwise.amplified_store(readings.stream(), controls.stream(), out, cp, DRAIN))
+    assert [r["value"] for r in store.resolve(store.read_store(spark, f"{out}/store")).collect()] == [9.0]
