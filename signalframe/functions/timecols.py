@@ -21,7 +21,9 @@ def epoch_ms(ts: Column, dtype: DataType | None = None) -> Column:
     Neither depends on the session time zone.
     """
     if isinstance(dtype, TimestampNTZType):
-        micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+        # From its parts: differences of wall times skip hours that the session zone lacks.
+        seconds = (F.unix_date(ts.cast("date")).cast("long") * 24 + F.hour(ts)) * 3600 + F.minute(ts) * 60
+        micros = seconds * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
     else:
         micros = F.unix_micros(ts)
     # Exact: the dividend is a multiple of 1000 below 2**53.

@@ -32,3 +32,17 @@ def test_latest_run_folders():
     assert latest_run_folders(files) == [
         "file:/o/batch_id=0/run=002-b", "file:/o/batch_id=1/run=001-a",
         "file:/p/window_hour=5/batch_id=1/run=003-c", "file:/p/window_hour=6/batch_id=1/run=001-a"]
+
+
+def test_wall_time_is_utc_in_every_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    from signalframe.functions import epoch_ms
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("select timestamp_ntz'2024-03-10 02:30:00.123456' as ts union all select timestamp_ntz'1969-12-31 23:59:59.9995'")
+        got = [r[0] for r in df.select(epoch_ms(F.col("ts"), df.schema["ts"].dataType)).collect()]
+        assert sorted(got) == [-1, 1710037800123]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
