@@ -8,6 +8,9 @@ from pyspark.sql.types import DataType, TimestampNTZType
 
 MS_PER_DAY = 86_400_000
 
+#: Milliseconds of the first and the last day with a calendar date, years 1 to 9999.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
 
 def floor_to(ms: Column, size_ms: int) -> Column:
     """Round a millisecond time down to a multiple of ``size_ms`` (floor, also below 0)."""
@@ -31,6 +34,6 @@ def epoch_ms(ts: Column, dtype: DataType | None = None) -> Column:
 
 
 def date_of_ms(ms: Column) -> Column:
-    """UTC calendar date of an epoch-millisecond time."""
+    """UTC calendar date of an epoch-millisecond time; null outside the years 1 to 9999."""
     days = (floor_to(ms, MS_PER_DAY) / MS_PER_DAY).cast("int")
-    return F.date_from_unix_date(days)
+    return F.when(ms.between(FIRST_MS, LAST_MS), F.date_from_unix_date(days))

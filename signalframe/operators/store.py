@@ -7,6 +7,10 @@ is one unkeyed series per measurement. Resolution is one hash aggregate with
 a map-side partial step; filters on measurement, date, key and time are
 applied before it, so the scan reads only the partitions and row groups a
 query needs.
+
+A time outside the years 1 to 9999 (say, one sent in nanoseconds) has no date.
+Such points are written under the null date, where reads don't see them and
+``read_refused`` reports them, so one bad clock never stops a job.
 """
 
 from __future__ import annotations
@@ -54,8 +58,14 @@ def write_store(writes: DataFrame, path: str, mode: str = "append") -> None:
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """All writes under ``path`` (unresolved)."""
-    return spark.read.schema(MEASUREMENTS).parquet(path).select(*STORE_COLUMNS)
+    """All writes under ``path`` (unresolved), without refused ones."""
+    return spark.read.schema(MEASUREMENTS).parquet(path).where(F.col("date").isNotNull()).select(*STORE_COLUMNS)
+
+
+def read_refused(spark: SparkSession, path: str) -> DataFrame:
+    """Points under ``path`` that the store can't hold, with the ``reason``."""
+    return (spark.read.schema(MEASUREMENTS).parquet(path).where(F.col("date").isNull())
+            .select("seq", "measurement", "key", "ts_ms", "value", F.lit("time_out_of_range").alias("reason")))
 
 
 def series_filter(writes: DataFrame, measurement: str, key: str | None,

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalframe.functions import date_of_ms
 from signalframe.operators import store
 from signalframe.plans.decode import DECODE_READING_FIELDS_CTE
 from signalframe.operators.windows import arrival_ms
@@ -114,7 +115,7 @@ def publish_reading_lines_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Readings published as keyed text records; returns record_key and line."""
     out, cp = _dirs(spark, "publish-readings")
     run_to_end(jobs.publish_reading_lines(_readings(spark, tables).select(*POINT_COLUMNS), out, cp, DRAIN))
-    return read_batches(spark, f"{out}/records").select("record_key", "line")
+    return jobs.read_published(spark, out)
 
 
 def store_readings_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -219,6 +220,9 @@ def event_time_raw_and_summed(spark: SparkSession, tables: str) -> DataFrame:
     root = new_job_dir(spark, "event-time-job")
     lines = read_table_stream(spark, tables, "reading_lines")
     classified = classify_reading_lines(lines)
+    # A time no store can hold must not move the watermark either: it would make every later reading late.
+    classified = classified.withColumn("reason", F.when(
+        F.col("reason").isNull() & date_of_ms(F.col("ts_ms")).isNull(), F.lit("time_out_of_range")).otherwise(F.col("reason")))
     accepted = classified.where(F.col("reason").isNull()).select(
         "partition", "offset", "arrival_ts", "key", "ts_ms", "value")
     rejected = classified.where(F.col("reason").isNotNull()).select("partition", "offset", "line", "reason")
@@ -250,7 +254,7 @@ def late_reading_report_stream(spark: SparkSession, tables: str) -> DataFrame:
     query = event_time.per_row_watermark_sums(
         _readings(spark, tables).select(*POINT_COLUMNS), f"{root}/out", f"{root}/checkpoint",
         order=["seq"], block_of=lambda: block_index(F.col("seq"), DEFAULT_BLOCK),
-        copies_share_order=True, trigger=DRAIN)
+        copies_share_order=True, late_only=True, trigger=DRAIN)
     run_to_end(query)
     return event_time.read_late(spark, f"{root}/out").select(
         "seq", "key", "ts_ms", "value", "window_start_ms", "watermark_ms")

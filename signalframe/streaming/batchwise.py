@@ -12,8 +12,8 @@ state they need between batches as a table:
   as-of against its own controls plus the carried ones.
 
 Each batch writes its output and its new state to folders named after the
-batch id, replacing them on replay. State is read from the latest batch
-before the current one, so a replayed batch sees exactly what it saw the
+batch id, replacing them on replay. State is read from the batch before the
+current one, so a replayed batch sees exactly what it saw the
 first time.
 """
 
@@ -21,7 +21,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,15 +35,8 @@ _NULL_KEY = ""
 
 
 def previous_state(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """The state table written by the latest batch before ``batch_id``, or None."""
-    try:
-        states = spark.read.option("basePath", path).parquet(f"{path}/batch_id=*/run=*")
-    except AnalysisException:  # no batch has written state yet
-        return None
-    ids = [r[0] for r in states.where(F.col("batch_id") < batch_id).select("batch_id").distinct().collect()]
-    if not ids:
-        return None
-    return batch_table(spark, path, max(ids))
+    """The state table written by the batch before ``batch_id``, or None for the first."""
+    return batch_table(spark, path, batch_id - 1)
 
 
 def _start(frame: DataFrame, handle, checkpoint: str, trigger: dict | None) -> StreamingQuery:

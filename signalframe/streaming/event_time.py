@@ -8,18 +8,21 @@ whose window ended at or below it is dropped.
 
 Each micro-batch, in ``foreachBatch``:
 
-1. reads the largest event time seen before the batch (``state/``);
+1. reads what the batch before it left: the largest event time so far, and
+   the hours that hold open windows (``state/``);
 2. gives every row its watermark: that value, or a larger one from earlier
    rows of the same batch (the block scan of ``operators.lateness``);
 3. writes late rows to ``late/``, and partial sums of the kept rows per key
    and window to ``partials/`` (partitioned by hour of window start);
 4. emits, to ``sums/``, every window the batch's watermark closed, combining
    its partial sums from all batches (only the hours concerned are read);
-5. writes the new largest event time to ``state/``.
+5. writes the new state.
 
 All outputs go to folders named after the batch id and are replaced on
 replay, so a restarted job neither loses nor repeats a window. When the
-input has ended, ``flush_open_windows`` emits the windows still open.
+input has ended, ``flush_open_windows`` emits the windows still open. If more
+input arrives after all and the job resumes, a window it emits again replaces
+the flushed one.
 """
 
 from __future__ import annotations
@@ -27,14 +30,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from signalframe.operators import store
 from signalframe.operators.lateness import mark_late, with_watermark_before
 from signalframe.schemas import SUMMED
-from signalframe.streaming.io import RUN, batch_path, latest_run_folders, read_batches, write_batch
+from signalframe.streaming.io import RUN, batch_path, batch_table, latest_run_folders, read_batches, write_batch
 
 HOUR_MS = 3_600_000
 SUM_COLUMNS = ["key", "window_start_ms", "ts_ms", "value"]
@@ -54,86 +57,88 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 class _PerRowWatermarkSums:
     def __init__(self, path: str, order: Sequence[str], block_of: Callable[[], Column], size_ms: int,
-                 delay_ms: int, copies_share_order: bool, store_path: str | None):
+                 delay_ms: int, copies_share_order: bool, store_path: str | None, late_only: bool):
         self.path, self.order, self.block_of = path, list(order), block_of
         self.size_ms, self.delay_ms, self.copies = size_ms, delay_ms, copies_share_order
-        self.store_path = store_path
+        self.store_path, self.late_only = store_path, late_only
 
-    def _previous_max(self, spark: SparkSession, batch_id: int) -> int | None:
-        if not _exists(spark, f"{self.path}/state"):
-            return None
-        states = read_batches(spark, f"{self.path}/state", keep_batch_id=True)
-        row = states.where(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id")).limit(1).collect()
-        return row[0]["max_ts"] if row else None
+    def _previous(self, spark: SparkSession, batch_id: int) -> tuple[int | None, list[int]]:
+        """The largest event time before this batch and the hours with open windows."""
+        state = batch_table(spark, f"{self.path}/state", batch_id - 1)
+        return (None, []) if state is None else (state.first()["max_ts"], state.first()["open_hours"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev_max = self._previous_max(spark, batch_id)
+        prev_max, open_hours = self._previous(spark, batch_id)
+        batch = batch.persist()
         marked = with_watermark_before(batch, block_of=self.block_of(), order=self.order,
                                        delay_ms=self.delay_ms, copies_share_order=self.copies)
         if prev_max is not None:
             carried = F.lit(prev_max - self.delay_ms)
             marked = marked.withColumn("watermark_ms", F.greatest(F.col("watermark_ms"), carried))
-        marked = mark_late(marked, self.size_ms).cache()
+        marked = mark_late(marked, self.size_ms).persist()
         try:
             write_batch(marked.where(F.col("late")).drop("late"), f"{self.path}/late", batch_id)
-            partials = (marked.where(~F.col("late"))
-                        .groupBy("key", "window_start_ms")
-                        .agg(F.sum("value").alias("value"),
-                             F.min(_order_value(self.order)).alias("first_order"),
-                             F.min_by("ts_ms", _order_value(self.order)).alias("ts_ms"))
-                        .withColumn("window_hour", F.floor(F.col("window_start_ms") / HOUR_MS).cast("long")))
-            # Hour first, then batch: an emission lists only the hours it needs,
-            # and a replayed batch overwrites exactly its own folders.
-            # Dynamic overwrite replaces only folders of this run's own batch.
-            (partials.withColumns({"batch_id": F.lit(batch_id).cast("long"), "run": F.lit(RUN)})
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("window_hour", "batch_id", "run").parquet(f"{self.path}/partials"))
-            hours = sorted(r[0] for r in partials.select("window_hour").distinct().collect())
-            top = marked.agg(F.max("ts_ms")).first()[0]
-            new_max = max(v for v in (prev_max, top) if v is not None) if (prev_max, top) != (None, None) else None
-            state = spark.createDataFrame([(new_max,)], "max_ts long")
-            if new_max is not None:
-                lo = None if prev_max is None else prev_max - self.delay_ms
-                self._emit(spark, batch_id, lo, new_max - self.delay_ms, hours)
+            hour = F.floor(F.col("window_start_ms") / HOUR_MS).cast("long")
+            seen = marked.agg(F.max("ts_ms").alias("top"), F.collect_set(F.when(~F.col("late"), hour)).alias("hours")).first()
+            new_max = max((v for v in (prev_max, seen["top"]) if v is not None), default=None)
+            if not self.late_only:
+                self._add_partials(marked.where(~F.col("late")).withColumn("window_hour", hour), batch_id)
+                open_hours = sorted({*open_hours, *seen["hours"]})
+                if new_max is not None:
+                    open_hours = self._emit(spark, batch_id, prev_max, new_max - self.delay_ms, open_hours)
+            state = spark.createDataFrame([(new_max, None if new_max is None else new_max - self.delay_ms, open_hours)],
+                                          "max_ts long, watermark_ms long, open_hours array<long>")
             write_batch(state, f"{self.path}/state", batch_id)
         finally:
             marked.unpersist()
-
-    def _emit(self, spark: SparkSession, batch_id: int, lo_wm: int | None, hi_wm: int,
-              batch_hours: list[int]) -> None:
-        """Emit windows whose last millisecond lies in (lo_wm, hi_wm]."""
+            batch.unpersist()
+
+    def _add_partials(self, kept: DataFrame, batch_id: int) -> None:
+        partials = (kept.groupBy("key", "window_start_ms", "window_hour")
+                    .agg(F.sum("value").alias("value"),
+                         F.min(_order_value(self.order)).alias("first_order"),
+                         F.min_by("ts_ms", _order_value(self.order)).alias("ts_ms")))
+        # Hour first, then batch: an emission lists only the hours it needs,
+        # and a replayed batch overwrites exactly its own folders.
+        # Dynamic overwrite replaces only folders of this run's own batch.
+        (partials.withColumns({"batch_id": F.lit(batch_id).cast("long"), "run": F.lit(RUN)})
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("window_hour", "batch_id", "run").parquet(f"{self.path}/partials"))
+
+    def _emit(self, spark: SparkSession, batch_id: int, prev_max: int | None, watermark: int,
+              open_hours: list[int]) -> list[int]:
+        """Emit the windows that the watermark passes in this batch; returns the hours that hold open ones still."""
         last_ms = F.col("window_start_ms") + (self.size_ms - 1)
-        closing = last_ms <= F.lit(hi_wm)
-        top = hi_wm // HOUR_MS
-        if lo_wm is not None:
-            closing = closing & (last_ms > F.lit(lo_wm))
-            hours = list(range((lo_wm - self.size_ms) // HOUR_MS, top + 1))
-        else:
-            # No watermark before this batch: only this batch's windows can close.
-            hours = [h for h in batch_hours if h <= top]
+        closing = last_ms <= F.lit(watermark)
+        if prev_max is not None:
+            closing = closing & (last_ms > F.lit(prev_max - self.delay_ms))
+        hours = [h for h in open_hours if h * HOUR_MS <= watermark]
         sums = combine_partials(spark, self.path, hours, F.col("batch_id") <= batch_id, closing)
         write_batch(sums, f"{self.path}/sums", batch_id)
         if self.store_path:
-            _store_sums(spark.read.parquet(batch_path(f"{self.path}/sums", batch_id)), self.store_path, batch_id)
+            _store_sums(spark.read.parquet(batch_path(f"{self.path}/sums", batch_id)), self.store_path, 2 * batch_id)
+        return [h for h in open_hours if (h + 1) * HOUR_MS + self.size_ms > watermark]
 
 
 def _store_sums(sums: DataFrame, store_path: str, write_seq: int) -> None:
     """Append emitted sums to the point store as summedSensors.
 
     A replayed batch appends the same writes again, which is harmless: equal
-    writes at one key and time resolve to the same point.
+    writes at one key and time resolve to the same point. Batch ``n`` writes
+    with sequence ``2n`` and a flush after it with ``2n + 1``, so whatever is
+    emitted later replaces a flushed sum.
     """
     store.write_store(store.as_writes(sums, SUMMED, seq=F.lit(write_seq)), store_path)
 
 
-def combine_partials(spark: SparkSession, path: str, hours: list[int] | None, files: Column,
+def combine_partials(spark: SparkSession, path: str, hours: list[int], files: Column,
                      windows: Column) -> DataFrame:
-    """Window sums from the partial sums in ``hours`` (None: all) of batches matching ``files``."""
+    """Window sums from the partial sums in ``hours`` of batches matching ``files``."""
     empty = spark.createDataFrame([], "key string, window_start_ms long, ts_ms long, value double")
-    if hours is not None and not hours:
+    if not hours:
         return empty
-    where = "*" if hours is None else "{" + ",".join(str(h) for h in hours) + "}"
+    where = "{" + ",".join(map(str, hours)) + "}"
     try:
         partials = (spark.read.option("basePath", f"{path}/partials")
                     .parquet(f"{path}/partials/window_hour={where}"))
@@ -151,14 +156,15 @@ def combine_partials(spark: SparkSession, path: str, hours: list[int] | None, fi
 
 def per_row_watermark_sums(points: DataFrame, path: str, checkpoint: str, *, order: Sequence[str],
                            block_of: Callable[[], Column], size_ms: int = 1000, delay_ms: int = 1000,
-                           copies_share_order: bool = False, store_path: str | None = None,
+                           copies_share_order: bool = False, store_path: str | None = None, late_only: bool = False,
                            trigger: dict | None = None) -> StreamingQuery:
     """Start the job on a stream of points (key, ts_ms, value and the ``order`` columns).
 
     ``block_of`` builds the block index of a row (see ``lateness.block_index``);
     with ``store_path`` the emitted sums are also stored as summedSensors.
+    ``late_only`` reports the late rows and leaves out the sums.
     """
-    handler = _PerRowWatermarkSums(path, order, block_of, size_ms, delay_ms, copies_share_order, store_path)
+    handler = _PerRowWatermarkSums(path, order, block_of, size_ms, delay_ms, copies_share_order, store_path, late_only)
     writer = points.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler)
     if trigger:
         writer = writer.trigger(**trigger)
@@ -168,30 +174,36 @@ def per_row_watermark_sums(points: DataFrame, path: str, checkpoint: str, *, ord
 def flush_open_windows(spark: SparkSession, path: str, size_ms: int = 1000, delay_ms: int = 1000,
                        store_path: str | None = None) -> None:
     """At the end of input, emit every window the watermark has not closed yet (to ``flushed/``)."""
-    if not _exists(spark, f"{path}/state"):
+    last = _last_state(spark, path)
+    if last is None or last["max_ts"] is None:
         return
-    states = read_batches(spark, f"{path}/state", keep_batch_id=True)
-    last = states.orderBy(F.desc("batch_id")).limit(1).collect()[0]
-    if last["max_ts"] is None:
-        return
-    wm = last["max_ts"] - delay_ms
-    still_open = F.col("window_start_ms") + (size_ms - 1) > F.lit(wm)
-    recent = F.col("window_hour") >= F.lit((wm - size_ms) // HOUR_MS)
-    sums = combine_partials(spark, path, None, (F.col("batch_id") <= last["batch_id"]) & recent, still_open)
-    sums.write.mode("overwrite").parquet(f"{path}/flushed/run={RUN}")
+    last_ms = F.col("window_start_ms") + (size_ms - 1)
+    sums = combine_partials(spark, path, last["open_hours"], F.col("batch_id") <= last["batch_id"],
+                            last_ms > F.lit(last["max_ts"] - delay_ms))
+    sums.withColumn("last_ms", last_ms).write.mode("overwrite").parquet(f"{path}/flushed/run={RUN}")
     if store_path:
-        _store_sums(spark.read.parquet(f"{path}/flushed/run={RUN}"), store_path, last["batch_id"] + 1)
+        _store_sums(spark.read.parquet(f"{path}/flushed/run={RUN}"), store_path, 2 * last["batch_id"] + 1)
+
+
+def _last_state(spark: SparkSession, path: str) -> Row | None:
+    if not _exists(spark, f"{path}/state"):
+        return None
+    return read_batches(spark, f"{path}/state", keep_batch_id=True).orderBy(F.desc("batch_id")).first()
 
 
 def read_sums(spark: SparkSession, path: str) -> DataFrame:
-    """Every emitted window sum: key, window_start_ms, ts_ms, value."""
+    """Every emitted window sum: key, window_start_ms, ts_ms, value.
+
+    Flushed windows count until the watermark passes them: from then on their final sums are read.
+    """
     parts = []
     if _exists(spark, f"{path}/sums"):
         parts.append(read_batches(spark, f"{path}/sums").select(*SUM_COLUMNS))
     try:
         flushed = spark.read.option("basePath", f"{path}/flushed").parquet(f"{path}/flushed/run=*")
         latest = flushed.agg(F.max("run")).first()[0]
-        parts.append(flushed.where(F.col("run") == latest).select(*SUM_COLUMNS))
+        still_open = F.col("last_ms") > F.lit(_last_state(spark, path)["watermark_ms"])
+        parts.append(flushed.where(F.col("run") == latest).where(still_open).select(*SUM_COLUMNS))
     except AnalysisException:  # nothing was left open
         pass
     if not parts:

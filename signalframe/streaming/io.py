@@ -95,7 +95,7 @@ def read_batches(spark: SparkSession, path: str, schema: StructType | None = Non
     """
     reader = spark.read.format(fmt).option("basePath", path)
     if schema is not None:
-        reader = reader.schema(StructType(schema.fields).add("batch_id", "long").add("run", "string"))
+        reader = reader.schema(StructType(list(schema.fields)).add("batch_id", "long").add("run", "string"))
     folders = latest_run_folders(reader.load(f"{path}/batch_id=*/run=*").inputFiles())
     rows = reader.load(folders).drop("run")
     return rows if keep_batch_id else rows.drop("batch_id")

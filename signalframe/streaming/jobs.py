@@ -9,16 +9,17 @@ its sinks neither lose nor repeat rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from signalframe import schemas
 from signalframe.operators import store
 from signalframe.operators.channels import expand_channels
 from signalframe.sources.encode import encode_reading_lines, line_protocol
 from signalframe.sources.lines import classify_control_lines, classify_reading_lines
-from signalframe.streaming.io import write_batch
+from signalframe.streaming.io import read_batches, write_batch
 from signalframe.streaming.stateful import amplifier_events, stream_amplify, stream_cycle_phase
 
 
@@ -73,21 +74,29 @@ def publish_reading_lines(readings: DataFrame, path: str, checkpoint: str, trigg
                           partitions: int | None = None) -> StreamingQuery:
     """Publish readings as ``ts,key,value`` records keyed by sensor key.
 
-    Per batch, records of one key go to one file in seq order
-    (``records/``); refused rows go to ``refused/``.
+    ``records/`` is a text folder, one JSON object (``record_key``, ``line``)
+    a record. Within a batch, files in name order hold each key's records in
+    seq order; a busy key spans several files. Refused rows go to ``refused/``.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # read for the key ranges, the records and the refused rows
         encoded, refused = encode_reading_lines(batch)
-        records = encoded.select(F.col("key").alias("record_key"), "line", "seq")
         n = partitions or batch.sparkSession.sparkContext.defaultParallelism
-        records = records.repartition(n, "record_key").sortWithinPartitions("record_key", "seq")
-        write_batch(records, f"{path}/records", batch_id)
+        records = encoded.repartitionByRange(n, "key", "seq").sortWithinPartitions("key", "seq")
+        write_batch(records.select(F.col("key").alias("record_key"), "line"), f"{path}/records", batch_id, fmt="json")
         write_batch(refused, f"{path}/refused", batch_id)
+        batch.unpersist()
 
     return _start_batches(readings, handle, checkpoint, trigger)
 
 
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The records ``publish_reading_lines`` wrote under ``path``: record_key, line."""
+    schema = StructType().add("record_key", "string").add("line", "string")
+    return read_batches(spark, f"{path}/records", schema, fmt="json").select("record_key", "line")
+
+
 def export_line_protocol(writes: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Export every store write as a line-protocol record; refused writes are reported.
 

@@ -15,6 +15,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from signalframe.operators import store
 from signalframe.operators.lateness import block_index
 from signalframe.operators.phase import cycle_phase
 from signalframe.sources import lines as decoding
@@ -235,3 +236,67 @@ def test_gain_job_keeps_the_last_arrival_whatever_the_batches(spark):
     readings.land([(1, 1, start + dt.timedelta(seconds=5), "1000,temp,5")])
     run_to_end(batchwise.amplified_store(readings.stream(), controls.stream(), out, cp, DRAIN))
     assert [r["value"] for r in store.resolve(store.read_store(spark, f"{out}/store")).collect()] == [9.0]
+
+
+def _sums_job(landing, out, cp, **options):
+    run_to_end(event_time.per_row_watermark_sums(
+        landing.stream(), out, cp, order=["seq"], block_of=lambda: block_index(F.col("seq"), 2),
+        copies_share_order=True, trigger=DRAIN, **options))
+
+
+def test_windows_emitted_after_a_flush_replace_the_flushed_ones(spark):
+    landing = Landing(spark, POINTS)
+    out, cp = _out()
+    points = tempfile.mkdtemp(prefix="stream-store-") + "/store"
+    landing.land([(0, "k", 10_100, 2.0), (1, "b", 10_200, 1.0)])
+    _sums_job(landing, out, cp, store_path=points)
+    event_time.flush_open_windows(spark, out, store_path=points)
+    assert sorted(rows_of(event_time.read_sums(spark, out).select("key", "value"))) == [("b", 1.0), ("k", 2.0)]
+    landing.land([(2, "k", 10_300, 4.0), (3, "k", 15_000, 8.0)])
+    _sums_job(landing, out, cp, store_path=points)
+    event_time.flush_open_windows(spark, out, store_path=points)
+    want = [("b", 10_200, 1.0), ("k", 10_100, 6.0), ("k", 15_000, 8.0)]
+    assert sorted(rows_of(event_time.read_sums(spark, out).select("key", "ts_ms", "value"))) == want
+    stored = store.resolve(store.read_store(spark, points)).select("key", "ts_ms", "value")
+    assert sorted(rows_of(stored)) == want
+
+
+def test_a_time_in_microseconds_closes_windows_without_listing_the_hours_between(spark):
+    landing = Landing(spark, POINTS)
+    out, cp = _out()
+    landing.land([(0, "k", 1_777_842_000_000, 1.0)])
+    landing.land([(1, "k", 1_777_842_000_000_000, 2.0)])
+    landing.land([(2, "k", 1_777_842_000_500, 4.0)])  # late by now
+    _sums_job(landing, out, cp)
+    event_time.flush_open_windows(spark, out)
+    assert sorted(rows_of(event_time.read_sums(spark, out).select("value"))) == [(1.0,), (2.0,)]
+    assert rows_of(event_time.read_late(spark, out).select("seq")) == [(2,)]
+
+
+def test_store_reports_times_without_a_date_and_carries_on(spark):
+    landing = Landing(spark, POINTS)
+    out, cp = _out()
+    landing.land([(0, "k", 1_777_842_000_000_000_000, 1.0), (1, "k", 5, 2.0)])
+    landing.land([(2, "k", 6, 3.0)])
+    run_to_end(jobs.store_points(landing.stream(), "sensors", out, cp, DRAIN))
+    assert sorted(rows_of(store.read_store(spark, out).select("seq", "value"))) == [(1, 2.0), (2, 3.0)]
+    assert rows_of(store.read_refused(spark, out).select("seq", "reason")) == [(0, "time_out_of_range")]
+
+
+def test_published_records_survive_a_restart_in_order(spark):
+    landing = Landing(spark, POINTS)
+    out, cp = _out()
+    landing.land([(i, "hot", 1000 + i, float(i)) for i in range(50, 0, -1)] + [(51, "a,b", 1, 1.0), (52, "cold", 7, 0.5)])
+    run_to_end(jobs.publish_reading_lines(landing.stream(), out, cp, DRAIN, partitions=4))
+    landing.land([(60, "hot", 2000, 1.5), (60, "hot", 2000, 1.5), (61, None, 2000, 1.0)])
+    run_to_end(jobs.publish_reading_lines(landing.stream(), out, cp, DRAIN, partitions=4))
+    got = rows_of(jobs.read_published(spark, out))
+    assert sorted(got) == sorted([("hot", f"{1000 + i},hot,{float(i)}") for i in range(1, 51)] + [("cold", "7,cold,0.5")]
+                                 + [("hot", "2000,hot,1.5")] * 2)
+    import glob
+    import json
+    for folder in glob.glob(f"{out}/records/batch_id=*/run=*"):
+        lines = [json.loads(x)["line"] for name in sorted(os.listdir(folder)) if name.startswith("part-")
+                 for x in open(f"{folder}/{name}", encoding="utf-8")]
+        times = [int(x.split(",")[0]) for x in lines if ",hot," in x]
+        assert times == sorted(times)
