@@ -5,7 +5,8 @@ replaced by others of the same shape. Each value goes through a keyed Feistel ne
 values of its format: two halves take turns, each shifted by a keyed hash of the other. That is a
 permutation, so equal values get equal pseudonyms in every document, different values stay different,
 and nobody can undo it without the key. Numbers and dates are validated: a card number needs its check
-digit and gets a right one again, a date must exist and becomes another real date.
+digit and gets a right one again, a date must exist and becomes another real date. Card numbers are looked
+for at every group of digits, so an expiry month or a security code beside one doesn't hide it.
 
 Everything is built-in expressions; no Python runs on rows.
 """
@@ -21,17 +22,23 @@ from signalframe.sources.tables import read_table
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
+#: A card number doesn't start or end inside a group of digits, nor beside a hyphen that joins it to something else.
+_CARD_START, _CARD_END = r"(?<!\d)(?<!(?:^|[^\d])-)", r"(?!\d)(?!-(?:[^\d]|$))"
+
 #: What each kind of value looks like. Earlier kinds go first.
 PATTERNS = {
     "email": r"(?<![\w.+-])[A-Za-z0-9][\w.+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "token": r"(?<![0-9A-Za-z])(?=[a-f]*\d)(?=\d*[a-f])[0-9a-f]{32,64}(?![0-9A-Za-z])",
     "ip": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     "date": r"(?<![\d-])\d{4}-\d\d-\d\d(?![\d-])",
-    "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]?\d{4}(?!\d)",
+    "card": rf"{_CARD_START}\d(?:[ -]?\d){{12,18}}{_CARD_END}",
+    "phone": r"(?<![\w+])(?:\+\d(?:[ .()-]{0,2}\d){7,14}|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]?\d{4})(?!\d)",
 }
 ANY = "|".join(PATTERNS.values())
 
+#: Digits in a card number, the usual lengths first.
+CARD_LENGTHS = (16, 15, 14, 13, 19, 18, 17)
+
 ROUNDS = 8
 
 #: Dates from 1800 to 2199, four hundred years of 146,097 days, which is 189 times 773.
@@ -99,7 +106,9 @@ def _pseudonym(value: str, secret: str) -> str:
             f"t -> cast(date_add({FIRST_DAY}, cast(t.a * {DAYS[1]} + t.b as int)) as string))[0]")
     body = _digits(f"left({plain}, length({plain}) - 1)", secret, "card")
     card = _shaped(value, f"transform(array({body}), d -> concat(d, (10 - {_check_sum('d', 1)} % 10) % 10))[0]")
-    phone = _shaped(value, f"concat(left({plain}, length({plain}) - 10), {_digits(f'right({plain}, 10)', secret, 'phone')})")
+    # The country code stays: one digit for +1 and +7, else two or three.
+    code = f"if({value} like '+%', least(3, greatest(length({plain}) - 10, if(left({plain}, 1) in ('1', '7'), 1, 2))), 0)"
+    phone = _shaped(value, f"concat(left({plain}, {code}), {_digits(f'substr({plain}, 1 + {code})', secret, 'phone')})")
     return (f"case when {whole['email']} then {email} "
             f"when {whole['token']} then {_letters(value, secret, 'token', ('0123456789abcdef',))} "
             f"when {whole['ip']} then {ip} "
@@ -108,6 +117,17 @@ def _pseudonym(value: str, secret: str) -> str:
             f"else {phone} end")
 
 
+def _cards(text: str) -> str:
+    """SQL for the valid card numbers in ``text``, as written there.
+
+    Every group of digits may start one and every group may end it. Of overlapping ones, that of the more usual length counts.
+    """
+    found = ", ".join(rf"regexp_extract_all({text}, r'{_CARD_START}(?=(\d(?:[ -]?\d){{{n - 1}}}){_CARD_END})', 1)" for n in CARD_LENGTHS)
+    valid = f"filter(concat({found}), c -> {_check_sum("regexp_replace(c, '[^0-9]', '')", 0)} % 10 = 0)"
+    return (f"aggregate({valid}, named_struct('rest', {text}, 'cards', cast(array() as array<string>)), (s, c) -> if(instr(s.rest, c) > 0, "
+            f"named_struct('rest', replace(s.rest, c, '|'), 'cards', array_append(s.cards, c)), s)).cards")
+
+
 def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and ``n_replaced``, how many values of the text changed.
 
@@ -121,14 +141,20 @@ def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
         raise ValueError("the secret must be letters and digits")
     # Most texts have neither a digit nor an address sign and are told apart by that alone.
     marked = F.col("text").rlike("[0-9@]") & F.col("text").rlike(ANY)
-    found = (docs.withColumn("__old", F.when(marked, F.regexp_extract_all("text", F.lit(ANY), F.lit(0))))
+    # Only valid card numbers are cut out, so each text has a pattern with its own.
+    before, after = ("|".join(PATTERNS[k] for k in kinds) for kinds in (("email", "token", "ip", "date"), ("phone",)))
+    cards = F.when(marked & F.col("text").rlike(PATTERNS["card"]), F.expr(_cards("text")))
+    found = (docs.withColumn("__cards", cards)
+             .withColumn("__any", F.when(F.size("__cards") > 0, F.concat(
+                 F.lit(rf"{before}|(?<!\d)(?:"), F.array_join("__cards", "|"), F.lit(rf")(?!\d)|{after}"))).otherwise(F.lit(f"{before}|{after}")))
+             .withColumn("__old", F.when(marked, F.regexp_extract_all("text", F.col("__any"), F.lit(0))))
              .withColumn("__new", F.expr(f"transform(__old, v -> {_pseudonym('v', secret)})")))
-    between = F.split("text", ANY, -1)
+    between = F.split("text", F.col("__any"), -1)
     text = F.concat(between[0], F.array_join(F.zip_with(
         "__new", F.slice(between, 2, F.size("__new")), lambda new, after: F.concat(new, after)), ""))
     changed = F.size(F.filter(F.zip_with("__old", "__new", lambda old, new: old != new), lambda x: x))
     return (found.withColumn("n_replaced", F.when(F.col("__old").isNull(), 0).otherwise(changed))
-            .withColumn("text", F.when(F.col("__old").isNull(), F.col("text")).otherwise(text)).drop("__old", "__new"))
+            .withColumn("text", F.when(F.col("__old").isNull(), F.col("text")).otherwise(text)).drop("__cards", "__any", "__old", "__new"))
 
 
 def pseudonymize_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -180,6 +180,19 @@ def test_pseudonyms(spark):
     assert all(got[i]["text"] == texts[i] for i in (2, 4, 6, 7, 8))
 
 
+def test_numbers_beside_others_are_replaced(spark):
+    # Every number here is made up.
+    card = "4111 1111 1111 1111"
+    texts = [card, f"{card} 12/27", f"12 {card}", "4111111111111111 123", f"{card} 5500000000000004", f"{card} 555-123-4567",
+             "+44 20 7946 0958", "+15551234567", "555 123 4567", "4111 1111 1111 1112 12/27"]
+    rows = pseudonyms.pseudonymize(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "k").orderBy("id").collect()
+    got = [r["text"] for r in rows]
+    assert [r["n_replaced"] for r in rows] == [1, 1, 1, 1, 2, 2, 1, 1, 1, 0]
+    assert got[1] == f"{got[0]} 12/27" and got[2] == f"12 {got[0]}" and got[3] == got[0].replace(" ", "") + " 123"
+    assert got[4].startswith(got[0]) and got[5].startswith(got[0])
+    assert got[6].startswith("+44 ") and got[7].startswith("+1") and got[9] == texts[9]
+
+
 def test_quality(spark, none):
     rows = [(i, prose(i, 60) if i % 2 else "!! ".join(prose(i, 60).upper().split()), i % 2) for i in range(200)]
     docs = spark.createDataFrame([*rows, (999, None, None)], "doc_id long, text string, quality int")
