@@ -64,6 +64,27 @@ def test_leaks(spark, docs, none):
     assert decontamination.remove_leaks(docs, items).count() == docs.count() - 6
 
 
+def test_leaks_with_reordered_parts(spark):
+    """All windows of a document against the item, by brute force."""
+    def shingles(words):
+        return Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
+
+    item = prose(20, 59).split()
+    texts = [prose(21, 40).split() + item[cut:] + item[:cut] + prose(22, 50).split() for cut in (30, 7)]
+    texts += [item[:40] + ["new"] + item[40:], item[3:], item[:30] + prose(23, 9).split() + item[30:]]
+    want = {}
+    for i, words in enumerate(texts):
+        scores = []
+        for start in range(max(1, len(words) - 58)):
+            a, b = shingles(words[start:start + 59]), shingles(item)
+            scores.append(((a & b).total() / (a | b).total(), -start))
+        if max(scores)[0] >= 0.8:
+            want[i] = (pytest.approx(max(scores)[0]), -max(scores)[1])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert {0, 1} <= want.keys() and {r["doc_id"]: (r["similarity"], r["first_word"]) for r in found} == want
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(1)
     rows = [(i, v.tolist()) for i, v in enumerate(rng.standard_normal((300, 8)))]
