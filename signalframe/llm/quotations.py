@@ -2,8 +2,10 @@
 
 In mail and forum archives a reply quotes what it answers: a line starts with
 one ``>`` for every message it has passed through. The level-one lines of a
-message are what it answers directly. Their normalised hashes are looked up
-among the messages' own lines, which links each reply to its original. Replies
+message are what it answers directly, deeper ones what that quoted itself. All
+of them together are looked up among the messages first, so that an answer given
+in many conversations is found in the right one. Where only parts are quoted,
+single level-one lines link a reply to its original. Replies
 then find the message that started their conversation by doubling steps, so
 long threads take few passes, and are returned in reply order without quotes.
 
@@ -35,19 +37,29 @@ def link_replies(messages: DataFrame) -> DataFrame:
     """The message that each reply answers: ``message_id``, ``reply_to``.
 
     ``messages`` has ``message_id`` (long, rising with time) and ``text``. The
-    original is the earlier message whose own lines cover most of the quoted
-    text, by characters; of equals, the earliest. A line that several messages
-    wrote counts for the first of them. Messages without quotes, or whose
-    quotes nobody wrote, are not in the result.
+    original is the earliest message that reads like the whole quoted passage,
+    down to the deepest level quoted. Without one, it is the earlier message
+    whose own lines cover most of the level-one text, by characters; of equals,
+    the earliest. There, a line that several messages wrote counts for the first
+    of them. Messages without quotes, or whose quotes nobody wrote, are not in
+    the result.
     """
-    lines = saved(messages.where(F.col("message_id").isNotNull()).select("message_id", F.explode(_lines(F.col("text"))).alias("l"))
-                  .where("l.level <= 1").select("message_id", "l.level", _key(F.col("l.line")).alias("key"), F.length("l.line").alias("chars"))
-                  .where("key is not null"), "message-lines")
-    written = lines.where("level = 0").groupBy("key").agg(F.min("message_id").alias("original"))
-    votes = (lines.where("level = 1").join(written, "key").where(F.col("original") < F.col("message_id"))
+    keyed = F.transform(_lines(F.col("text")), lambda l: F.struct(l["level"].alias("level"), _key(l["line"]).alias("key"), F.length(l["line"]).alias("chars")))
+    lines = saved(messages.where(F.col("message_id").isNotNull()).select("message_id", F.filter(keyed, lambda l: l["key"].isNotNull()).alias("lines"))
+                  .withColumn("deepest", F.array_max(F.transform("lines", lambda l: l["level"]))), "message-lines")
+    # A message can be quoted with all, some or none of its own quotes.
+    passages = (lines.where("exists(lines, l -> l.level = 0)").select("message_id", "lines", F.explode(F.sequence(F.lit(0), "deepest")).alias("depth"))
+                .groupBy(F.expr("xxhash64(transform(filter(lines, l -> l.level <= depth), l -> struct(l.level, l.key)))").alias("passage"))
+                .agg(F.min("message_id").alias("reply_to")))
+    quoted = lines.where("exists(lines, l -> l.level = 1)").select("message_id", F.expr(
+        "xxhash64(transform(filter(lines, l -> l.level > 0), l -> struct(l.level - 1, l.key)))").alias("passage"))
+    whole = saved(quoted.join(passages, "passage").where(F.col("reply_to") < F.col("message_id")).select("message_id", "reply_to"), "whole-quotes")
+    single = lines.select("message_id", F.explode("lines").alias("l")).select("message_id", "l.*")
+    written = single.where("level = 0").groupBy("key").agg(F.min("message_id").alias("original"))
+    votes = (single.where("level = 1").join(whole, "message_id", "left_anti").join(written, "key").where(F.col("original") < F.col("message_id"))
              .groupBy("message_id", "original").agg(F.sum("chars").alias("chars")))
     best = F.max(F.struct("chars", (-F.col("original")).alias("back")))
-    return votes.groupBy("message_id").agg(best.alias("best")).select("message_id", (-F.col("best.back")).alias("reply_to"))
+    return whole.unionByName(votes.groupBy("message_id").agg(best.alias("best")).select("message_id", (-F.col("best.back")).alias("reply_to")))
 
 
 def _threads(ids: DataFrame, replies: DataFrame) -> DataFrame:

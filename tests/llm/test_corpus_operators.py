@@ -132,6 +132,15 @@ def test_conversations(spark):
                    4: (4, 0, None, "Hello"), 5: (5, 0, None, "")}
 
 
+def test_an_answer_given_twice_stays_in_its_conversation(spark):
+    # These messages are made up.
+    messages = spark.createDataFrame([
+        (1, "Is it Monday?"), (2, "> Is it Monday?\nYes, that is right."), (3, "Is it raining?"), (4, "> Is it raining?\nYes, that is right."),
+        (5, ">> Is it raining?\n> Yes, that is right.\nA pity."), (6, "> A pity.\nIndeed."),
+    ], "message_id long, text string")
+    assert {tuple(r) for r in quotations.link_replies(messages).collect()} == {(2, 1), (4, 3), (5, 4), (6, 5)}
+
+
 def test_repeats(docs, none):
     texts = [(i, (TEXTS[i] or "").encode()) for i in [*range(len(TEXTS)), 5]]
     seen = Counter(t[s:s + 200] for _, t in texts for s in range(len(t) - 199))
