@@ -2,38 +2,32 @@
 
 This is a left as-of join on key: each reading takes the control of its key
 with the largest (ts_ms, seq) among those at or before the reading's time, or
-a default gain (0.0: muted) when there is none. Spark has no as-of join, so
-two plans express it with built-in operators:
-
-* ``broadcast``: when the controls are few (counted first), each key's
-  controls become validity intervals ``[ts, next ts)``, cut at bucket
-  boundaries, and the readings probe them in a broadcast hash join on
-  (key, bucket) plus the range condition. The readings are never shuffled and
-  each probe sees only the intervals of its own bucket.
-* ``shuffle``: otherwise readings and controls are merged and sorted per
-  (key, time bucket), and a running ``last(amplitude)`` carries the gain
-  forward. The gain in force when a bucket opens comes from a small table with
-  one row per (key, bucket) holding data, filled forward per key. No task ever
-  holds more than one bucket of one key, so a hot key is spread over its many
-  buckets.
-
-Both plans give the same rows; tests check them against each other.
+a default gain (0.0: muted) when there is none. Spark has no as-of join. The
+controls are therefore packed into a search tree per key: a node is one row with
+a sorted run of control times, or, above the lowest level, of its children's
+first times. A reading finds its node level by level with plain equi-joins and
+searches each run by halving.
+
+Keys with up to ``RUN`` controls need one join, keys with a million two. The
+readings are read once. Spark broadcasts the nodes while they are small, and
+then the readings are not shuffled at all; beyond that it shuffles both sides
+and splits hot keys like in any other join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalframe.functions import floor_to
 
 DEFAULT_GAIN = 0.0
-SHUFFLE_BUCKET_MS = 1_000
-BROADCAST_BUCKET_MS = 3_600_000
-# Largest control table, and largest interval table, the broadcast plan accepts.
-BROADCAST_CONTROL_ROWS = 1_000_000
-BROADCAST_INTERVAL_ROWS = 4_000_000
-_END_OF_TIME = (1 << 62)
+#: Controls a key may have before its tree gets another level.
+RUN = 1024
+#: Time that the lowest nodes span once there are several levels; a node above spans ``RUN`` of them.
+LEAF_SPAN = 60_000
+# Halving steps that search a run of up to 65,535 times: more than a lowest node can hold.
+_STEPS = [1 << i for i in range(15, -1, -1)]
 
 
 def current_gain(controls: DataFrame) -> DataFrame:
@@ -42,105 +36,50 @@ def current_gain(controls: DataFrame) -> DataFrame:
     return controls.groupBy("key").agg(latest).select("key", "c.ts_ms", "c.seq", "c.amplitude")
 
 
-def _dedup_controls(controls: DataFrame) -> DataFrame:
-    """One control per (key, ts_ms): the one with the largest seq."""
-    return (controls.where(F.col("key").isNotNull())
-            .groupBy("key", "ts_ms")
-            .agg(F.max_by("amplitude", "seq").alias("amplitude")))
+def _runs(entries: DataFrame, by: list[str]) -> DataFrame:
+    return entries.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct("start", "found"))).alias("__run"))
 
 
-def _apply(matched: DataFrame, value_col: str, default_gain: float | None) -> DataFrame:
-    amp = F.coalesce(F.col("amplitude"), F.lit(default_gain).cast("double"))
-    return matched.withColumns({"amplitude": amp, value_col: F.col(value_col) * amp})
+def _levels(controls: DataFrame, run: int, leaf_span: int) -> list[DataFrame]:
+    """The nodes of all keys' trees, the roots first: __key, __node (not for roots) and __run."""
+    entries = (controls.where(F.col("key").isNotNull())
+               .groupBy(F.col("key").alias("__key"), F.col("ts_ms").alias("start"))
+               .agg(F.max_by("amplitude", "seq").alias("found")))
+    largest = entries.groupBy("__key").agg(
+        F.count(F.lit(1)).alias("n"), F.min("start").alias("first"), F.max("start").alias("last"))
+    most, first, last = largest.agg(F.max("n"), F.min("first"), F.max("last")).first()
+    levels, span = [], leaf_span
+    while (most or 0) > run:
+        nodes = _runs(entries.withColumn("__node", floor_to(F.col("start"), span)), ["__key", "__node"])
+        levels.append(nodes)
+        entries = nodes.select("__key", F.get("__run", F.lit(0))["start"].alias("start"), F.col("__node").alias("found"))
+        most = min(most, (last - first) // span + 2)
+        span *= run
+    return [_runs(entries, ["__key"]), *reversed(levels)]
 
 
-def amplify_broadcast(readings: DataFrame, controls: DataFrame, time_col: str = "ts_ms",
-                      value_col: str = "value", default_gain: float | None = DEFAULT_GAIN,
-                      bucket_ms: int = BROADCAST_BUCKET_MS, horizon_ms: int | None = None) -> DataFrame:
-    """As-of join through a broadcast of control validity intervals.
+def _last_at(time: Column) -> Column:
+    """What the last entry of ``__run`` that starts at or before ``time`` holds; null if there is none."""
+    def step(low: Column, size: Column) -> Column:
+        probe = F.get("__run", low + size - 1)["start"]
+        return F.when(F.coalesce(probe <= time, F.lit(False)), low + size).otherwise(low)
 
-    ``horizon_ms`` is a time past every reading; intervals of each key's last
-    control end there. It is computed from the readings when not given.
-    """
-    if horizon_ms is None:
-        top = readings.agg(F.max(time_col)).first()[0]
-        horizon_ms = (top if top is not None else 0) + 1
-    by_key = Window.partitionBy("key").orderBy("ts_ms")
-    intervals = (_dedup_controls(controls)
-                 .withColumn("__end", F.coalesce(F.lead("ts_ms").over(by_key), F.lit(_END_OF_TIME)))
-                 .withColumn("__end", F.least(F.col("__end"), F.greatest(F.col("ts_ms") + 1, F.lit(horizon_ms))))
-                 .select(F.col("key").alias("__ckey"), F.col("ts_ms").alias("__start"), "__end", "amplitude",
-                         F.explode(F.sequence(floor_to(F.col("ts_ms"), bucket_ms),
-                                              floor_to(F.col("__end") - 1, bucket_ms),
-                                              F.lit(bucket_ms).cast("long"))).alias("__cb")))
-    t = F.col(time_col)
-    probe = readings.withColumn("__rb", floor_to(t, bucket_ms))
-    cond = ((probe["key"] == intervals["__ckey"]) & (probe["__rb"] == intervals["__cb"])
-            & (intervals["__start"] <= t) & (t < intervals["__end"]))
-    matched = probe.join(F.broadcast(intervals), cond, "left")
-    out = _apply(matched, value_col, default_gain)
-    return out.drop("__rb", "__ckey", "__cb", "__start", "__end")
-
-
-def amplify_shuffle(readings: DataFrame, controls: DataFrame, time_col: str = "ts_ms",
-                    value_col: str = "value", default_gain: float | None = DEFAULT_GAIN,
-                    bucket_ms: int = SHUFFLE_BUCKET_MS) -> DataFrame:
-    """As-of join by sorting readings and controls together per (key, time bucket)."""
-    cols = readings.columns
-    keyed = readings.where(F.col("key").isNotNull())
-    unkeyed = readings.where(F.col("key").isNull())
-    t = F.col(time_col)
-    r = keyed.select(*cols, F.col("key").alias("__k"), floor_to(t, bucket_ms).alias("__b"),
-                     t.alias("__t"), F.lit(1).alias("__kind"), F.col("seq").alias("__seq"),
-                     F.lit(None).cast("double").alias("__amp"))
-    c = controls.where(F.col("key").isNotNull()).select(
-        F.col("key").alias("__k"), floor_to(F.col("ts_ms"), bucket_ms).alias("__b"),
-        F.col("ts_ms").alias("__t"), F.col("seq").alias("__seq"), F.col("amplitude").alias("__amp"))
-    # Gain in force when each bucket opens: last control of an earlier bucket of the key.
-    last_in_bucket = c.groupBy("__k", "__b").agg(F.max(F.struct("__t", "__seq", "__amp")).alias("__last"))
-    data_buckets = r.select("__k", "__b").distinct().withColumn("__has_readings", F.lit(True))
-    buckets = (last_in_bucket.join(data_buckets, ["__k", "__b"], "full")
-               .withColumn("__carry", F.last(F.col("__last.__amp"), ignorenulls=True).over(
-                   Window.partitionBy("__k").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)))
-               .where(F.col("__has_readings") & F.col("__carry").isNotNull()))
-    carry = buckets.select("__k", "__b", F.col("__b").alias("__t"), F.lit(-1).alias("__kind"),
-                           F.lit(None).cast("long").alias("__seq"), F.col("__carry").alias("__amp"))
-    merged = r.unionByName(c.withColumn("__kind", F.lit(0)), allowMissingColumns=True).unionByName(
-        carry, allowMissingColumns=True)
-    running = (Window.partitionBy("__k", "__b").orderBy("__t", "__kind", "__seq")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    scaled = (merged
-              .withColumn("amplitude", F.last("__amp", ignorenulls=True).over(running))
-              .where(F.col("__kind") == 1)
-              .select(*cols, "amplitude"))
-    out = scaled.unionByName(unkeyed.withColumn("amplitude", F.lit(None).cast("double")))
-    return _apply(out, value_col, default_gain)
+    place = F.aggregate(F.array(*map(F.lit, _STEPS)), F.lit(0), step)
+    return F.get("__run", place - 1)["found"]
 
 
 def amplify(readings: DataFrame, controls: DataFrame, time_col: str = "ts_ms", value_col: str = "value",
-            default_gain: float | None = DEFAULT_GAIN, strategy: str = "auto") -> DataFrame:
+            default_gain: float | None = DEFAULT_GAIN, run: int = RUN, leaf_span: int = LEAF_SPAN) -> DataFrame:
     """Scale ``value_col`` by the key's latest gain at or before ``time_col``; adds ``amplitude``.
 
-    ``strategy`` is ``"broadcast"``, ``"shuffle"`` or ``"auto"`` (broadcast when
-    the control table, counted first, is small). ``default_gain=None`` leaves
-    readings without a control with a null amplitude, for a caller that
-    supplies the gain in force from elsewhere.
+    ``default_gain=None`` leaves readings without a control with a null
+    amplitude, for a caller that supplies the gain in force from elsewhere.
     """
-    horizon_ms = None
-    if strategy == "auto":
-        strategy = "shuffle"
-        sizes = controls.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("key").alias("keys"),
-                             F.min("ts_ms").alias("first")).first()
-        if sizes["n"] <= BROADCAST_CONTROL_ROWS:
-            top = readings.agg(F.max(time_col)).first()[0]
-            horizon_ms = (top if top is not None else 0) + 1
-            # Each control opens one interval; each key's intervals together
-            # span at most from its first control to the horizon.
-            span = max(horizon_ms - (sizes["first"] if sizes["first"] is not None else horizon_ms), 0)
-            bound = sizes["n"] + sizes["keys"] * (span // BROADCAST_BUCKET_MS + 1)
-            if bound <= BROADCAST_INTERVAL_ROWS:
-                strategy = "broadcast"
-    if strategy == "broadcast":
-        return amplify_broadcast(readings, controls, time_col, value_col, default_gain, horizon_ms=horizon_ms)
-    return amplify_shuffle(readings, controls, time_col, value_col, default_gain)
-
+    out, columns = readings, readings.columns
+    for level, nodes in enumerate(_levels(controls, run, leaf_span)):
+        match = out["key"] == nodes["__key"]
+        if level:
+            match = match & (out["__found"] == nodes["__node"])
+        out = out.join(nodes, match, "left").select(*columns, _last_at(F.col(time_col)).alias("__found"))
+    gain = F.coalesce(F.col("__found"), F.lit(default_gain).cast("double"))
+    return out.withColumns({"amplitude": gain, value_col: F.col(value_col) * gain}).drop("__found")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import bisect
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -118,22 +120,29 @@ AMPLIFY_EVENTS = [  # (seq, kind, key, ts_ms, value or amplitude)
 ]
 
 
-@pytest.mark.parametrize("strategy", ["broadcast", "shuffle"])
-def test_gain_control(spark, strategy):
+@pytest.mark.parametrize("run", [2, 1024])
+def test_gain_control(spark, run):
     readings = spark.createDataFrame([(s, k, t, v) for s, kind, k, t, v in AMPLIFY_EVENTS if kind == "r"], POINTS)
     controls = spark.createDataFrame([(s, k, t, v) for s, kind, k, t, v in AMPLIFY_EVENTS if kind == "c"],
                                      "seq long, key string, ts_ms long, amplitude double")
-    got = sorted(rows_of(gain.amplify(readings, controls, strategy=strategy).select("seq", "value")))
+    got = sorted(rows_of(gain.amplify(readings, controls, run=run).select("seq", "value")))
     assert got == [(0, 0.0), (2, 10.0), (3, 0.0), (4, 6.0), (6, -4.0)]
 
 
-def test_gain_strategies_agree_on_real_tables(spark, odd):
-    readings = read_table(spark, odd, "readings").select("seq", "key", "ts_ms", "value")
-    controls = read_table(spark, odd, "controls").select("seq", "key", "ts_ms", "amplitude")
-    a = rows_of(gain.amplify(readings, controls, strategy="broadcast"))
-    b = rows_of(gain.amplify(readings, controls, strategy="shuffle"))
-    assert_same_rows(a, b)
-    assert len(a) == readings.count()
+def test_gain_with_thousands_of_controls_on_one_key(spark):
+    rng = random.Random(4)
+    controls = [(i, "hot", rng.randrange(-50_000, 900_000), float(rng.randrange(100))) for i in range(6000)]
+    controls += [(7000, "cold", 5, 2.0)]
+    rows = [(i, rng.choice(["hot", "hot", "cold", None]), rng.randrange(-60_000, 2_000_000), 1.0) for i in range(3000)]
+    latest = {"hot": sorted((t, s, a) for s, k, t, a in controls if k == "hot"), "cold": [(5, 7000, 2.0)], None: []}
+    want = []
+    for seq, key, t, _ in rows:
+        place = bisect.bisect_right(latest[key], (t, math.inf, 0.0))
+        want.append((seq, latest[key][place - 1][2] if place else 0.0))
+    control_df = spark.createDataFrame(controls, "seq long, key string, ts_ms long, amplitude double")
+    for run in (64, gain.RUN):
+        got = gain.amplify(spark.createDataFrame(rows, POINTS), control_df, run=run).select("seq", "amplitude")
+        assert sorted(rows_of(got)) == want
 
 
 def test_latest_control_tie_on_time_takes_largest_seq(spark):
@@ -141,5 +150,4 @@ def test_latest_control_tie_on_time_takes_largest_seq(spark):
                                      "seq long, key string, ts_ms long, amplitude double")
     readings = spark.createDataFrame([(9, "k", 100, 1.0)], POINTS)
     assert rows_of(gain.current_gain(controls)) == [("k", 100, 2, 3.0)]
-    for strategy in ("broadcast", "shuffle"):
-        assert rows_of(gain.amplify(readings, controls, strategy=strategy).select("value")) == [(3.0,)]
+    assert rows_of(gain.amplify(readings, controls).select("value")) == [(3.0,)]

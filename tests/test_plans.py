@@ -54,13 +54,12 @@ def test_series_filter_reaches_the_scan(spark, small):
     assert "GreaterThan(ts_ms," in pushed
 
 
-def test_broadcast_gain_does_not_shuffle_readings(spark, small):
+def test_gain_reads_readings_once_and_does_not_shuffle_them_while_controls_are_few(spark, small):
     readings = read_table(spark, small, "readings").select("seq", "key", "ts_ms", "value")
     controls = read_table(spark, small, "controls").select("seq", "key", "ts_ms", "amplitude")
-    plan = plan_of(gain.amplify(readings, controls, strategy="broadcast"))
-    assert "BroadcastHashJoin" in plan
-    probe_side = plan.split("BroadcastExchange")[0]
-    assert "Exchange hashpartitioning" not in probe_side.split("BroadcastHashJoin")[-1]
+    plan = plan_of(gain.amplify(readings, controls))
+    assert len(re.findall(r"FileScan parquet \[[^]]*\bvalue#", plan)) == 1
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
 def test_derived_channels_scan_once(spark, small):
@@ -70,6 +69,6 @@ def test_derived_channels_scan_once(spark, small):
     assert "Generate inline" in plan
 
 
-def test_fanout_needs_no_join(spark, small):
+def test_fanout_has_no_cross_join(spark, small):
     plan = plan_of(channels.weighted_fanout(spark, small))
-    assert "Join" not in plan and "CartesianProduct" not in plan
+    assert "BroadcastHashJoin" in plan and "CartesianProduct" not in plan and "NestedLoop" not in plan

@@ -41,11 +41,11 @@ def readings(draw, max_size=25):
 @SETTINGS
 @given(rs=readings(), cs=st.lists(st.tuples(keys.filter(lambda k: k is not None), times,
                                             st.floats(min_value=-5, max_value=5)), max_size=12),
-       strategy=st.sampled_from(["broadcast", "shuffle"]))
-def test_gain_matches_brute_force(spark, rs, cs, strategy):
+       run=st.sampled_from([2, 3, 1024]))
+def test_gain_matches_brute_force(spark, rs, cs, run):
     controls = [(100 + i, k, t, a) for i, (k, t, a) in enumerate(cs)]
     got = rows_of(gain.amplify(spark.createDataFrame(rs, POINTS), spark.createDataFrame(controls, CONTROLS),
-                               strategy=strategy).select("seq", "key", "ts_ms", "value", "amplitude"))
+                               run=run, leaf_span=700).select("seq", "key", "ts_ms", "value", "amplitude"))
     want = []
     for seq, key, t, v in rs:
         eligible = [(ct, cseq, a) for cseq, ck, ct, a in controls if ck == key and key is not None and ct <= t]
