@@ -8,21 +8,21 @@ whose window ended at or below it is dropped.
 
 Each micro-batch, in ``foreachBatch``:
 
-1. reads what the batch before it left: the largest event time so far, and
-   the hours that hold open windows (``state/``);
+1. reads what the batch before it left: the largest event time so far
+   (``state/``) and the sums of the windows still open (in ``windows/``);
 2. gives every row its watermark: that value, or a larger one from earlier
    rows of the same batch (the block scan of ``operators.lateness``);
-3. writes late rows to ``late/``, and partial sums of the kept rows per key
-   and window to ``partials/`` (partitioned by hour of window start);
-4. emits, to ``sums/``, every window the batch's watermark closed, combining
-   its partial sums from all batches (only the hours concerned are read);
+3. writes late rows to ``late/``;
+4. adds the kept rows to the open windows and writes them all to ``windows/``,
+   marking those that the batch's watermark closed: these are emitted, the
+   others are carried on;
 5. writes the new state.
 
-All outputs go to folders named after the batch id and are replaced on
-replay, so a restarted job neither loses nor repeats a window. When the
-input has ended, ``flush_open_windows`` emits the windows still open. If more
-input arrives after all and the job resumes, a window it emits again replaces
-the flushed one.
+A batch thus reads only what is open, however long the job has run. All outputs
+go to folders named after the batch id and are replaced on replay, so a restarted
+job neither loses nor repeats a window. When the input has ended,
+``flush_open_windows`` emits the windows still open. If more input arrives after
+all and the job resumes, a window it emits again replaces the flushed one.
 """
 
 from __future__ import annotations
@@ -37,11 +37,13 @@ from pyspark.sql.streaming import StreamingQuery
 from signalframe.operators import store
 from signalframe.operators.lateness import mark_late, with_watermark_before
 from signalframe.schemas import SUMMED
-from signalframe.streaming.io import RUN, batch_path, batch_table, latest_run_folders, read_batches, write_batch
+from signalframe.streaming.io import RUN, batch_path, batch_table, read_batches, write_batch
 
-HOUR_MS = 3_600_000
 SUM_COLUMNS = ["key", "window_start_ms", "ts_ms", "value"]
 
+#: Stores sums (key, ts_ms, value) under a write number: later emissions have larger ones.
+Sink = Callable[[DataFrame, int], None]
+
 
 def _order_value(order: Sequence[str]) -> Column:
     return F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(c) for c in order])
@@ -55,134 +57,97 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-class _PerRowWatermarkSums:
-    def __init__(self, path: str, order: Sequence[str], block_of: Callable[[], Column], size_ms: int,
-                 delay_ms: int, copies_share_order: bool, store_path: str | None, late_only: bool):
+class PerRowWatermarkSums:
+    """Handles the micro-batches of one job; see ``per_row_watermark_sums``."""
+
+    def __init__(self, path: str, order: Sequence[str], block_of: Callable[[], Column], size_ms: int = 1000,
+                 delay_ms: int = 1000, copies_share_order: bool = False, sink: Sink | None = None, late_only: bool = False):
         self.path, self.order, self.block_of = path, list(order), block_of
         self.size_ms, self.delay_ms, self.copies = size_ms, delay_ms, copies_share_order
-        self.store_path, self.late_only = store_path, late_only
-
-    def _previous(self, spark: SparkSession, batch_id: int) -> tuple[int | None, list[int]]:
-        """The largest event time before this batch and the hours with open windows."""
-        state = batch_table(spark, f"{self.path}/state", batch_id - 1)
-        return (None, []) if state is None else (state.first()["max_ts"], state.first()["open_hours"])
+        self.sink, self.late_only = sink, late_only
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev_max, open_hours = self._previous(spark, batch_id)
+        state = batch_table(spark, f"{self.path}/state", batch_id - 1)
+        before = None if state is None else state.first()["max_ts"]
         batch = batch.persist()
         marked = with_watermark_before(batch, block_of=self.block_of(), order=self.order,
                                        delay_ms=self.delay_ms, copies_share_order=self.copies)
-        if prev_max is not None:
-            carried = F.lit(prev_max - self.delay_ms)
-            marked = marked.withColumn("watermark_ms", F.greatest(F.col("watermark_ms"), carried))
+        if before is not None:
+            marked = marked.withColumn("watermark_ms", F.greatest(F.col("watermark_ms"), F.lit(before - self.delay_ms)))
         marked = mark_late(marked, self.size_ms).persist()
         try:
             write_batch(marked.where(F.col("late")).drop("late"), f"{self.path}/late", batch_id)
-            hour = F.floor(F.col("window_start_ms") / HOUR_MS).cast("long")
-            seen = marked.agg(F.max("ts_ms").alias("top"), F.collect_set(F.when(~F.col("late"), hour)).alias("hours")).first()
-            new_max = max((v for v in (prev_max, seen["top"]) if v is not None), default=None)
+            top = max((v for v in (before, marked.agg(F.max("ts_ms")).first()[0]) if v is not None), default=None)
+            watermark = None if top is None else top - self.delay_ms
             if not self.late_only:
-                self._add_partials(marked.where(~F.col("late")).withColumn("window_hour", hour), batch_id)
-                open_hours = sorted({*open_hours, *seen["hours"]})
-                if new_max is not None:
-                    open_hours = self._emit(spark, batch_id, prev_max, new_max - self.delay_ms, open_hours)
-            state = spark.createDataFrame([(new_max, None if new_max is None else new_max - self.delay_ms, open_hours)],
-                                          "max_ts long, watermark_ms long, open_hours array<long>")
-            write_batch(state, f"{self.path}/state", batch_id)
+                self._update_windows(marked.where(~F.col("late")), batch_id, watermark)
+            write_batch(spark.createDataFrame([(top, watermark)], "max_ts long, watermark_ms long"),
+                        f"{self.path}/state", batch_id)
         finally:
             marked.unpersist()
             batch.unpersist()
 
-    def _add_partials(self, kept: DataFrame, batch_id: int) -> None:
-        partials = (kept.groupBy("key", "window_start_ms", "window_hour")
-                    .agg(F.sum("value").alias("value"),
-                         F.min(_order_value(self.order)).alias("first_order"),
-                         F.min_by("ts_ms", _order_value(self.order)).alias("ts_ms")))
-        # Hour first, then batch: an emission lists only the hours it needs,
-        # and a replayed batch overwrites exactly its own folders.
-        # Dynamic overwrite replaces only folders of this run's own batch.
-        (partials.withColumns({"batch_id": F.lit(batch_id).cast("long"), "run": F.lit(RUN)})
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("window_hour", "batch_id", "run").parquet(f"{self.path}/partials"))
-
-    def _emit(self, spark: SparkSession, batch_id: int, prev_max: int | None, watermark: int,
-              open_hours: list[int]) -> list[int]:
-        """Emit the windows that the watermark passes in this batch; returns the hours that hold open ones still."""
-        last_ms = F.col("window_start_ms") + (self.size_ms - 1)
-        closing = last_ms <= F.lit(watermark)
-        if prev_max is not None:
-            closing = closing & (last_ms > F.lit(prev_max - self.delay_ms))
-        hours = [h for h in open_hours if h * HOUR_MS <= watermark]
-        sums = combine_partials(spark, self.path, hours, F.col("batch_id") <= batch_id, closing)
-        write_batch(sums, f"{self.path}/sums", batch_id)
-        if self.store_path:
-            _store_sums(spark.read.parquet(batch_path(f"{self.path}/sums", batch_id)), self.store_path, 2 * batch_id)
-        return [h for h in open_hours if (h + 1) * HOUR_MS + self.size_ms > watermark]
-
-
-def _store_sums(sums: DataFrame, store_path: str, write_seq: int) -> None:
-    """Append emitted sums to the point store as summedSensors.
+    def _update_windows(self, kept: DataFrame, batch_id: int, watermark: int | None) -> None:
+        """Add ``kept`` to the open windows; emit those that ``watermark`` passes."""
+        spark, order = kept.sparkSession, _order_value(self.order)
+        windows = (kept.groupBy("key", "window_start_ms")
+                   .agg(F.sum("value").alias("value"), F.min(order).alias("first_order"), F.min_by("ts_ms", order).alias("ts_ms")))
+        earlier = batch_table(spark, f"{self.path}/windows", batch_id - 1)
+        if earlier is not None:
+            windows = (windows.unionByName(earlier.where(~F.col("closed")).drop("closed"))
+                       .groupBy("key", "window_start_ms")
+                       .agg(F.sum("value").alias("value"), F.min("first_order").alias("first_order"),
+                            F.min_by("ts_ms", "first_order").alias("ts_ms")))
+        closed = F.lit(False) if watermark is None else F.col("window_start_ms") + (self.size_ms - 1) <= F.lit(watermark)
+        write_batch(windows.withColumn("closed", closed), f"{self.path}/windows", batch_id)
+        if self.sink:
+            self.sink(spark.read.parquet(batch_path(f"{self.path}/windows", batch_id)).where("closed"), 2 * batch_id)
+
+
+def _store_folder(path: str) -> Sink:
+    """Appends emitted sums to the plain store at ``path`` as summedSensors.
 
     A replayed batch appends the same writes again, which is harmless: equal
-    writes at one key and time resolve to the same point. Batch ``n`` writes
-    with sequence ``2n`` and a flush after it with ``2n + 1``, so whatever is
-    emitted later replaces a flushed sum.
+    writes at one key and time resolve to the same point.
     """
-    store.write_store(store.as_writes(sums, SUMMED, seq=F.lit(write_seq)), store_path)
-
-
-def combine_partials(spark: SparkSession, path: str, hours: list[int], files: Column,
-                     windows: Column) -> DataFrame:
-    """Window sums from the partial sums in ``hours`` of batches matching ``files``."""
-    empty = spark.createDataFrame([], "key string, window_start_ms long, ts_ms long, value double")
-    if not hours:
-        return empty
-    where = "{" + ",".join(map(str, hours)) + "}"
-    try:
-        partials = (spark.read.option("basePath", f"{path}/partials")
-                    .parquet(f"{path}/partials/window_hour={where}"))
-    except AnalysisException:  # none of those hours holds a partial sum
-        return empty
-    folders = latest_run_folders(partials.inputFiles())
-    if not folders:
-        return empty
-    partials = spark.read.option("basePath", f"{path}/partials").parquet(*folders)
-    return (partials.where(files).where(windows)
-            .groupBy("key", "window_start_ms")
-            .agg(F.min_by("ts_ms", "first_order").alias("ts_ms"), F.sum("value").alias("value"))
-            .select(*SUM_COLUMNS))
+    return lambda sums, number: store.write_store(store.as_writes(sums, SUMMED, seq=F.lit(number)), path)
 
 
 def per_row_watermark_sums(points: DataFrame, path: str, checkpoint: str, *, order: Sequence[str],
                            block_of: Callable[[], Column], size_ms: int = 1000, delay_ms: int = 1000,
-                           copies_share_order: bool = False, store_path: str | None = None, late_only: bool = False,
-                           trigger: dict | None = None) -> StreamingQuery:
+                           copies_share_order: bool = False, store_path: str | None = None, sink: Sink | None = None,
+                           late_only: bool = False, trigger: dict | None = None) -> StreamingQuery:
     """Start the job on a stream of points (key, ts_ms, value and the ``order`` columns).
 
     ``block_of`` builds the block index of a row (see ``lateness.block_index``);
-    with ``store_path`` the emitted sums are also stored as summedSensors.
+    with ``store_path`` or ``sink`` the emitted sums are also stored.
     ``late_only`` reports the late rows and leaves out the sums.
     """
-    handler = _PerRowWatermarkSums(path, order, block_of, size_ms, delay_ms, copies_share_order, store_path, late_only)
+    handler = PerRowWatermarkSums(path, order, block_of, size_ms, delay_ms, copies_share_order,
+                                  _store_folder(store_path) if store_path else sink, late_only)
     writer = points.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
 
 
-def flush_open_windows(spark: SparkSession, path: str, size_ms: int = 1000, delay_ms: int = 1000,
-                       store_path: str | None = None) -> None:
-    """At the end of input, emit every window the watermark has not closed yet (to ``flushed/``)."""
+def flush_open_windows(spark: SparkSession, path: str, size_ms: int = 1000, store_path: str | None = None,
+                       sink: Sink | None = None) -> None:
+    """At the end of input, emit every window the watermark has not closed yet (to ``flushed/``).
+
+    A batch ``n`` stores its sums with number ``2n`` and a flush after it with
+    ``2n + 1``, so whatever is emitted later replaces a flushed sum.
+    """
     last = _last_state(spark, path)
     if last is None or last["max_ts"] is None:
         return
-    last_ms = F.col("window_start_ms") + (size_ms - 1)
-    sums = combine_partials(spark, path, last["open_hours"], F.col("batch_id") <= last["batch_id"],
-                            last_ms > F.lit(last["max_ts"] - delay_ms))
-    sums.withColumn("last_ms", last_ms).write.mode("overwrite").parquet(f"{path}/flushed/run={RUN}")
-    if store_path:
-        _store_sums(spark.read.parquet(f"{path}/flushed/run={RUN}"), store_path, 2 * last["batch_id"] + 1)
+    still_open = batch_table(spark, f"{path}/windows", last["batch_id"]).where(~F.col("closed"))
+    (still_open.select(*SUM_COLUMNS, (F.col("window_start_ms") + (size_ms - 1)).alias("last_ms"))
+     .write.mode("overwrite").parquet(f"{path}/flushed/run={RUN}"))
+    sink = _store_folder(store_path) if store_path else sink
+    if sink:
+        sink(spark.read.parquet(f"{path}/flushed/run={RUN}"), 2 * last["batch_id"] + 1)
 
 
 def _last_state(spark: SparkSession, path: str) -> Row | None:
@@ -196,22 +161,16 @@ def read_sums(spark: SparkSession, path: str) -> DataFrame:
 
     Flushed windows count until the watermark passes them: from then on their final sums are read.
     """
-    parts = []
-    if _exists(spark, f"{path}/sums"):
-        parts.append(read_batches(spark, f"{path}/sums").select(*SUM_COLUMNS))
+    out = spark.createDataFrame([], "key string, window_start_ms long, ts_ms long, value double")
+    if _exists(spark, f"{path}/windows"):
+        out = read_batches(spark, f"{path}/windows").where("closed").select(*SUM_COLUMNS)
     try:
         flushed = spark.read.option("basePath", f"{path}/flushed").parquet(f"{path}/flushed/run=*")
-        latest = flushed.agg(F.max("run")).first()[0]
-        still_open = F.col("last_ms") > F.lit(_last_state(spark, path)["watermark_ms"])
-        parts.append(flushed.where(F.col("run") == latest).where(still_open).select(*SUM_COLUMNS))
     except AnalysisException:  # nothing was left open
-        pass
-    if not parts:
-        return spark.createDataFrame([], "key string, window_start_ms long, ts_ms long, value double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        return out
+    latest = flushed.agg(F.max("run")).first()[0]
+    still_open = F.col("last_ms") > F.lit(_last_state(spark, path)["watermark_ms"])
+    return out.unionByName(flushed.where(F.col("run") == latest).where(still_open).select(*SUM_COLUMNS))
 
 
 def read_late(spark: SparkSession, path: str) -> DataFrame:
