@@ -14,6 +14,7 @@ from signalframe.functions.timecols import (
     date_of_ms,
     epoch_ms,
     floor_to,
+    timestamp_of_ms,
 )
 
 __all__ = [
@@ -25,6 +26,7 @@ __all__ = [
     "parse_java_double",
     "parse_java_long",
     "plain_decimal_text",
+    "timestamp_of_ms",
     "trim_control",
     "with_java_double_text",
     "with_plain_decimal_text",

@@ -37,3 +37,8 @@ def date_of_ms(ms: Column) -> Column:
     """UTC calendar date of an epoch-millisecond time; null outside the years 1 to 9999."""
     days = (floor_to(ms, MS_PER_DAY) / MS_PER_DAY).cast("int")
     return F.when(ms.between(FIRST_MS, LAST_MS), F.date_from_unix_date(days))
+
+
+def timestamp_of_ms(ms: Column) -> Column:
+    """The instant of an epoch-millisecond time; null outside the years 1 to 9999."""
+    return F.timestamp_millis(F.when(ms.between(FIRST_MS, LAST_MS), ms))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from signalframe.operators.phase import DEFAULT_BLOCK, cycle_phase
 from signalframe.operators.series import above_level, sine_of_phase
+from signalframe.session import written
 
 CHANNEL_KEYS = ("temp", "pressure", "door")
 
@@ -32,8 +33,9 @@ def derive_channels(points: DataFrame, source_key: str, n: int = 10, level: floa
     """Phase of the rows of ``source_key`` (by seq), then temp, pressure and door rows per source row.
 
     ``index_col`` adds each source row's position in the series to ``keep``.
+    The points are read once: numbering goes over a copy of the one series.
     """
-    source = points.where(F.col("key") == F.lit(source_key))
+    source = written(points.where(F.col("key") == F.lit(source_key)).select("key", *keep), "series")
     phased = cycle_phase(source, n=n, block_size=block_size, index_col=index_col)
     cols = keep + ((index_col,) if index_col else ())
     return expand_channels(phased, level=level, keep=cols)

@@ -27,6 +27,9 @@ from signalframe.session import shared_dir
 DEFAULT_DELAY_MS = 1000
 DEFAULT_BLOCK = 1 << 16
 _GROUP_OF_BLOCKS = 1024
+#: Topic records in the order of their arrival, and the block for it: 100 ms of records.
+ARRIVAL_ORDER = ["arrival_ts", "partition", "offset"]
+ARRIVAL_BLOCK_MICROS = 100_000
 
 
 def block_index(position: Column, size: int) -> Column:

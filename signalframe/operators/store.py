@@ -15,6 +15,8 @@ Such points are written under the null date, where reads don't see them and
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +27,12 @@ STORE_COLUMNS = ["seq", "measurement", "key", "ts_ms", "value", "date"]
 PARTITIONS = ["measurement", "date"]
 
 
-def as_writes(points: DataFrame, measurement: str | Column, seq: Column | None = None) -> DataFrame:
-    """Shape points (key, ts_ms, value[, seq]) as store writes of one measurement."""
+def as_writes(points: DataFrame, measurement: str | Column, seq: Column | None = None,
+              keep: Sequence[Column] = ()) -> DataFrame:
+    """Shape points (key, ts_ms, value[, seq]) as store writes of one measurement, with the columns in ``keep`` first."""
     m = F.lit(measurement) if isinstance(measurement, str) else measurement
     return points.select(
+        *keep,
         (seq if seq is not None else F.col("seq")).cast("long").alias("seq"),
         m.alias("measurement"),
         F.col("key"),
@@ -37,14 +41,15 @@ def as_writes(points: DataFrame, measurement: str | Column, seq: Column | None =
         date_of_ms(F.col("ts_ms")).alias("date"))
 
 
-def resolve(writes: DataFrame) -> DataFrame:
-    """Latest write per (measurement, key, ts_ms): seq, measurement, key, ts_ms, value, date."""
-    return (writes
-            .groupBy("measurement", "key", "ts_ms")
-            .agg(F.max("seq").alias("seq"),
-                 F.max_by("value", "seq").alias("value"),
-                 F.max_by("date", "seq").alias("date"))
-            .select(*STORE_COLUMNS))
+def resolve(writes: DataFrame, order: Sequence[str] = ("seq",), keep: Sequence[str] = ()) -> DataFrame:
+    """Last write per (measurement, key, ts_ms) by ``order``: ``keep``, then seq, measurement, key, ts_ms, value, date."""
+    if len(order) == 1:  # a single number keeps the aggregate a hash aggregate
+        last = [F.max_by(c, order[0]).alias(c) for c in (*keep, "value", "date")]
+        latest = writes.groupBy("measurement", "key", "ts_ms").agg(F.max(order[0]).alias("seq"), *last)
+    else:
+        row = F.max_by(F.struct(*keep, "seq", "value", "date"), F.struct(*order)).alias("__row")
+        latest = writes.groupBy("measurement", "key", "ts_ms").agg(row).select("*", "__row.*")
+    return latest.select(*keep, *STORE_COLUMNS)
 
 
 def write_store(writes: DataFrame, path: str, mode: str = "append") -> None:

@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalframe.functions import timestamp_of_ms
 from signalframe.operators.lateness import (
+    ARRIVAL_BLOCK_MICROS,
+    ARRIVAL_ORDER,
     DEFAULT_DELAY_MS,
     block_index,
     mark_late,
@@ -24,9 +27,6 @@ from signalframe.plans.decode import DECODE_READING_FIELDS_CTE
 from signalframe.sources.tables import read_table
 
 SUM_COLUMNS = ["key", "window_start_ms", "ts_ms", "value"]
-ARRIVAL_ORDER = ["arrival_ts", "partition", "offset"]
-# Arrival-time block of the sensor topic for the watermark scan: 100 ms of records.
-ARRIVAL_BLOCK_MICROS = 100_000
 
 # Readings with the watermark each met, in seq order (DuckDB dialect).
 _WATERMARK_SQL = """
@@ -71,8 +71,11 @@ FROM a GROUP BY 1, 2
 
 
 def stamp_event_time(points: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
-    """Add event_time (the instant ts_ms after the epoch) and declare it with a watermark delay."""
-    stamped = points.withColumn("event_time", F.timestamp_millis(F.col("ts_ms")))
+    """Add event_time (the instant ts_ms after the epoch) and declare it with a watermark delay.
+
+    A time outside the years 1 to 9999, say one sent in nanoseconds, has no event_time.
+    """
+    stamped = points.withColumn("event_time", timestamp_of_ms(F.col("ts_ms")))
     return stamped.withWatermark("event_time", f"{delay_ms} milliseconds")
 
 

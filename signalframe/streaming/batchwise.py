@@ -8,8 +8,8 @@ state they need between batches as a table:
 
 * cycle phase: the number of rows seen per key. Each batch numbers its
   rows per (key, seq block) and adds the carried count.
-* gain control: the latest control per key. Each batch joins its readings
-  as-of against its own controls plus the carried ones.
+* gain control: the latest control per key and those of the last hour. Each
+  batch joins its readings as-of against its own controls plus the carried ones.
 
 Each batch writes its output and its new state to folders named after the
 batch id, replacing them on replay. State is read from the batch before the
@@ -25,11 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalframe.operators import gain, store
+from signalframe.operators import gain
+from signalframe.operators.lateness import DEFAULT_BLOCK, block_index
 from signalframe.operators.phase import with_row_index
-from signalframe.schemas import AMPLIFIED
-from signalframe.sources.lines import classify_control_lines, classify_reading_lines
-from signalframe.streaming.io import batch_path, batch_table, write_batch
+from signalframe.sources.lines import classify_control_lines
+from signalframe.streaming.event_time import PerRowWatermarkSums
+from signalframe.streaming.io import batch_table, latest_state, write_batch, write_state
 
 _NULL_KEY = ""
 
@@ -48,16 +49,17 @@ def _start(frame: DataFrame, handle, checkpoint: str, trigger: dict | None) -> S
 
 def cycle_phase(points: DataFrame, path: str, checkpoint: str, n: int = 10,
                 then: Callable[[DataFrame], DataFrame] | None = None,
-                trigger: dict | None = None) -> StreamingQuery:
+                trigger: dict | None = None, fmt: str = "parquet") -> StreamingQuery:
     """Cycle phase per key with the row count carried between batches.
 
-    Rows go to ``path/rows`` (seq, key, ts_ms, value, after ``then`` if
-    given), counts per key to ``path/state``.
+    Rows go to ``path/rows`` (seq, key, ts_ms, value and position, the row's
+    place in its key's series, after ``then`` if given), counts per key to
+    ``path/state``.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select("seq", "key", "ts_ms")
+        rows = batch.select("seq", "key", "ts_ms").persist()
         carried = previous_state(spark, f"{path}/state", batch_id)
         indexed = with_row_index(rows, order="seq", key_col="key", out="__i").withColumns({
             "__kn": F.col("key").isNull(), "__k": F.coalesce(F.col("key"), F.lit(_NULL_KEY))})
@@ -67,106 +69,126 @@ def cycle_phase(points: DataFrame, path: str, checkpoint: str, n: int = 10,
         else:
             indexed = indexed.withColumn("__start", F.lit(0).cast("long"))
         position = F.coalesce(F.col("__start"), F.lit(0)) + F.col("__i")
-        phased = indexed.select("seq", "key", "ts_ms",
+        phased = indexed.select("seq", "key", "ts_ms", position.alias("position"),
                                 (F.pmod(position, F.lit(n)).cast("double") / F.lit(float(n))).alias("value"))
-        write_batch(then(phased) if then else phased, f"{path}/rows", batch_id)
+        write_batch(then(phased) if then else phased, f"{path}/rows", batch_id, fmt)
         counts = (rows.withColumns({"__kn": F.col("key").isNull(), "__k": F.coalesce(F.col("key"), F.lit(_NULL_KEY))})
                   .groupBy("__k", "__kn").agg(F.count(F.lit(1)).alias("count")))
         if carried is not None:
             counts = counts.unionByName(carried.select("__k", "__kn", "count")) \
                 .groupBy("__k", "__kn").agg(F.sum("count").alias("count"))
-        write_batch(counts, f"{path}/state", batch_id)
+        write_state(counts, f"{path}/state", batch_id)
+        rows.unpersist()
 
     return _start(points, handle, checkpoint, trigger)
 
 
+class GainState:
+    """The controls that later readings may still need, carried from batch to batch in ``path``.
+
+    These are each key's latest control and those that are newer than ``keep``
+    before the last reading, in the unit of the readings' arrival. Feeds may
+    therefore run apart by ``keep``; a reading that comes later still takes the
+    oldest gain held. The state grows with keys and ``keep``, not with time.
+    """
+
+    def __init__(self, path: str, keep: int):
+        self.path, self.keep = path, keep
+
+    def scale(self, readings: DataFrame, controls: DataFrame, batch_id: int, arrival: str) -> DataFrame:
+        """``readings`` scaled by the gain of their key at ``arrival``; controls (seq, key, ts_ms, amplitude) come first on a tie."""
+        known = controls.select("seq", "key", "ts_ms", "amplitude")
+        carried = previous_state(readings.sparkSession, self.path, batch_id)
+        if carried is not None:
+            known = known.unionByName(carried)
+        last = readings.agg(F.max(arrival)).first()[0]
+        write_state(known if last is None else self._needed(known, last - self.keep), self.path, batch_id)
+        return gain.amplify(readings, known, time_col=arrival)
+
+    @staticmethod
+    def _needed(known: DataFrame, horizon: int) -> DataFrame:
+        settled = known.where(F.col("ts_ms") <= horizon).groupBy("key").agg(
+            F.max(F.struct("ts_ms", "seq", "amplitude")).alias("c"), F.min("ts_ms").alias("ts_ms"))
+        return known.where(F.col("ts_ms") > horizon).unionByName(settled.select("c.seq", "key", "ts_ms", "c.amplitude"))
+
+
+#: How far the readings' and the controls' feed may run apart.
+FEEDS_APART_MS = 3_600_000
+
+
+def _reading_and_control_events(readings: DataFrame, controls: DataFrame) -> DataFrame:
+    r = readings.select("seq", "key", "ts_ms", "value", "arrival_ms", F.lit(None).cast("double").alias("amplitude"),
+                        F.lit(False).alias("is_control"))
+    c = controls.select("seq", "key", "ts_ms", F.lit(None).cast("double").alias("value"),
+                        F.lit(None).cast("long").alias("arrival_ms"), "amplitude", F.lit(True).alias("is_control"))
+    return r.unionByName(c)
+
+
 def amplify(readings: DataFrame, controls: DataFrame, path: str, checkpoint: str,
-            trigger: dict | None = None) -> StreamingQuery:
-    """Gain control with the latest control per key carried between batches.
+            trigger: dict | None = None, keep_ms: int = FEEDS_APART_MS) -> StreamingQuery:
+    """Gain control: each reading scaled by the gain its key held when it arrived.
 
     ``readings`` need seq, key, ts_ms, value and arrival_ms; ``controls``
-    seq, key, ts_ms, amplitude. A reading takes the latest control of its
-    key at or before its arrival (controls first on a tie) among those of this
-    and all earlier batches, else the default gain. Controls are carried with
-    their times, so it doesn't matter in which batches the two feeds land.
-    Rows go to ``path/rows`` (seq, key, ts_ms, value, amplitude).
+    seq, key, ts_ms, amplitude. In which batches the two feeds land doesn't
+    matter, as long as they run at most ``keep_ms`` apart. Rows go to
+    ``path/rows`` (seq, key, ts_ms, value, amplitude).
     """
-    r = readings.select("seq", "key", "ts_ms", "value", "arrival_ms", F.lit(1).alias("kind"),
-                        F.lit(None).cast("double").alias("amplitude"))
-    c = controls.select("seq", "key", "ts_ms", F.lit(None).cast("double").alias("value"),
-                        F.lit(None).cast("long").alias("arrival_ms"), F.lit(0).alias("kind"), "amplitude")
+    gains = GainState(f"{path}/state", keep_ms)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        carried = previous_state(spark, f"{path}/state", batch_id)
-        fresh = batch.where(F.col("kind") == 0).select("seq", "key", "ts_ms", "amplitude")
-        readings_now = batch.where(F.col("kind") == 1).select(
-            "seq", "key", "ts_ms", "value", "arrival_ms", F.lit(1.0).alias("__unit"))
-        known = _with_carried(fresh, carried)
-        scaled = gain.amplify(readings_now, known, time_col="arrival_ms", value_col="__unit", default_gain=None)
-        gain_now = F.coalesce(F.col("amplitude"), F.lit(gain.DEFAULT_GAIN))
-        out = scaled.select("seq", "key", "ts_ms", (F.col("value") * gain_now).alias("value"),
-                            gain_now.alias("amplitude"))
-        write_batch(out, f"{path}/rows", batch_id)
-        write_batch(known, f"{path}/state", batch_id)
+        batch = batch.persist()
+        scaled = gains.scale(batch.where("not is_control").drop("amplitude"), batch.where("is_control"), batch_id, "arrival_ms")
+        write_batch(scaled.select("seq", "key", "ts_ms", "value", "amplitude"), f"{path}/rows", batch_id)
+        batch.unpersist()
 
-    return _start(r.unionByName(c), handle, checkpoint, trigger)
+    return _start(_reading_and_control_events(readings, controls), handle, checkpoint, trigger)
 
 
-def _with_carried(fresh: DataFrame, carried: DataFrame | None) -> DataFrame:
-    """This batch's controls and all earlier ones: a later batch may hold readings that arrived before some of them."""
-    columns = ["seq", "key", "ts_ms", "amplitude"]
-    return fresh.select(*columns) if carried is None else fresh.select(*columns).unionByName(carried.select(*columns))
+def amplified_window_sums(readings: DataFrame, controls: DataFrame, path: str, checkpoint: str,
+                          trigger: dict | None = None, keep_ms: int = FEEDS_APART_MS) -> StreamingQuery:
+    """Late-aware one-second sums of readings scaled by the gain held when they arrived.
 
+    Two kinds of state meet in one job: gains go by arrival, lateness by seq.
+    The sums are read with ``event_time.read_sums``.
+    """
+    gains = GainState(f"{path}/gains", keep_ms)
+    sums = PerRowWatermarkSums(path, ["seq"], lambda: block_index(F.col("seq"), DEFAULT_BLOCK), copies_share_order=True)
 
-# Arrival order inside one arrival instant: partition, then offset, as one long.
-# Holds partitions below 2**19 and offsets below 2**44.
-_OFFSET_BITS = 44
-
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        scaled = gains.scale(batch.where("not is_control").drop("amplitude"), batch.where("is_control"), batch_id, "arrival_ms")
+        sums(scaled.select("seq", "key", "ts_ms", "value"), batch_id)
+        batch.unpersist()
 
-def _arrival_seq(partition: F.Column, offset: F.Column) -> F.Column:
-    return partition.cast("long") * F.lit(1 << _OFFSET_BITS) + offset
+    return _start(_reading_and_control_events(readings, controls), handle, checkpoint, trigger)
 
 
-def amplified_store(reading_lines: DataFrame, control_lines: DataFrame, path: str, checkpoint: str,
-                    trigger: dict | None = None) -> StreamingQuery:
-    """The whole gain job, batch by batch: decode both feeds, amplify, store as amplifiedSensors.
+def hold_current_gains(control_lines: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """The gain each key holds, kept up to date from the command feed.
 
-    Records are ordered by arrival (arrival_ts, controls first, partition,
-    offset). Each batch decodes both feeds once and writes every record with
-    its outcome to ``path/decoded/<feed>`` (rows with a ``reason`` are the
-    quarantine), then works from those files: it scales its readings by the latest control of
-    their key that arrived before them, in this or an earlier batch (else
-    0.0), keeps per key and time the product of the last-arriving reading, and
-    appends it to the store (``path/store``) with its arrival time as write
-    sequence, so later arrivals replace earlier ones whatever their batches. A replayed batch appends identical writes, which resolve to the
-    same point.
+    A key holds its latest command by (arrival_ts, partition, offset), in
+    whatever batches the commands come. Rejected records go to
+    ``path/quarantine``. ``read_current_gains`` shows the gains at any time.
     """
-    feeds = (reading_lines.select("partition", "offset", "arrival_ts", "line", F.lit(1).alias("kind"))
-             .unionByName(control_lines.select("partition", "offset", "arrival_ts", "line",
-                                               F.lit(0).alias("kind"))))
+    order = ["arrival_ts", "partition", "offset"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        decoders = (("reading_lines", 1, classify_reading_lines), ("control_lines", 0, classify_control_lines))
-        for name, kind, decode in decoders:
-            write_batch(decode(batch.where(F.col("kind") == kind).drop("kind")), f"{path}/decoded/{name}", batch_id)
-        readings = spark.read.parquet(batch_path(f"{path}/decoded/reading_lines", batch_id))
-        controls = spark.read.parquet(batch_path(f"{path}/decoded/control_lines", batch_id))
-        order = _arrival_seq(F.col("partition"), F.col("offset"))
-        arrival = F.unix_micros(F.col("arrival_ts"))
-        now = readings.where(F.col("reason").isNull()).select(
-            order.alias("seq"), "key", "ts_ms", "value", arrival.alias("__arrival"), F.lit(1.0).alias("__unit"))
-        fresh = controls.where(F.col("reason").isNull()).select(
-            order.alias("seq"), "key", arrival.alias("ts_ms"), "amplitude")
-        carried = previous_state(spark, f"{path}/state", batch_id)
-        known = _with_carried(fresh, carried)
-        scaled = gain.amplify(now, known, time_col="__arrival", value_col="__unit", default_gain=None)
-        gain_now = F.coalesce(F.col("amplitude"), F.lit(gain.DEFAULT_GAIN))
-        products = scaled.select("key", "ts_ms", (F.col("value") * gain_now).alias("value"), "__arrival", "seq")
-        last = (products.groupBy("key", "ts_ms")
-                .agg(F.max_by("value", F.struct("__arrival", "seq")).alias("value"), F.max("__arrival").alias("__arrival")))
-        store.write_store(store.as_writes(last, AMPLIFIED, seq=F.col("__arrival")), f"{path}/store")
-        write_batch(known, f"{path}/state", batch_id)
-
-    return _start(feeds, handle, checkpoint, trigger)
+        decoded = classify_control_lines(batch).persist()
+        write_batch(decoded.where(F.col("reason").isNotNull()).select("partition", "offset", "line", "reason"),
+                    f"{path}/quarantine", batch_id)
+        commands = decoded.where(F.col("reason").isNull()).select("key", *order, "ts_ms", "amplitude")
+        held = previous_state(batch.sparkSession, f"{path}/gains", batch_id)
+        if held is not None:
+            commands = commands.unionByName(held)
+        latest = commands.groupBy("key").agg(F.max(F.struct(*order, "ts_ms", "amplitude")).alias("c"))
+        write_state(latest.select("key", "c.*"), f"{path}/gains", batch_id)
+        decoded.unpersist()
+
+    return _start(control_lines, handle, checkpoint, trigger)
+
+
+def read_current_gains(spark: SparkSession, path: str) -> DataFrame:
+    """The gains held by the job in ``path`` right now: key, ts_ms (of the command's arrival), amplitude."""
+    gains = latest_state(spark, f"{path}/gains")
+    return spark.createDataFrame([], "key string, ts_ms long, amplitude double") if gains is None else gains.select(
+        "key", "ts_ms", "amplitude")

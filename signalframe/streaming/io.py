@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from signalframe.sources.tables import read_table_stream
 
 __all__ = ["read_table_stream", "read_topic", "write_topic", "write_batch", "read_batches", "batch_table", "latest_run_folders",
-           "run_to_end", "RUN"]
+           "write_state", "latest_state", "make_folder", "run_to_end", "RUN"]
 
 # This process's run: sortable by start time, unique across processes.
 RUN = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -71,6 +71,35 @@ def write_batch(batch: DataFrame, path: str, batch_id: int, fmt: str = "parquet"
     batch.write.mode("overwrite").format(fmt).save(batch_path(path, batch_id))
 
 
+def _file_system(spark: SparkSession, folder: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` if it is missing, so that a stream can watch it before its first file."""
+    path, files = _file_system(spark, folder)
+    files.mkdirs(path)
+
+
+def write_state(state: DataFrame, path: str, batch_id: int, keep: int = 8) -> None:
+    """``write_batch`` for a table that replaces the one before: of this run's own, only the last ``keep`` stay."""
+    write_batch(state, path, batch_id)
+    if batch_id >= keep:
+        old, files = _file_system(state.sparkSession, batch_path(path, batch_id - keep))
+        files.delete(old, True)
+
+
+def latest_state(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table written by the last ``write_state`` under ``path``, or None. Can be read while the job runs."""
+    try:
+        files = spark.read.option("basePath", path).parquet(f"{path}/batch_id=*/run=*").inputFiles()
+    except AnalysisException:  # the job wrote nothing yet
+        return None
+    ids = [int(m.group(2)) for m in map(_RUN_FOLDER.match, files) if m]
+    return batch_table(spark, path, max(ids)) if ids else None
+
+
 _RUN_FOLDER = re.compile(r"^(.*/batch_id=(-?\d+)/run=([^/]+))/[^/]+$")
 
 

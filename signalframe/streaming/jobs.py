@@ -9,18 +9,16 @@ its sinks neither lose nor repeat rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from signalframe import schemas
+from signalframe.functions import timestamp_of_ms
 from signalframe.operators import store
-from signalframe.operators.channels import expand_channels
 from signalframe.sources.encode import encode_reading_lines, line_protocol
 from signalframe.sources.lines import classify_control_lines, classify_reading_lines
 from signalframe.streaming.io import read_batches, write_batch
-from signalframe.streaming.stateful import amplifier_events, stream_amplify, stream_cycle_phase
 
 
 def _start(frame: DataFrame, path: str, checkpoint: str, trigger: dict | None,
@@ -115,60 +113,6 @@ def export_line_protocol(writes: DataFrame, path: str, checkpoint: str, trigger:
     return _start_batches(writes, handle, checkpoint, trigger)
 
 
-def cycle_phase(points: DataFrame, path: str, checkpoint: str, n: int = 10,
-                trigger: dict | None = None) -> StreamingQuery:
-    """Cycle phase per key with the row counter kept in saved state; rows appended to ``path``."""
-    return _start(stream_cycle_phase(points, n).drop("row_index"), path, checkpoint, trigger)
-
-
-def derive_channels(points: DataFrame, source_key: str, path: str, checkpoint: str, n: int = 10,
-                    level: float = 0.4, trigger: dict | None = None) -> StreamingQuery:
-    """Three channels of one live series, the phase counter kept in saved state."""
-    source = points.where(F.col("key") == F.lit(source_key))
-    phased = stream_cycle_phase(source, n)
-    return _start(expand_channels(phased, level=level), path, checkpoint, trigger)
-
-
-def amplify(readings: DataFrame, controls: DataFrame, path: str, checkpoint: str,
-            trigger: dict | None = None) -> StreamingQuery:
-    """Scale readings by their key's gain as they arrive; controls update the saved gain.
-
-    Readings are ordered by arrival (ms), controls by their time, controls
-    first on a tie. Output: seq, key, ts_ms, value, amplitude.
-    """
-    events = amplifier_events(readings, controls,
-                              [F.col("arrival_ms")], [F.col("ts_ms")])
-    scaled = stream_amplify(events).select("seq", "key", "ts_ms", "value", "amplitude")
-    return _start(scaled, path, checkpoint, trigger)
-
-
-def amplified_store(reading_lines: DataFrame, control_lines: DataFrame, path: str, checkpoint: str,
-                    trigger: dict | None = None) -> list[StreamingQuery]:
-    """The whole gain job: decode both feeds, amplify, store as amplifiedSensors.
-
-    Three queries, each with its own checkpoint under ``checkpoint``: the two
-    quarantines and the main job. The main job orders records by arrival
-    (arrival_ts, controls first, partition, offset) and writes each product
-    with a per-key write counter as its seq, so a later arrival at the same
-    key and time replaces the earlier one in the store.
-    """
-    readings = classify_reading_lines(reading_lines)
-    controls = classify_control_lines(control_lines)
-    quarantines = [
-        _start(readings.where(F.col("reason").isNotNull()).select("partition", "offset", "line", "reason"),
-               f"{path}/quarantine/reading_lines", f"{checkpoint}/quarantine-readings", trigger),
-        _start(controls.where(F.col("reason").isNotNull()).select("partition", "offset", "line", "reason"),
-               f"{path}/quarantine/control_lines", f"{checkpoint}/quarantine-controls", trigger),
-    ]
-    order = [F.unix_micros(F.col("arrival_ts")), F.col("partition"), F.col("offset")]
-    accepted_r = readings.where(F.col("reason").isNull()).withColumn("seq", F.col("offset"))
-    accepted_c = controls.where(F.col("reason").isNull()).withColumn("seq", F.col("offset"))
-    scaled = stream_amplify(amplifier_events(accepted_r, accepted_c, order, order))
-    writes = store.as_writes(scaled, schemas.AMPLIFIED, seq=F.col("write_seq"))
-    main = _start(writes, f"{path}/store", f"{checkpoint}/store", trigger, store.PARTITIONS)
-    return quarantines + [main]
-
-
 def count_datapoints(points: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Pass rows through to ``path/rows`` and publish the metric ``datapoints`` per batch.
 
@@ -177,8 +121,6 @@ def count_datapoints(points: DataFrame, path: str, checkpoint: str, trigger: dic
     own count instead of adding to it. The streaming query also reports it
     in its progress as observed metric ``datapoints``.
     """
-    from pyspark.sql import Observation
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         seen = Observation("datapoints")
         write_batch(batch.observe(seen, F.count(F.lit(1)).alias("datapoints")), f"{path}/rows", batch_id)
@@ -195,9 +137,10 @@ def event_time_window_sum_microbatch(points: DataFrame, path: str, checkpoint: s
     """Event-time window sums with Spark's own watermark, which moves between micro-batches.
 
     A window is written once, when the watermark of a later batch passes its
-    end; rows behind the watermark of their batch are dropped.
+    end; rows behind the watermark of their batch are dropped, as are times
+    without a calendar date.
     """
-    stamped = (points.withColumn("event_time", F.timestamp_millis(F.col("ts_ms")))
+    stamped = (points.withColumn("event_time", timestamp_of_ms(F.col("ts_ms"))).where(F.col("event_time").isNotNull())
                .withWatermark("event_time", f"{delay_ms} milliseconds"))
     sums = (stamped
             .groupBy(F.col("key"), F.window("event_time", f"{size_ms} milliseconds").alias("w"))
@@ -211,9 +154,10 @@ def processing_time_window_sum_clock(points: DataFrame, path: str, checkpoint: s
     """Window sums bucketed by the processing clock when each batch is handled.
 
     Sums are updated batch by batch and each batch's updated windows are
-    saved under its batch id; a reader keeps each window's latest update.
+    saved under its batch id; a reader keeps each window's latest update. The
+    clock has a watermark too: windows that it has left behind leave the state.
     """
-    clocked = points.withColumn("__clock", F.current_timestamp())
+    clocked = points.withColumn("__clock", F.current_timestamp()).withWatermark("__clock", f"{size_ms} milliseconds")
     sums = (clocked
             .groupBy(F.col("key"), F.window("__clock", f"{size_ms} milliseconds").alias("w"))
             .agg(F.min_by("ts_ms", "seq").alias("ts_ms"), F.sum("value").alias("value"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,8 +20,9 @@ from signalframe.operators import store
 from signalframe.operators.lateness import block_index
 from signalframe.operators.phase import cycle_phase
 from signalframe.sources import lines as decoding
-from signalframe.streaming import event_time, jobs
-from signalframe.streaming.io import run_to_end
+from signalframe.operators.shared_store import SharedStore
+from signalframe.streaming import batchwise, event_time, jobs, store_feeds
+from signalframe.streaming.io import latest_state, read_batches, run_to_end
 from tests.conftest import assert_same_rows, rows_of
 
 DRAIN = {"availableNow": True}
@@ -54,38 +56,6 @@ def _out():
     return f"{root}/out", f"{root}/checkpoint"
 
 
-def test_cycle_phase_counter_survives_restart(spark):
-    rows = [(s, ["a", "b", None][s % 3], s * 10, 0.0) for s in range(40)]
-    landing = Landing(spark, POINTS)
-    out, cp = _out()
-    for chunk in (rows[:7], rows[7:15]):
-        landing.land(chunk)
-    run_to_end(jobs.cycle_phase(landing.stream(), out, cp, n=4, trigger=DRAIN))
-    for chunk in (rows[15:16], rows[16:33], rows[33:]):
-        landing.land(chunk)
-    run_to_end(jobs.cycle_phase(landing.stream(), out, cp, n=4, trigger=DRAIN))
-    got = rows_of(spark.read.parquet(out).select("seq", "key", "ts_ms", "value"))
-    want = rows_of(cycle_phase(spark.createDataFrame(rows, POINTS), n=4).select("seq", "key", "ts_ms", "value"))
-    assert_same_rows(got, want, tol=0)
-
-
-def test_gain_state_survives_restart(spark):
-    reading_schema = "seq long, key string, ts_ms long, value double, arrival_ms long"
-    readings, controls = Landing(spark, reading_schema), Landing(spark, "seq long, key string, ts_ms long, amplitude double")
-    out, cp = _out()
-    readings.land([(0, "temp", 1000, 5.0, 1000)])
-    controls.land([(1, "temp", 1100, 2.0)])
-    run_to_end(jobs.amplify(readings.stream(), controls.stream(), out, cp, DRAIN))
-    readings.land([(2, "temp", 1200, 5.0, 1200), (3, "door", 1200, 1.0, 1200), (4, "temp", 1300, 3.0, 1300),
-                   (6, "temp", 1400, float("nan"), 1400), (7, "temp", 1400, None, 1400)])
-    controls.land([(5, "temp", 1400, -1.0)])
-    run_to_end(jobs.amplify(readings.stream(), controls.stream(), out, cp, DRAIN))
-    got = sorted(rows_of(spark.read.parquet(out).select("seq", "value", "amplitude")), key=lambda r: r[0])
-    assert got[:4] == [(0, 0.0, 0.0), (2, 10.0, 2.0), (3, 0.0, 0.0), (4, 6.0, 2.0)]
-    assert got[4][0] == 6 and got[4][1] != got[4][1] and got[4][2] == -1.0
-    assert got[5] == (7, None, -1.0)
-
-
 def test_sensor_topic_ingest_is_exactly_once(spark):
     schema = "partition int, offset long, arrival_ts timestamp, line string"
     t = dt.datetime(2026, 5, 3, 21, 0, tzinfo=dt.timezone.utc)
@@ -178,19 +148,6 @@ def test_batchwise_gain_carries_state_across_restart(spark):
     assert got[5] == (7, None, -1.0)
 
 
-def test_state_store_gain_job_matches_its_sql(spark, small):
-    from signalframe.operators import store
-    from signalframe.plans.streams import AMPLIFIED_STORE_JOB_SQL
-    from signalframe.sources.tables import read_table_stream
-    from tests.conftest import assert_matches_sql
-    out, cp = _out()
-    for q in jobs.amplified_store(read_table_stream(spark, small, "reading_lines"),
-                                  read_table_stream(spark, small, "control_lines"), out, cp, DRAIN):
-        run_to_end(q)
-    stored = store.resolve(store.read_store(spark, f"{out}/store")).select("measurement", "key", "ts_ms", "value")
-    assert_matches_sql(stored, small, AMPLIFIED_STORE_JOB_SQL)
-
-
 def test_replayed_batch_keeps_earlier_run_and_reads_latest(spark, monkeypatch):
     import os
 
@@ -223,21 +180,6 @@ def test_gain_applies_by_arrival_whatever_the_batches(spark):
     assert got == [(2, 3.0), (3, 7.0), (9, 0.0)]
 
 
-def test_gain_job_keeps_the_last_arrival_whatever_the_batches(spark):
-    from signalframe.operators import store
-    from signalframe.streaming import batchwise
-    schema = "partition int, offset long, arrival_ts timestamp, line string"
-    start = dt.datetime(2026, 5, 3, 21, 0, tzinfo=dt.timezone.utc)
-    readings, controls = Landing(spark, schema), Landing(spark, schema)
-    out, cp = _out()
-    controls.land([(0, 0, start, "temp 1.0")])
-    readings.land([(0, 1, start + dt.timedelta(seconds=9), "1000,temp,9")])
-    run_to_end(batchwise.amplified_store(readings.stream(), controls.stream(), out, cp, DRAIN))
-    readings.land([(1, 1, start + dt.timedelta(seconds=5), "1000,temp,5")])
-    run_to_end(batchwise.amplified_store(readings.stream(), controls.stream(), out, cp, DRAIN))
-    assert [r["value"] for r in store.resolve(store.read_store(spark, f"{out}/store")).collect()] == [9.0]
-
-
 def _sums_job(landing, out, cp, **options):
     run_to_end(event_time.per_row_watermark_sums(
         landing.stream(), out, cp, order=["seq"], block_of=lambda: block_index(F.col("seq"), 2),
@@ -300,3 +242,136 @@ def test_published_records_survive_a_restart_in_order(spark):
                  for x in open(f"{folder}/{name}", encoding="utf-8")]
         times = [int(x.split(",")[0]) for x in lines if ",hot," in x]
         assert times == sorted(times)
+
+
+RECORDS = "partition int, offset long, arrival_ts timestamp, line string"
+START = dt.datetime(2026, 5, 3, 21, 0, tzinfo=dt.timezone.utc)
+
+
+def _feed_job(spark, readings, controls, root):
+    """One run of the feeds-to-store job on landing folders."""
+    run_to_end(jobs.ingest_reading_lines(readings.stream(), f"{root}/readings", f"{root}/cp/readings", DRAIN))
+    run_to_end(jobs.ingest_control_lines(controls.stream(), f"{root}/controls", f"{root}/cp/controls", DRAIN))
+    job = store_feeds.FeedJob(SharedStore(spark, f"{root}/store"), root, DRAIN)
+    run_to_end(job.store_raw(store_feeds.decoded_readings(spark, f"{root}/readings")))
+    run_to_end(job.store_sums(store_feeds.decoded_readings(spark, f"{root}/readings")))
+    run_to_end(job.store_amplified(store_feeds.decoded_readings(spark, f"{root}/readings"),
+                                   store_feeds.decoded_controls(spark, f"{root}/controls")))
+    job.store_open_sums()
+    return sorted(rows_of(job.store.points().select("measurement", "key", "ts_ms", "value")))
+
+
+def test_feeds_in_one_store_whatever_the_batches(spark):
+    # Made-up records: two of one key, time and microsecond of arrival, told apart by partition alone.
+    readings, controls = Landing(spark, RECORDS), Landing(spark, RECORDS)
+    root = tempfile.mkdtemp(prefix="feeds-")
+    controls.land([(0, 0, START, "temp 2.0"), (0, 1, START, "bad")])
+    readings.land([(1, 1, START + dt.timedelta(seconds=9), "1000,temp,9")])
+    _feed_job(spark, readings, controls, root)
+    readings.land([(0, 1, START + dt.timedelta(seconds=9), "1000,temp,5"), (0, 2, START + dt.timedelta(seconds=10), "1500,temp,1")])
+    controls.land([(0, 2, START + dt.timedelta(seconds=10), "temp -1.0")])
+    want = [("amplifiedSensors", "temp", 1000, 18.0), ("amplifiedSensors", "temp", 1500, -1.0),
+            ("sensors", "temp", 1000, 9.0), ("sensors", "temp", 1500, 1.0), ("summedSensors", "temp", 1000, 15.0)]
+    assert _feed_job(spark, readings, controls, root) == want
+    assert _feed_job(spark, readings, controls, root) == want  # nothing new: nothing changes
+
+
+def test_registered_job_resumes_in_its_folders(spark, small):
+    from signalframe.plans import streams
+    root = tempfile.mkdtemp(prefix="shared-")
+    first = rows_of(streams.shared_store_job(spark, small, f"{root}/job", f"{root}/store"))
+    again = rows_of(streams.shared_store_job(spark, small, f"{root}/job", f"{root}/store"))
+    assert_same_rows(again, first, tol=0)
+    series = store.select_series(SharedStore(spark, f"{root}/store").points()).collect()
+    wanted = {r[2]: r[3] for r in first if r[0] == "sensors" and r[1] == "hall-a/line-1/pressure"
+              and 1777863570000 < r[2] <= 1777863600000}
+    assert {r["ts_ms"]: r["value"] for r in series} == wanted
+
+
+@pytest.mark.parametrize("cuts", [[5], [1, 1, 1, 1, 1], [2, 3]])
+def test_current_gains_whatever_the_batches(spark, cuts):
+    # Made-up commands, one sent again late, one that comes after later ones were read.
+    lines = [(0, 0, START + dt.timedelta(seconds=3), "a 3.0"), (0, 1, START + dt.timedelta(seconds=1), "a 1.0"),
+             (1, 0, START + dt.timedelta(seconds=3), "a NaN"), (0, 2, START, " 0.0"), (0, 3, START, "no number")]
+    landing = Landing(spark, RECORDS)
+    out, cp = _out()
+    for size in cuts:
+        landing.land(lines[:size])
+        lines = lines[size:]
+        run_to_end(batchwise.hold_current_gains(landing.stream(), out, cp, DRAIN))
+    got = {r["key"]: r["amplitude"] for r in batchwise.read_current_gains(spark, out).collect()}
+    assert set(got) == {"a", ""} and got[""] == 0.0 and got["a"] != got["a"]
+
+
+def test_gain_state_does_not_grow_with_the_streams_age(spark):
+    readings = Landing(spark, "seq long, key string, ts_ms long, value double, arrival_ms long")
+    controls = Landing(spark, "seq long, key string, ts_ms long, amplitude double")
+    out, cp = _out()
+    sizes, want = [], []
+    for i in range(5):
+        t = 10_000 * i
+        controls.land([(100 * i + j, key, t + j, float(i + j)) for j in range(20) for key in ("a", "b")])
+        readings.land([(i, "a", t, 1.0, t + 30)])
+        want.append((i, float(i + 19)))
+        run_to_end(batchwise.amplify(readings.stream(), controls.stream(), out, cp, DRAIN, keep_ms=5_000))
+        sizes.append(latest_state(spark, f"{out}/state").count())
+    assert sizes == [40, 42, 42, 42, 42]
+    readings.land([(9, "a", 0, 1.0, 0)])  # far too late: the oldest gain still held
+    run_to_end(batchwise.amplify(readings.stream(), controls.stream(), out, cp, DRAIN, keep_ms=5_000))
+    got = sorted(rows_of(read_batches(spark, f"{out}/rows").select("seq", "amplitude")))
+    assert got[:-1] == want and got[-1][1] != 0.0
+
+
+def test_amplified_sums_survive_a_restart(spark):
+    from tests.test_event_time_and_store import LATE_CASE
+    readings = Landing(spark, "seq long, key string, ts_ms long, value double, arrival_ms long")
+    controls = Landing(spark, "seq long, key string, ts_ms long, amplitude double")
+    rows = [(i, "k", t, v, 100 * i) for i, (t, v) in enumerate(LATE_CASE)]
+    out, cp = _out()
+    controls.land([(0, "k", 0, 2.0), (1, "k", 350, 3.0)])
+    readings.land(rows[:3])
+    run_to_end(batchwise.amplified_window_sums(readings.stream(), controls.stream(), out, cp, DRAIN))
+    readings.land(rows[3:5])
+    readings.land(rows[5:])
+    run_to_end(batchwise.amplified_window_sums(readings.stream(), controls.stream(), out, cp, DRAIN))
+    event_time.flush_open_windows(spark, out)
+    got = sorted(rows_of(event_time.read_sums(spark, out).select("window_start_ms", "ts_ms", "value")))
+    assert got == [(10000, 10500, 22.0), (11000, 11900, 8.0), (12000, 12000, 48.0), (20000, 20000, 384.0)]
+
+
+def test_clock_windows_leave_the_state(spark):
+    landing = Landing(spark, POINTS)
+    out, cp = _out()
+    for i in range(4):
+        landing.land([(i, f"k{i}", i, 1.0)])
+        time.sleep(1.1)
+        query = jobs.processing_time_window_sum_clock(landing.stream(), out, cp, size_ms=100, trigger=DRAIN)
+        run_to_end(query)
+    assert query.lastProgress.stateOperators[0].numRowsTotal <= 2
+    assert read_batches(spark, out).agg(F.sum("value")).first()[0] == 4.0
+
+
+def test_consumer_reads_each_published_record_once(spark, monkeypatch):
+    from signalframe.streaming import io
+    landing = Landing(spark, POINTS)
+    out, cp = _out()
+    landing.land([(i, "src", 1000 + 100 * i, 0.0) for i in range(25)])
+    run_to_end(store_feeds.publish_channels(landing.stream(), out, cp, trigger=DRAIN))
+
+    def consume():
+        job = store_feeds.FeedJob(SharedStore(spark, f"{out}-store"), f"{out}-consumer", DRAIN, block=7)
+        run_to_end(job.store_raw(store_feeds.published_points(spark, out)))
+        run_to_end(job.store_sums(store_feeds.published_points(spark, out)))
+        job.store_open_sums()
+        return {(r["measurement"], r["key"], r["ts_ms"]): r["value"] for r in job.store.points().collect()}
+
+    first = consume()
+    assert first["summedSensors", "door", 1000] == 5.0 and first["summedSensors", "door", 3000] == 0.0
+    # A producer that stopped before its batch was marked as done publishes it again.
+    monkeypatch.setattr(io, "RUN", "99999999999999999999-again")
+    run_to_end(store_feeds.publish_channels(landing.stream(), out, cp + "-new", trigger=DRAIN))
+    assert consume() == first
+    landing.land([(30, "src", 3500, 0.0), (31, "src", 9000, 0.0)])
+    run_to_end(store_feeds.publish_channels(landing.stream(), out, cp, trigger=DRAIN))
+    last = consume()
+    assert last["summedSensors", "door", 3000] == 1.0 and last["sensors", "temp", 9000] == 0.6
