@@ -10,6 +10,9 @@ changes nothing.
 Compaction writes the points alone to a new folder and then names that folder in
 ``live/``. Readers and writers go by the last folder named, so none ever sees
 half of one. The folder before is left as it is, for readers still in it.
+
+Old points can be thinned: they leave the store in the same way, and summaries
+by the minute take their place in a table beside it.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from signalframe.functions import floor_to
 from signalframe.operators import store
 from signalframe.schemas import MEASUREMENTS
 
@@ -29,9 +33,25 @@ WRITE_ORDER = ["job", "seq", "place"]
 _SCHEMA = StructType([StructField("job", LongType()), StructField("place", LongType()), *MEASUREMENTS.fields,
                       StructField("writer", StringType())])
 
+_MINUTES = ("measurement string, key string, minute_start_ms long, points long, min_value double, max_value double, "
+            "mean_value double, last_value double, last_ms long")
+
 #: The job number of points that were there before any job.
 HISTORY = 0
 
+#: Sums of values beyond this are formed from scaled-down ones, so that they don't overflow.
+_HUGE, _SCALE = 1e290, 2.0 ** 64
+
+
+def by_minute(summaries: DataFrame) -> DataFrame:
+    """Merge summaries (columns of ``SharedStore.minutes``) into one for each measurement, key and minute."""
+    mean, n = F.col("mean_value"), F.col("points")
+    huge = F.max(F.greatest(F.abs("min_value"), F.abs("max_value"))) > _HUGE
+    return summaries.groupBy("measurement", "key", "minute_start_ms").agg(
+        F.sum(n).alias("points"), F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"),
+        F.when(huge, F.sum(mean / _SCALE * n) / F.sum(n) * _SCALE).otherwise(F.sum(mean * n) / F.sum(n)).alias("mean_value"),
+        F.max_by("last_value", "last_ms").alias("last_value"), F.max("last_ms").alias("last_ms"))
+
 
 def job_number(spark: SparkSession, job_dir: str | None = None) -> int:
     """The place of a job in the order of writes: its first start, in epoch milliseconds.
@@ -84,12 +104,14 @@ class SharedStore:
             return self.spark.createDataFrame([], _SCHEMA)
 
     def write(self, points: DataFrame, measurement: str | Column, *, job: int, writer: str, seq: Column | None = None,
-              place: Column | None = None) -> None:
-        """Append ``points`` (key, ts_ms, value); rows with a null value are not stored.
+              place: Column | None = None, null_removes: bool = False) -> None:
+        """Append ``points`` (key, ts_ms, value) in one go.
 
-        ``writer`` names the output of the job: no two may write under one name at the same time.
+        Rows with a null value are not stored or, with ``null_removes``, remove
+        the point at their key and time. ``writer`` names the output of the job:
+        no two may write under one name at the same time.
         """
-        rows = points.where(F.col("value").isNotNull()).withColumns({
+        rows = (points if null_removes else points.where(F.col("value").isNotNull())).withColumns({
             "__seq": (F.col("seq") if seq is None else seq).cast("long"),
             "__place": F.lit(0).cast("long") if place is None else place.cast("long")})
         m = F.lit(measurement) if isinstance(measurement, str) else measurement
@@ -105,8 +127,22 @@ class SharedStore:
         return self._read(self._live()).select("job", "place", *store.STORE_COLUMNS)
 
     def points(self) -> DataFrame:
-        """The last write of each (measurement, key, ts_ms)."""
-        return store.resolve(self.writes(), WRITE_ORDER)
+        """The last write of each (measurement, key, ts_ms), unless that removed the point."""
+        return store.resolve(self.writes(), WRITE_ORDER).where(F.col("value").isNotNull())
+
+    def minutes(self) -> DataFrame:
+        """What thinned points came to: a row for each measurement, key and minute (``minute_start_ms``).
+
+        ``points`` counts them; ``min_value``, ``max_value``, ``mean_value`` and
+        ``last_value`` sum up their values, the last being that at ``last_ms``.
+        """
+        return self._minutes(self._live())
+
+    def _minutes(self, generation: int) -> DataFrame:
+        try:
+            return self.spark.read.schema(_MINUTES).parquet(f"{self.path}/minutes/generation={generation}")
+        except AnalysisException:  # nothing was thinned yet
+            return self.spark.createDataFrame([], _MINUTES)
 
     def compact(self) -> None:
         """Rewrite the store with one write a point.
@@ -115,15 +151,36 @@ class SharedStore:
         after the switch. Only a write that is still open then is missed, so let
         jobs finish their batch, or compact between their runs.
         """
+        self._rewrite()
+
+    def thin(self, cutoff_ms: int) -> None:
+        """Compact, and replace the points before ``cutoff_ms`` (a whole minute) by summaries, see ``minutes``.
+
+        Both take effect together. Older points written later are added to the
+        summaries the next time.
+        """
+        self._rewrite(cutoff_ms)
+
+    def _rewrite(self, cutoff_ms: int | None = None) -> None:
         generation = self._live()
+        fresh = max(generation + 1, time.time_ns() // 1_000_000)  # never the folder of an attempt that failed
         old = self._read(generation)
         seen = set(old.inputFiles())
-        self._append(store.resolve(old, WRITE_ORDER, keep=["job", "place"]), generation + 1, "compacted")
-        self._name(generation + 1)
+        latest = store.resolve(old, WRITE_ORDER, keep=["job", "place"])
+        minutes = self._minutes(generation)
+        if cutoff_ms is not None:
+            value = F.col("value")
+            gone = latest.where((F.col("ts_ms") < cutoff_ms) & value.isNotNull()).select(
+                "measurement", "key", floor_to(F.col("ts_ms"), 60_000).alias("minute_start_ms"), F.lit(1).cast("long").alias("points"),
+                value.alias("min_value"), value.alias("max_value"), value.alias("mean_value"), value.alias("last_value"),
+                F.col("ts_ms").alias("last_ms"))
+            minutes, latest = by_minute(minutes.unionByName(gone)), latest.where(F.col("ts_ms") >= cutoff_ms)
+        minutes.write.parquet(f"{self.path}/minutes/generation={fresh}")
+        self._append(latest, fresh, "compacted")
+        self._name(fresh)
         later = self._read(generation)
         folder = f"/generation={generation}/"
         missed = sorted(name.rsplit(folder, 1)[-1] for name in set(later.inputFiles()) - seen)
         if missed:
             name = F.substring_index("_metadata.file_path", folder, -1)
-            self._append(later.where(name.isin(missed)).drop("writer"), generation + 1,
-                         f"carried-{uuid.uuid4().hex[:8]}")
+            self._append(later.where(name.isin(missed)).drop("writer"), fresh, f"carried-{uuid.uuid4().hex[:8]}")

@@ -31,13 +31,17 @@ _OFFSET_BITS = 44
 _REPEATS_WITHIN = "1 hour"
 
 
+def in_order_of_arrival(records: DataFrame, value: str) -> DataFrame:
+    """Decoded topic records with ``seq`` and ``place``, their order by arrival, partition and offset, and their fields."""
+    place = F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS) + F.col("offset")
+    return records.select(F.unix_micros("arrival_ts").alias("seq"), place.alias("place"), "key", "ts_ms", value)
+
+
 def _accepted(spark: SparkSession, path: str, value: str) -> DataFrame:
     make_folder(spark, path)
     schema = (StructType(list(RECORD_LINES.fields)).add("key", StringType()).add("ts_ms", LongType())
               .add(value, DoubleType()).add("reason", StringType()).add("outcome", StringType()))
-    place = F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS) + F.col("offset")
-    return (spark.readStream.schema(schema).parquet(path).where(F.col("outcome") == "accepted")
-            .select(F.unix_micros("arrival_ts").alias("seq"), place.alias("place"), "key", "ts_ms", value))
+    return in_order_of_arrival(spark.readStream.schema(schema).parquet(path).where(F.col("outcome") == "accepted"), value)
 
 
 def decoded_readings(spark: SparkSession, path: str) -> DataFrame:
