@@ -77,13 +77,14 @@ def _fit(rows: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarra
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = 2000, max_bytes: int = 50_000,
-                  dictionary_bytes: int = 1 << 18) -> QualityModel:
+                  dictionary_bytes: int = 1 << 19) -> QualityModel:
     """Learn from labelled documents: ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
     At most ``per_class`` documents of each label are fetched, those whose ids
-    hash lowest, less those over ``max_bytes``. Every second one fills the
-    dictionaries, the others fit the calibration, weighted back to the share
-    each label has among all ``labels``. Rows without an id or a label take no
+    hash lowest, less those over ``max_bytes``. In the order of their hashes,
+    every second one fills its label's dictionary until that has
+    ``dictionary_bytes``; the others fit the calibration, weighted back to the
+    share each label has among all ``labels``. Rows without an id or a label take no
     part. With no example of one label, its dictionary is empty and the score
     is the share of good labels, one half if there are none.
     """
@@ -94,9 +95,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = 2000, max
     for label in (0, 1):
         part = marked.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
         picked = part if picked is None else picked.unionByName(part)
-    rows = (docs.select("doc_id", F.col("text").cast("binary").alias("text")).where(F.length("text") <= max_bytes)
+    rows = (docs.select("doc_id", F.xxhash64("doc_id").alias("place"), F.col("text").cast("binary").alias("text")).where(F.length("text") <= max_bytes)
             .join(F.broadcast(picked), "doc_id").limit(4 * per_class).collect())
-    rows.sort(key=lambda r: (r["doc_id"], bytes(r["text"])))
+    rows.sort(key=lambda r: (r["place"], r["doc_id"], bytes(r["text"])))
     texts = {label: [bytes(r["text"]) for r in rows if r["quality"] == label] for label in (0, 1)}
     good, bad = (b"\n".join(texts[label][::2])[:dictionary_bytes] for label in (1, 0))
     if not texts[0][1::2] or not texts[1][1::2]:

@@ -5,7 +5,8 @@ stretch of ids: each document's ids are serialized (two bytes an id, four for
 vocabularies over 65,536) and compressed on their own with one zstandard
 dictionary that all documents share. Short documents therefore compress well
 and any one of them can be read without its neighbours: the block's offset
-index says where its frame lies.
+index says where its frame lies. The dictionary is stored beside the blocks, so
+the folder is all that a later reader needs.
 
 Blocks are ordered: documents ascend by id over shards, and over the blocks of
 a shard, so the position of every token in the whole corpus is a prefix sum
@@ -21,7 +22,6 @@ import re
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -129,14 +129,6 @@ def _encoder(tokenizer_json: str) -> Encoder:
     return Encoder(tokenizer_json)
 
 
-@dataclass(frozen=True)
-class TokenTable:
-    """A written corpus: where its blocks are, and the dictionary that reads them."""
-
-    path: str
-    dictionary: bytes
-
-
 def _dictionary(docs: DataFrame, tokenizer_json: str, sample_docs: int, max_chars: int, size: int) -> bytes:
     """A zstandard dictionary from the id arrays of a bounded, fixed sample of short documents.
 
@@ -164,8 +156,8 @@ def _codec_dictionary(dictionary: bytes) -> zstandard.ZstdCompressionDict | None
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0, block_bytes: int = 1 << 20,
                  block_docs: int = 4096, sample_docs: int = 1000, sample_max_chars: int = 20_000,
-                 dictionary_bytes: int = 1 << 16) -> TokenTable:
-    """Write ``docs`` (``doc_id``, ``text``; other columns are ignored) as token blocks under ``path``.
+                 dictionary_bytes: int = 1 << 16) -> str:
+    """Write ``docs`` (``doc_id``, ``text``; other columns are ignored) as token blocks in the new folder ``path``; returns it.
 
     Every text is encoded whole and followed by ``end_id``; a null text counts
     as empty. Repeated ids keep all their rows, ordered by text. An empty table
@@ -177,6 +169,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
         tokenizer_json = f.read()
     dictionary = _dictionary(docs, tokenizer_json, sample_docs, sample_max_chars, dictionary_bytes)
     shared, name = spark.sparkContext.broadcast(tokenizer_json), dictionary_hash(dictionary)
+    spark.createDataFrame([(name, bytearray(dictionary))], "hash string, dictionary binary").coalesce(1).write.parquet(f"{path}/dictionary")
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, block = _encoder(shared.value), TaskContext.get().partitionId(), 0
@@ -210,8 +203,13 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
             yield packed()
 
     (docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInArrow(pack, BLOCK_SCHEMA).write.parquet(path))
-    return TokenTable(path, dictionary)
+     .mapInArrow(pack, BLOCK_SCHEMA).write.parquet(f"{path}/blocks"))
+    return path
+
+
+def stored_dictionary(spark: SparkSession, path: str) -> bytes:
+    """The dictionary that the blocks under ``path`` were written with."""
+    return bytes(spark.read.parquet(f"{path}/dictionary").first()["dictionary"])
 
 
 def _frames(block: dict) -> Iterator[tuple[int, int, bytes]]:
@@ -227,22 +225,22 @@ def _reader(dictionary: bytes, name: str) -> zstandard.ZstdDecompressor:
     return zstandard.ZstdDecompressor(dict_data=_codec_dictionary(dictionary))
 
 
-def read_document(spark: SparkSession, table: TokenTable, doc_id: int) -> list[int] | None:
-    """The token ids of one document, reading only its block and decompressing only its frame."""
-    row = spark.read.parquet(table.path).where(F.array_contains("doc_ids", F.lit(doc_id).cast("long"))).first()
+def read_document(spark: SparkSession, path: str, doc_id: int) -> list[int] | None:
+    """The token ids of one document written under ``path``, reading only its block and decompressing only its frame."""
+    row = spark.read.schema(BLOCK_SCHEMA).parquet(f"{path}/blocks").where(F.array_contains("doc_ids", F.lit(doc_id).cast("long"))).first()
     if row is None:
         return None
     frame = next(f for i, _, f in _frames(row.asDict()) if i == doc_id)
-    raw = _reader(table.dictionary, row["dictionary"]).decompress(frame)
+    raw = _reader(stored_dictionary(spark, path), row["dictionary"]).decompress(frame)
     return np.frombuffer(raw, f"<u{row['id_bytes']}").tolist()
 
 
-def read_tokens(spark: SparkSession, table: TokenTable) -> DataFrame:
-    """The written documents: id, position of the first token in the corpus, token count and checksum of the ids.
+def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """The documents written under ``path``: id, position of the first token in the corpus, token count and checksum of the ids.
 
     ``ids_crc32`` is the unsigned crc32 of the ids as little-endian unsigned 32-bit integers.
     """
-    dictionary = table.dictionary
+    dictionary = stored_dictionary(spark, path)
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -258,7 +256,7 @@ def read_tokens(spark: SparkSession, table: TokenTable) -> DataFrame:
                     [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] * 2 + [pa.int64()] * 4)],
                     ["shard", "block", "doc_id", "before", "n_tokens", "ids_crc32"])
 
-    blocks = spark.read.schema(BLOCK_SCHEMA).parquet(table.path)
+    blocks = spark.read.schema(BLOCK_SCHEMA).parquet(f"{path}/blocks")
     totals = blocks.groupBy("shard").agg(F.sum("tokens").alias("tokens"))
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     shards = totals.select("shard", F.coalesce(F.sum("tokens").over(earlier.orderBy("shard")), F.lit(0)).alias("s"))
@@ -273,12 +271,14 @@ def read_tokens(spark: SparkSession, table: TokenTable) -> DataFrame:
 def tokenize(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Write ``docs`` as token blocks in a new shared folder and list what the files hold, a row a document.
 
+    The column ``path`` names the folder, from which ``read_document`` and ``read_tokens`` read at any time.
     ``tokenizer_file`` defaults to ``byte_bpe_50k.json`` in the folder that the environment variable
     ``TOKENIZER_DIR`` names.
     """
     spark = docs.sparkSession
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return read_tokens(spark, write_tokens(docs, new_job_dir(spark, "tokens"), tokenizer_file))
+    path = write_tokens(docs, new_job_dir(spark, "tokens"), tokenizer_file)
+    return read_tokens(spark, path).withColumn("path", F.lit(path))
 
 
 def tokenize_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -53,6 +53,7 @@ def test_tokens_round_trip(spark, docs, none):
         start += len(ids)
         assert tokens.read_document(spark, table, i) == ids
     assert tokens.read_document(spark, table, 999) is None
+    assert tokens.read_document(spark.newSession(), table, 4) == tokens.read_document(spark, table, 4)  # the folder is enough
     assert tokens.tokenize(none, path).count() == 0
 
 
@@ -116,6 +117,34 @@ def test_scores(spark, docs, none):
     scoring.train_text_model(none)
 
 
+def test_words_are_read_like_plain_splitting():
+    texts = [(t or "").encode() for t in TEXTS] + [b" lead", b"a\x0bb\x0cc\r", b"\x1cone\x85word"]
+    known = [b"ka", *sorted({w for t in texts for w in scoring.words_of(t)})[::2]]
+    found = scoring.Codes(known, np.arange(len(known), 0, -1), 5).read(texts)
+    words = [w for t in texts for w in scoring.words_of(t)]
+    assert found.words(np.arange(len(words))) == words
+    assert found.numbers.tolist() == [known.index(w) + 1 if w in known else 0 for w in words]
+    assert found.starts.tolist() == np.cumsum([0, *(len(scoring.words_of(t)) for t in texts)])[:-1].tolist()
+
+
+def test_held_out_text_is_told_better_than_by_word_frequency(spark):
+    """Two made-up languages with words of their own: the model has to notice which one a text is in."""
+    def text(seed: int, n: int) -> str:
+        rng = random.Random(seed)
+        words = [w + ("x" if seed % 2 else "y") for w in WORDS]
+        return " ".join(rng.choices(words, range(1, len(words) + 1), k=n))
+
+    train = spark.createDataFrame([(i, text(i, 200)) for i in range(300)], "doc_id long, text string")
+    new = spark.createDataFrame([(i, text(i, 150)) for i in range(1000, 1040)], "doc_id long, text string")
+    model, counts = scoring.train_text_model(train)
+    scores = {r["doc_id"]: r["score"] for r in scoring.score_texts(new, model, counts).collect()}
+    dealt = scoring.train_text_model(train.repartition(7))
+    again = {r["doc_id"]: r["score"] for r in scoring.score_texts(new.repartition(5), *dealt).collect()}
+    assert all(again[i] == pytest.approx(s, rel=1e-9) for i, s in scores.items())
+    base = {r["doc_id"]: r["base_score"] for r in scoring.score_texts(new, model, counts).collect()}
+    assert sum(scores.values()) > 0.9 * sum(base.values()) and all(scores[i] > base[i] for i in scores)
+
+
 def test_code_is_a_probability():
     """The answers that lead to all words, the escape included, use up exactly the whole probability."""
     codes = scoring.Codes([b"a", b"b", b"c", b"d"], np.array([9, 4, 2, 1]), 3)
