@@ -21,9 +21,12 @@ from signalframe.operators.lateness import (
     readings_lateness,
     with_watermark_before,
 )
+from signalframe.operators.shared_store import SharedStore, job_number
 from signalframe.operators.windows import tumbling_sum
+from signalframe.plans.decode import DECODE_READING_FIELDS_CTE, accepted_records
+from signalframe.schemas import SUMMED
+from signalframe.session import new_job_dir, written
 from signalframe.sources.lines import classify_reading_lines
-from signalframe.plans.decode import DECODE_READING_FIELDS_CTE
 from signalframe.sources.tables import read_table
 
 SUM_COLUMNS = ["key", "window_start_ms", "ts_ms", "value"]
@@ -115,13 +118,14 @@ def decoded_lines_lateness(lines: DataFrame, size_ms: int = 1000, delay_ms: int
     return mark_late(wm, size_ms)
 
 
-def backfill_sums_from_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Every one-second sum of the retained sensor topic, none dropped as late.
+def backfill_sums_from_lines(spark: SparkSession, tables: str, store_dir: str | None = None) -> DataFrame:
+    """Every one-second sum of the retained sensor topic, none dropped as late, stored as 'summedSensors'.
 
     ts_ms is that of the window's earliest arriving record (arrival time,
-    then partition, then offset).
+    then partition, then offset). Bad records go to a quarantine with the reason.
     """
-    lines = read_table(spark, tables, "reading_lines")
-    decoded = decoded_with_arrival(lines)
-    return tumbling_sum(decoded, 1000, order=ARRIVAL_ORDER).select(*SUM_COLUMNS)
-
+    points = SharedStore(spark, store_dir or new_job_dir(spark, "store"))
+    decoded = accepted_records(classify_reading_lines(read_table(spark, tables, "reading_lines")), new_job_dir(spark, "readings"))
+    sums = written(tumbling_sum(decoded, 1000, order=ARRIVAL_ORDER).select(*SUM_COLUMNS), "backfilled-sums")
+    points.write(sums, SUMMED, job=job_number(spark), writer="backfilled", seq=F.lit(0))
+    return sums

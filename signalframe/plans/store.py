@@ -1,4 +1,9 @@
-"""Point-store jobs: store readings, compact, merge sums, read series back, export."""
+"""Point-store jobs: store readings, compact, merge sums, read series back, export.
+
+Jobs that write take the folder of a lasting store, which every later read and
+job sees. Without one they make a new store, which first takes over the stored
+``measurements`` where the job needs them.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +12,9 @@ from pyspark.sql import functions as F
 
 from signalframe import schemas
 from signalframe.operators import store
+from signalframe.operators.shared_store import WRITE_ORDER, SharedStore, job_number
 from signalframe.operators.windows import tumbling_sum
-from signalframe.session import new_job_dir
+from signalframe.session import new_job_dir, written
 from signalframe.sources.encode import line_protocol
 from signalframe.sources.tables import read_table
 
@@ -89,43 +95,36 @@ def _measurements(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "measurements").select(*store.STORE_COLUMNS)
 
 
-def store_readings(spark: SparkSession, tables: str) -> DataFrame:
-    """Write readings into a new store as 'sensors' and read them back with rewrites resolved."""
-    readings = read_table(spark, tables, "readings").where(F.col("value").isNotNull())
-    path = new_job_dir(spark, "store")
-    store.write_store(store.as_writes(readings, schemas.RAW), path)
-    return store.resolve(store.read_store(spark, path)).select(*RESOLVED_COLUMNS)
+def _lasting_store(spark: SparkSession, tables: str, store_dir: str | None) -> SharedStore:
+    return SharedStore(spark, store_dir or new_job_dir(spark, "store"), history=_measurements(spark, tables))
+
+
+def store_readings(spark: SparkSession, tables: str, store_dir: str | None = None) -> DataFrame:
+    """Write readings into the store as 'sensors' and read them back with rewrites resolved."""
+    points = SharedStore(spark, store_dir or new_job_dir(spark, "store"))
+    points.write(read_table(spark, tables, "readings"), schemas.RAW, job=job_number(spark), writer="readings")
+    return points.points().where(F.col("measurement") == schemas.RAW).select(*RESOLVED_COLUMNS)
 
 
-def compact_measurement_store(spark: SparkSession, tables: str) -> DataFrame:
-    """Rewrite the store keeping only each point's latest write; read the new store back.
+def compact_measurement_store(spark: SparkSession, tables: str, store_dir: str | None = None) -> DataFrame:
+    """Rewrite the store keeping only each point's latest write; read it back.
 
-    The compacted rows go to a new folder; the old files are untouched until
-    the new ones are complete, so a reader never sees a half-written store.
+    Readers switch to the new files once these are complete.
     """
-    target = new_job_dir(spark, "store-compacted")
-    store.write_store(store.resolve(_measurements(spark, tables)), target, mode="errorifexists")
-    return store.read_store(spark, target)
+    points = _lasting_store(spark, tables, store_dir)
+    points.compact()
+    return points.writes().where(F.col("value").isNotNull()).select(*store.STORE_COLUMNS)
 
 
-def merge_sums_into_store(spark: SparkSession, tables: str) -> DataFrame:
+def merge_sums_into_store(spark: SparkSession, tables: str, store_dir: str | None = None) -> DataFrame:
     """Upsert fresh one-second sums of readings as 'summedSensors'; read the whole store back.
 
-    Only the new sums are written, as a new segment of the store numbered
-    after every existing write; the existing files are neither copied nor
-    touched. Reading the store resolves the segments together, so each new
-    sum replaces a stored one at the same key and time, and other
-    measurements stay as they were.
+    Only the sums are written. Each replaces a stored one at the same key and
+    time, and other measurements stay as they were.
     """
-    existing = _measurements(spark, tables)
-    segment = new_job_dir(spark, "store-segment")
-    first_seq = store.next_seq(existing)
-    sums = (tumbling_sum(read_table(spark, tables, "readings"), 1000)
-            .where(F.col("value").isNotNull()))
-    writes = store.as_writes(sums, schemas.SUMMED, seq=F.lit(first_seq) + F.monotonically_increasing_id())
-    store.write_store(writes, segment)
-    merged = existing.unionByName(store.read_store(spark, segment))
-    return store.resolve(merged).select(*RESOLVED_COLUMNS)
+    points = _lasting_store(spark, tables, store_dir)
+    points.write(tumbling_sum(read_table(spark, tables, "readings"), 1000), schemas.SUMMED, job=job_number(spark), writer="merged", seq=F.lit(0))
+    return points.points().select(*RESOLVED_COLUMNS)
 
 
 def select_series(spark: SparkSession, tables: str) -> DataFrame:
@@ -143,23 +142,16 @@ def dashboard_panels(spark: SparkSession, tables: str) -> DataFrame:
     return store.dashboard_panels(_measurements(spark, tables))
 
 
-def recompute_sums_from_store(spark: SparkSession, tables: str) -> DataFrame:
-    """One-second sums of the resolved raw points, written back as 'summedSensors'.
+def recompute_sums_from_store(spark: SparkSession, tables: str, store_dir: str | None = None) -> DataFrame:
+    """One-second sums of the stored raw points, written back as 'summedSensors'; returns them.
 
-    The sums are appended to a new store folder after the existing writes, so
-    they replace any stored sum at the same key and time when read.
+    They replace stored sums at the same key and time.
     """
-    existing = _measurements(spark, tables)
-    raw = store.resolve(existing.where(F.col("measurement") == schemas.RAW))
-    sums = tumbling_sum(raw, 1000).withColumn("measurement", F.lit(schemas.SUMMED))
-    path = new_job_dir(spark, "store-sums")
-    first_seq = store.next_seq(existing)
-    store.write_store(store.as_writes(sums, schemas.SUMMED,
-                                      seq=F.lit(first_seq) + F.monotonically_increasing_id()), path)
-    written = store.read_store(spark, path)
-    return written.select(
-        "measurement", "key", (F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(1000))).alias("window_start_ms"),
-        "ts_ms", "value")
+    points = _lasting_store(spark, tables, store_dir)
+    raw = store.resolve(points.writes().where(F.col("measurement") == schemas.RAW), WRITE_ORDER, keep=["job", "place"])
+    sums = written(tumbling_sum(raw.where(F.col("value").isNotNull()), 1000, order=WRITE_ORDER), "recomputed-sums")
+    points.write(sums, schemas.SUMMED, job=job_number(spark), writer="recomputed", seq=F.lit(0))
+    return sums.select(F.lit(schemas.SUMMED).alias("measurement"), "key", "window_start_ms", "ts_ms", "value")
 
 
 def backfill_sums_from_store_hourly(spark: SparkSession, tables: str) -> DataFrame:

@@ -94,3 +94,16 @@ def test_imported_text_gives_back_every_point(spark):
     assert sorted(map(repr, got)) == sorted(map(repr, [*want, ("n", "k", 10, 7.0)]))
     reasons = [r["reason"] for r in spark.read.parquet(f"{path}/quarantine").orderBy("seq", "place").collect()]
     assert reasons == ["not_a_point", "not_a_point", "bad_value", "bad_time", "bad_time", "not_a_point"]
+
+
+def test_jobs_share_one_store(spark, small):
+    from signalframe.plans import store as jobs
+
+    path = new_job_dir(spark, "store")
+    merged = rows_of(jobs.merge_sums_into_store(spark, small, path))
+    assert_same_rows(rows_of(SharedStore(spark, path).points().select(*jobs.RESOLVED_COLUMNS)), merged, tol=0)
+    sums = {(r["key"], r["ts_ms"]): r["value"] for r in jobs.recompute_sums_from_store(spark, small, path).collect()}
+    jobs.compact_measurement_store(spark, small, path)
+    stored = {(r["key"], r["ts_ms"]): r["value"] for r in SharedStore(spark, path).points().where("measurement = 'summedSensors'").collect()}
+    assert repr({k: stored[k] for k in sums}) == repr(sums) and len(stored) > len(sums)
+    assert len(rows_of(SharedStore(spark, path).points())) >= len(merged)
