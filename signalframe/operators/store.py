@@ -110,9 +110,3 @@ def dashboard_panels(writes: DataFrame, key: str = "hall-a/line-1/pressure",
     both = resolve(raw.unionByName(summed))
     panel = F.when(F.col("measurement") == "sensors", 0).otherwise(1)
     return both.orderBy(panel, "ts_ms").select("measurement", "ts_ms", "value")
-
-
-def next_seq(writes: DataFrame) -> int:
-    """First write sequence number after every write in ``writes``."""
-    top = writes.agg(F.max("seq")).first()[0]
-    return 0 if top is None else top + 1
