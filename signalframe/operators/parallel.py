@@ -7,6 +7,10 @@ cluster. ``spread`` checks the planned partition count, which costs no job,
 and only when it is below the cluster's parallelism deals the rows out
 round-robin. Large inputs already have enough partitions and pass through
 unchanged, with no shuffle.
+
+A planned split may hold no rows: those of a row group all go to one split.
+Where a task's work or memory is many times its input, ``dealt`` therefore
+counts the rows and always deals them out.
 """
 
 from __future__ import annotations
@@ -27,3 +31,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if have >= want:
         return df
     return df.repartition(want)
+
+
+def dealt(df: DataFrame, task_rows: int, *by: str) -> DataFrame:
+    """``df`` dealt out by the columns ``by``, in partitions of about ``task_rows`` rows at most, and one a core at least."""
+    tasks = max(1, -(-df.count() // task_rows))
+    try:
+        tasks = max(tasks, df.sparkSession.sparkContext.defaultParallelism)
+    except (PySparkNotImplementedError, AttributeError):  # a remote (Connect) session cannot report its cores
+        pass
+    return df.repartition(tasks, *by)

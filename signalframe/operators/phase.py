@@ -5,7 +5,8 @@ key sends a whole key to one task; a hot key holding a third of the data would
 then sit in one task. Instead rows are cut into (key, block) groups by
 ``seq`` range. One small aggregate counts rows per group, a window over those
 counts gives each group its starting offset, and a second window numbers the
-rows inside each group. Every task holds at most one block of one key.
+rows inside each group. Groups are dealt over as many tasks as the number of
+rows asks for, so what a task sorts at once doesn't grow with the table.
 """
 
 from __future__ import annotations
@@ -14,8 +15,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalframe.functions import floor_to
+from signalframe.operators.parallel import dealt
 
 DEFAULT_BLOCK = 1 << 16
+#: Rows that a task numbers at once, on average.
+TASK_ROWS = 250_000
 # Stand-in for a null key inside the join and partition keys; a null flag
 # beside it keeps it apart from a real key with this text.
 _NULL_KEY = ""
@@ -32,7 +36,6 @@ def with_row_index(points: DataFrame, order: str = "seq", key_col: str | None =
     blocked = points.withColumn("__block", floor_to(F.col(order), block_size))
     if key_col is None:
         part = ["__block"]
-        blocked = blocked
     else:
         blocked = blocked.withColumns({
             "__kn": F.col(key_col).isNull(),
@@ -42,7 +45,7 @@ def with_row_index(points: DataFrame, order: str = "seq", key_col: str | None =
     counts = blocked.groupBy(*part).agg(F.count(F.lit(1)).alias("__n"))
     series = Window.partitionBy(*part[:-1]).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*part, F.coalesce(F.sum("__n").over(series), F.lit(0)).alias("__offset"))
-    numbered = blocked.join(offsets, on=part, how="inner")
+    numbered = dealt(blocked, TASK_ROWS, *part).join(offsets, on=part, how="inner")
     in_block = Window.partitionBy(*part).orderBy(F.col(order))
     return (numbered
             .withColumn(out, F.col("__offset") + F.row_number().over(in_block) - 1)

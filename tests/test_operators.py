@@ -84,6 +84,16 @@ def test_cycle_phase_is_the_same_for_any_block_size(spark, block):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def _most_in_a_task(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_rows_numbered_by_a_task_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(phase, "TASK_ROWS", 1000, raising=False)
+    points = spark.range(40_000).selectExpr("id as seq", "'a' as key", "id as ts_ms", "0D as value")
+    assert _most_in_a_task(phase.cycle_phase(points, block_size=100)) < 3000
+
+
 def test_weighted_fanout(spark):
     reading = spark.createDataFrame([(7, "ignored", 1950, None)], POINTS)
     weights = spark.createDataFrame([("a", 10), ("b", 50), ("c", 80), ("d", 0), ("e", -3)], "key string, weight int")
