@@ -129,6 +129,16 @@ def test_batchwise_cycle_phase_survives_restart(spark):
     assert_same_rows(got, want, tol=0)
 
 
+def test_batchwise_cycle_phase_writes_a_busy_key_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr("signalframe.operators.phase.TASK_ROWS", 1000, raising=False)
+    landing = Landing(spark, POINTS)
+    out, cp = _out()
+    landing.land([(10_000 * i, "hot", i, 0.0) for i in range(20_000)])
+    run_to_end(batchwise.cycle_phase(landing.stream(), out, cp, n=4, trigger=DRAIN))
+    files = read_batches(spark, f"{out}/rows").groupBy(F.input_file_name()).count()
+    assert files.agg(F.max("count")).first()[0] < 3000
+
+
 def test_batchwise_gain_carries_state_across_restart(spark):
     from signalframe.streaming import batchwise
     from signalframe.streaming.io import read_batches
