@@ -94,6 +94,21 @@ def test_rows_numbered_by_a_task_do_not_grow_with_the_table(spark, monkeypatch):
     assert _most_in_a_task(phase.cycle_phase(points, block_size=100)) < 3000
 
 
+def test_fanout_deals_out_the_rows_of_one_row_group(spark, tmp_path):
+    path = str(tmp_path / "readings")
+    spark.range(50_000).selectExpr("id as seq", "id as ts_ms").coalesce(1).write.parquet(path)
+    weights = spark.createDataFrame([("a", 2)], "key string, weight long")
+    splits = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "0"}
+    for name, value in splits.items():
+        spark.conf.set(name, value)
+    try:
+        fanned = fanout.weighted_fanout(spark.read.parquet(path), weights)
+        assert _most_in_a_task(fanned) < 50_000
+    finally:
+        for name in splits:
+            spark.conf.unset(name)
+
+
 def test_weighted_fanout(spark):
     reading = spark.createDataFrame([(7, "ignored", 1950, None)], POINTS)
     weights = spark.createDataFrame([("a", 10), ("b", 50), ("c", 80), ("d", 0), ("e", -3)], "key string, weight int")
