@@ -33,9 +33,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(want)
 
 
-def dealt(df: DataFrame, task_rows: int, *by: str) -> DataFrame:
-    """``df`` dealt out by the columns ``by``, in partitions of about ``task_rows`` rows at most, and one a core at least."""
-    tasks = max(1, -(-df.count() // task_rows))
+def dealt(df: DataFrame, task_rows: int, *by: str, counted: DataFrame | None = None) -> DataFrame:
+    """``df`` dealt out by the columns ``by``, in partitions of about ``task_rows`` rows at most, and one a core at least.
+
+    ``counted`` are the rows to count, if not those of ``df`` itself.
+    """
+    tasks = max(1, -(-(df if counted is None else counted).count() // task_rows))
     try:
         tasks = max(tasks, df.sparkSession.sparkContext.defaultParallelism)
     except (PySparkNotImplementedError, AttributeError):  # a remote (Connect) session cannot report its cores

@@ -2,11 +2,13 @@
 
 Numbering rows per key is a running count, and a plain window partitioned by
 key sends a whole key to one task; a hot key holding a third of the data would
-then sit in one task. Instead rows are cut into (key, block) groups by
-``seq`` range. One small aggregate counts rows per group, a window over those
+then sit in one task. Instead the rows of busy keys are cut into (key, block)
+groups by ``seq`` range. An aggregate counts rows per group, a window over those
 counts gives each group its starting offset, and a second window numbers the
-rows inside each group. Groups are dealt over as many tasks as the number of
-rows asks for, so what a task sorts at once doesn't grow with the table.
+rows inside each group. Other keys are a group each and need no counts, which
+would be nearly as many as rows where many keys share a long range of ``seq``.
+Groups are dealt over as many tasks as the number of rows asks for, so what a
+task sorts at once doesn't grow with the table.
 """
 
 from __future__ import annotations
@@ -33,22 +35,27 @@ def with_row_index(points: DataFrame, order: str = "seq", key_col: str | None =
     is meant for orders where such rows are identical copies. ``key_col=None``
     numbers the whole frame as one series, still block by block.
     """
-    blocked = points.withColumn("__block", floor_to(F.col(order), block_size))
+    block = floor_to(F.col(order), block_size)
     if key_col is None:
-        part = ["__block"]
+        part, blocked = ["__block"], points.withColumn("__block", block)
+        cut = blocked
     else:
-        blocked = blocked.withColumns({
+        keys, part = ["__k", "__kn"], ["__k", "__kn", "__block"]
+        keyed = points.withColumns({
             "__kn": F.col(key_col).isNull(),
             "__k": F.coalesce(F.col(key_col), F.lit(_NULL_KEY)),
         })
-        part = ["__k", "__kn", "__block"]
-    counts = blocked.groupBy(*part).agg(F.count(F.lit(1)).alias("__n"))
+        busy = F.broadcast(keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+                           .where(F.col("__n") > min(block_size, TASK_ROWS)).select(*keys, F.lit(True).alias("__busy")))
+        blocked = keyed.join(busy, keys, "left").withColumn("__block", F.when(F.col("__busy"), block).otherwise(0)).drop("__busy")
+        cut = keyed.join(busy, keys, "left_semi").withColumn("__block", block)
+    counts = cut.groupBy(*part).agg(F.count(F.lit(1)).alias("__n"))
     series = Window.partitionBy(*part[:-1]).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*part, F.coalesce(F.sum("__n").over(series), F.lit(0)).alias("__offset"))
-    numbered = dealt(blocked, TASK_ROWS, *part).join(offsets, on=part, how="inner")
+    numbered = dealt(blocked, TASK_ROWS, *part, counted=points).join(offsets, on=part, how="left")
     in_block = Window.partitionBy(*part).orderBy(F.col(order))
     return (numbered
-            .withColumn(out, F.col("__offset") + F.row_number().over(in_block) - 1)
+            .withColumn(out, F.coalesce("__offset", F.lit(0)) + F.row_number().over(in_block) - 1)
             .drop("__block", "__kn", "__k", "__offset"))
 
 
