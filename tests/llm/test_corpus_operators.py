@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from signalframe.llm import decontamination, mixing, neighbours, pseudonyms, quality, quotations, repeats, scoring, simhash, tokens
 from signalframe.session import new_job_dir
@@ -65,6 +66,14 @@ def test_leaks(spark, docs, none):
     assert decontamination.remove_leaks(docs, items).count() == docs.count() - 6
 
 
+def test_windows_compared_by_a_task_do_not_grow_with_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "TASK_WINDOWS", 100)
+    texts = spark.range(2000).selectExpr("id as doc_id", "concat('a copied text ', id) as text")
+    windows = texts.selectExpr("doc_id", "xxhash64(text) as version", "1L as item_id", "0 as first_word")
+    together = decontamination._with_words(windows, texts).where("size(w) = 4").groupBy(F.spark_partition_id()).count()
+    assert tuple(together.agg(F.sum("count"), F.max("count") < 300).first()) == (2000, True)
+
+
 def test_leaks_with_reordered_parts(spark):
     """All windows of a document against the item, by brute force."""
     def shingles(words):
