@@ -96,8 +96,7 @@ def test_rows_numbered_by_a_task_do_not_grow_with_the_table(spark, monkeypatch):
 
 def test_a_key_with_few_rows_is_numbered_as_one_group(spark):
     points = spark.range(1000).selectExpr("id * 100000 as seq", "cast(id % 50 as string) as key", "id as ts_ms", "0D as value")
-    tasks = phase.cycle_phase(points).groupBy("key").agg(F.countDistinct(F.spark_partition_id()).alias("n"))
-    assert [tuple(r) for r in tasks.agg(F.count("key"), F.max("n")).collect()] == [(50, 1)]
+    assert phase.cycle_phase(points).select("key", F.spark_partition_id()).distinct().count() == 50
 
 
 def test_fanout_deals_out_the_rows_of_one_row_group(spark, tmp_path):
