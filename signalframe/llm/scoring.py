@@ -156,7 +156,7 @@ class Codes:
                 at = len(leaves) + node
             lengths.append(len(nodes) - before)
         size = np.array(lengths, np.int64)
-        return np.cumsum(size) - size, size, np.array(nodes, np.int64), np.array(bits, np.int8), _stored(odds)
+        return np.cumsum(size) - size, size, np.array(nodes, np.int32), np.array(bits, np.int8), _stored(odds)
 
     @property
     def sizes(self) -> list[int]:
@@ -190,7 +190,7 @@ class Codes:
         lengths = size[numbers]
         token = np.repeat(np.arange(len(numbers)), lengths)
         at = np.arange(len(token)) + np.repeat(first[numbers] - (np.cumsum(lengths) - lengths), lengths)
-        node = nodes.take(at)
+        node = nodes.take(at).astype(np.int64)
         return token, bits.take(at), [node, ((latest - 1) << CODE_BITS).take(token) + node,
                                       _slots(((before << CODE_BITS).take(token) + node).view(np.uint64), self.table_bits)]
 
@@ -371,6 +371,15 @@ def count_words(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("count").alias("count")))
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """32-bit counts, compressed; their first bytes come first, then all second ones and so on, most of which are zero."""
+    return zstandard.compress(np.ascontiguousarray(counts.view(np.uint8).reshape(-1, 4).T).tobytes(), level=1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+
+
 def _sums(rows: DataFrame, decide: Callable[[pa.Array, int], Iterator[Decisions]], size: int,
           finish: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[int, bytes]]:
     """How often each answer was right in each of ``size`` slots, over all decisions that ``decide`` finds in the one column of ``rows``.
@@ -386,11 +395,10 @@ def _sums(rows: DataFrame, decide: Callable[[pa.Array, int], Iterator[Decisions]
                 for _, bit, slots in decide(batch.column(0), half):
                     for slot in slots:
                         np.add.at(counts, 2 * slot + bit, np.int32(1))
-            pack = zstandard.ZstdCompressor(level=1).compress
             for number, part in enumerate(counts.reshape(size >> PART_BITS, -1)):
                 if part.any():
                     yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([half], pa.int32()),
-                                                      pa.array([pack(part.tobytes())], pa.binary())], ["part", "half", "counts"])
+                                                      pa.array([_packed(part)], pa.binary())], ["part", "half", "counts"])
         return count
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -398,7 +406,7 @@ def _sums(rows: DataFrame, decide: Callable[[pa.Array, int], Iterator[Decisions]
         for batch in batches:
             for number, half, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
                 halves = sums.setdefault(number, np.zeros((2, 2 << PART_BITS), np.int64))
-                halves[half] += np.frombuffer(zstandard.decompress(packed.as_py()), np.int32)
+                halves[half] += _unpacked(packed.as_py())
         for number, halves in sums.items():
             yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([finish(halves).tobytes()], pa.binary())], ["part", "sums"])
 
@@ -438,6 +446,7 @@ def _fitted(rows: DataFrame, decide: Callable[[pa.Array], Iterator[Decisions]],
     counts = np.zeros((mixer.cells >> PART_BITS, 2 << PART_BITS), np.int64)
     for part, found in _sums(rows, in_cells, mixer.cells, lambda halves: halves.sum(axis=0)):
         counts[part] = np.frombuffer(found, np.int64)
+    shared.destroy()  # else every worker's copy stays on its disk
     mixer.fit(counts)
     return mixer
 
@@ -474,6 +483,7 @@ def train_text_model(docs: DataFrame) -> tuple[TextModel, DataFrame]:
 
     texts = docs.select(F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     by_code = _fitted(texts, in_texts, codes.sizes, TOKEN_BLOCK, [codes.paths[4]])
+    shared.destroy()
     by_letter = _fitted(counts.where("length(word) > 0").select("word"), in_words, LETTER_SIZES, LETTER_BLOCK, [])
     return TextModel(codes, by_code, by_letter, tokens, distinct, once), counts
 

@@ -12,6 +12,8 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+import zstandard
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from signalframe.llm import decontamination, mixing, neighbours, pseudonyms, quality, quotations, repeats, scoring, simhash, tokens
@@ -136,6 +138,24 @@ def test_first_weights_are_fitted_on_all_texts_and_words(spark, monkeypatch):
     assert fitted == [len(codes.decisions(tokens.numbers, tokens.starts)[0]), 8 * sum(len(w) + 1 for w in words)]
 
 
+def test_training_takes_back_what_it_sent_to_workers(spark, docs, monkeypatch):
+    """Each worker keeps a copy on its disk until then."""
+    sent, send = [], SparkContext.broadcast
+    monkeypatch.setattr(SparkContext, "broadcast", lambda context, value: sent.append(send(context, value)) or sent[-1])
+    scoring.train_text_model(docs)
+    assert len(sent) == 3
+    for broadcast in sent:
+        with pytest.raises(FileNotFoundError):
+            broadcast.value
+
+
+def test_packed_counts_are_small_and_read_back():
+    counts = np.append(np.random.default_rng(1).poisson(0.4, 1 << 17), [256, 70_000, 2 ** 31 - 1]).astype(np.int32)
+    packed = scoring._packed(counts)
+    assert scoring._unpacked(packed).tolist() == counts.tolist()
+    assert len(packed) < 0.8 * len(zstandard.compress(counts.tobytes(), level=1))
+
+
 def test_words_are_read_like_plain_splitting():
     texts = [(t or "").encode() for t in TEXTS] + [b" lead", b"a\x0bb\x0cc\r", b"\x1cone\x85word"]
     known = [b"ka", *sorted({w for t in texts for w in scoring.words_of(t)})[::2]]
