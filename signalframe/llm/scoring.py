@@ -65,7 +65,7 @@ SPELLED = 4000
 STEPS = {3: 4, 4: 8}
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_GATE = np.array([(o != 0) + (abs(o) >= SURE * SCALE) for o in np.arange(256).astype(np.uint8).view(np.int8).astype(int)], np.int64)
+_GATE = np.array([(o != 0) + (abs(o) >= SURE * SCALE) for o in np.arange(256).astype(np.uint8).view(np.int8).astype(int)], np.uint8)
 
 #: Decisions of some texts or words: whose each is, its answer, and its slot in each table.
 Decisions = tuple[np.ndarray, np.ndarray, list[np.ndarray]]
@@ -74,7 +74,7 @@ Decisions = tuple[np.ndarray, np.ndarray, list[np.ndarray]]
 def _slots(key: np.ndarray, bits: int) -> np.ndarray:
     key = key * _MIX
     key ^= key >> np.uint64(32)
-    return ((key * _MIX) >> np.uint64(64 - bits)).astype(np.int64)
+    return ((key * _MIX) >> np.uint64(64 - bits)).view(np.int64)
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -124,12 +124,13 @@ class Codes:
     table_bits: int = MIN_TABLE_BITS
 
     @cached_property
-    def hashes(self) -> tuple[np.ndarray, np.ndarray]:
-        """The words' hashes in ascending order, and their numbers."""
+    def hashes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The words' hashes in ascending order, their numbers, and the place of the first hash for each value of the leading bits."""
         text, high = np.frombuffer(b"".join(self.words) + b" ", np.uint8), np.cumsum([len(w) for w in self.words], dtype=np.int64)
         found = _word_hashes(text, np.append(0, high)[:-1], high)
         order = np.argsort(found)
-        return np.append(found[order], np.uint64(2 ** 64 - 1)), np.append(order + 1, 0)
+        leading = np.arange(1 << CODE_BITS, dtype=np.uint64) << np.uint64(64 - CODE_BITS)
+        return np.append(found[order], np.uint64(2 ** 64 - 1)), np.append(order + 1, 0), np.append(np.searchsorted(found[order], leading), len(order))
 
     @cached_property
     def paths(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -173,9 +174,11 @@ class Codes:
         borders = np.cumsum([0, *(len(t) + 1 for t in texts)])
         ends = np.searchsorted(low, borders[1:])  # an end mark, an empty word, follows each text's words
         low, high = np.insert(low, ends, 0), np.insert(high, ends, 0)
-        hashes, numbers = self.hashes
+        hashes, numbers, first = self.hashes
         found = _word_hashes(raw, low, high)
-        at = np.searchsorted(hashes[:-1], found)
+        at = first.take((found >> np.uint64(64 - CODE_BITS)).view(np.int64))
+        for _ in range(np.diff(first).max()):  # few hashes share their leading bits, so this is faster than a binary search
+            at += hashes.take(at) < found
         return Tokens(np.where(hashes.take(at) == found, numbers.take(at), 0), np.append(0, ends + np.arange(1, len(texts) + 1))[:-1], joined, low, high)
 
     def decisions(self, numbers: np.ndarray, starts: np.ndarray) -> Decisions:
@@ -280,24 +283,30 @@ class Mixer:
         """Log probability of each item, a text or a word; ``starts`` are their first places of ``n``."""
         place, bit, slots = decisions
         odds, gate = self._known(slots)
-        item, gates = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, n))), len(self.weights)
-        block = np.log2((np.arange(n) - starts[item]) // self.block + 1).astype(np.int8)
-        cell, sign, edges = (item * gates).take(place) + gate, (1 - 2 * bit).astype(np.float32), np.array([0, len(place)])
-        if block.any():  # decisions in the order of their blocks
-            of = block.take(place)
-            order, edges = np.argsort(of, kind="stable"), np.append(0, np.cumsum(np.bincount(of)))
-            cell, sign, odds = cell.take(order), sign.take(order), [o.take(order) for o in odds]
-        total, weights = np.zeros(len(starts)), np.tile(self.weights.T / np.float32(SCALE), (1, len(starts)))  # a set for each text
-        for low, high in zip(edges, edges[1:]):
-            cells, values = cell[low:high], [o[low:high] for o in odds]
-            mixed = sum(w.take(cells) * v for w, v in zip(weights, values))
+        items, gates = len(starts), len(self.weights)
+        item, cells = np.repeat(np.arange(items), np.diff(np.append(starts, n))), items * gates
+        block = np.log2((np.arange(n) - starts[item]) // self.block + 1).astype(np.uint8)
+        # Decisions are put in runs that share block, gate and item, and so their weights. They come in the order of items.
+        part = (block * gates).take(place) + gate
+        order, run = np.argsort(part, kind="stable"), part.astype(np.int64) * items + item.take(place)
+        sign, odds = (1 - 2 * bit).astype(np.float32).take(order), [o.take(order) for o in odds]
+        times = np.bincount(run)
+        runs = np.flatnonzero(times)
+        edges = np.append(0, np.cumsum(times[runs]))
+        total, weights = np.zeros(items), np.repeat(self.weights.T / np.float32(SCALE), items, axis=1)  # a set for each text
+        borders = np.searchsorted(runs, np.arange(int(block.max()) + 2) * cells)
+        for first, last in zip(borders, borders[1:]):
+            low, high = edges[first], edges[last]
+            cell, at, many = runs[first:last] % cells, edges[first:last] - low, times[runs[first:last]]
+            values = [o[low:high] for o in odds]
+            mixed = sum(np.repeat(w[cell], many) * v for w, v in zip(weights, values))
             wrong = np.exp(np.clip(sign[low:high] * mixed, -30, 30))  # odds of the wrong answer
-            total -= np.bincount(cells, np.log1p(wrong), len(starts) * gates).reshape(-1, gates).sum(axis=1)
+            total -= np.bincount(cell % items, np.add.reduceat(np.log(1 + wrong), at, dtype=np.float64), items)
             if high < len(place):
                 error = -sign[low:high] * (wrong / (1 + wrong))
-                step = RATE / SCALE ** 2 / np.sqrt(np.maximum(1, np.bincount(cells, minlength=len(starts) * gates)))
+                step = RATE / SCALE ** 2 / np.sqrt(many)
                 for w, v in zip(weights, values):
-                    w += np.bincount(cells, error * v, len(starts) * gates) * step
+                    w[cell] += np.add.reduceat(error * v, at, dtype=np.float64) * step
         return total
 
 
