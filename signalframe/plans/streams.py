@@ -291,8 +291,7 @@ def publish_then_store_channels(spark: SparkSession, tables: str, job_dir: str |
     source = _readings(spark, tables).where(F.col("key") == F.lit(SOURCE_KEY))
     run_to_end(publish_channels(source, f"{job_dir}/topic", f"{job_dir}/checkpoint/producer", trigger=DRAIN))
     job = FeedJob(SharedStore(spark, store_dir or f"{job_dir}/store"), f"{job_dir}/consumer", DRAIN, block=DEFAULT_BLOCK)
-    for output in (job.store_raw, job.store_sums):
-        run_to_end(output(published_points(spark, f"{job_dir}/topic")))
+    run_to_end(job.store_sums(published_points(spark, f"{job_dir}/topic"), with_raw=True))
     job.store_open_sums()
     return job.store.points().select(*STORED_COLUMNS)
 

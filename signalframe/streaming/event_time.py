@@ -43,6 +43,8 @@ SUM_COLUMNS = ["key", "window_start_ms", "ts_ms", "value"]
 
 #: Stores sums (key, ts_ms, value) under a write number: later emissions have larger ones.
 Sink = Callable[[DataFrame, int], None]
+#: Handles the rows of a micro-batch, given its id.
+BatchHandler = Callable[[DataFrame, int], None]
 
 
 def _order_value(order: Sequence[str]) -> Column:
@@ -61,16 +63,19 @@ class PerRowWatermarkSums:
     """Handles the micro-batches of one job; see ``per_row_watermark_sums``."""
 
     def __init__(self, path: str, order: Sequence[str], block_of: Callable[[], Column], size_ms: int = 1000,
-                 delay_ms: int = 1000, copies_share_order: bool = False, sink: Sink | None = None, late_only: bool = False):
+                 delay_ms: int = 1000, copies_share_order: bool = False, sink: Sink | None = None, late_only: bool = False,
+                 first: BatchHandler | None = None):
         self.path, self.order, self.block_of = path, list(order), block_of
         self.size_ms, self.delay_ms, self.copies = size_ms, delay_ms, copies_share_order
-        self.sink, self.late_only = sink, late_only
+        self.sink, self.late_only, self.first = sink, late_only, first
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         state = batch_table(spark, f"{self.path}/state", batch_id - 1)
         before = None if state is None else state.first()["max_ts"]
         batch = batch.persist()
+        if self.first:
+            self.first(batch, batch_id)
         marked = with_watermark_before(batch, block_of=self.block_of(), order=self.order,
                                        delay_ms=self.delay_ms, copies_share_order=self.copies)
         if before is not None:
@@ -117,15 +122,18 @@ def _store_folder(path: str) -> Sink:
 def per_row_watermark_sums(points: DataFrame, path: str, checkpoint: str, *, order: Sequence[str],
                            block_of: Callable[[], Column], size_ms: int = 1000, delay_ms: int = 1000,
                            copies_share_order: bool = False, store_path: str | None = None, sink: Sink | None = None,
-                           late_only: bool = False, trigger: dict | None = None) -> StreamingQuery:
+                           late_only: bool = False, first: BatchHandler | None = None,
+                           trigger: dict | None = None) -> StreamingQuery:
     """Start the job on a stream of points (key, ts_ms, value and the ``order`` columns).
 
     ``block_of`` builds the block index of a row (see ``lateness.block_index``);
     with ``store_path`` or ``sink`` the emitted sums are also stored.
-    ``late_only`` reports the late rows and leaves out the sums.
+    ``late_only`` reports the late rows and leaves out the sums. ``first`` gets
+    each batch before that, for an output that needs the same points: they are
+    then read once for both.
     """
     handler = PerRowWatermarkSums(path, order, block_of, size_ms, delay_ms, copies_share_order,
-                                  _store_folder(store_path) if store_path else sink, late_only)
+                                  _store_folder(store_path) if store_path else sink, late_only, first)
     writer = points.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler)
     if trigger:
         writer = writer.trigger(**trigger)

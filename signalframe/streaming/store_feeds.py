@@ -4,7 +4,8 @@ A topic is decoded once, into a folder that also holds its quarantine. Every
 output then reads the decoded feed as a stream of its own, with its own saved
 progress, so one can be stopped, resumed or added without the others. All go to
 the same store under one job number, which a resumed job keeps: what is written
-twice is the same write.
+twice is the same write. Published text is not stored decoded, so the outputs
+that follow it share one reading and its progress.
 
 Records have an order of arrival, ``seq`` and, among equal ones, ``place``.
 """
@@ -103,21 +104,25 @@ class FeedJob:
         writer = frame.writeStream.option("checkpointLocation", f"{self.job_dir}/checkpoint/{name}").foreachBatch(handle)
         return (writer.trigger(**self.trigger) if self.trigger else writer).start()
 
+    def _write_raw(self, batch: DataFrame, batch_id: int) -> None:
+        self.store.write(batch, RAW, job=self.number, writer="raw", place=F.col("place"))
+
     def store_raw(self, points: DataFrame) -> StreamingQuery:
         """Each point as ``sensors``; a later arrival at the same key and time replaces the earlier."""
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            self.store.write(batch, RAW, job=self.number, writer="raw", place=F.col("place"))
-
-        return self._start(points, "raw", handle)
+        return self._start(points, "raw", self._write_raw)
 
     def _sink(self, sums: DataFrame, number: int) -> None:
         self.store.write(sums, SUMMED, job=self.number, writer="sums", seq=F.lit(number))
 
-    def store_sums(self, points: DataFrame) -> StreamingQuery:
-        """Late-aware one-second sums as ``summedSensors``, each once its window has closed."""
+    def store_sums(self, points: DataFrame, with_raw: bool = False) -> StreamingQuery:
+        """Late-aware one-second sums as ``summedSensors``, each once its window has closed.
+
+        ``with_raw`` also does what ``store_raw`` does, from the same reading of ``points``.
+        """
         return event_time.per_row_watermark_sums(
             points, f"{self.job_dir}/sums", f"{self.job_dir}/checkpoint/sums", order=["seq", "place"],
-            block_of=lambda: block_index(F.col("seq"), self.block), sink=self._sink, trigger=self.trigger)
+            block_of=lambda: block_index(F.col("seq"), self.block), sink=self._sink,
+            first=self._write_raw if with_raw else None, trigger=self.trigger)
 
     def store_open_sums(self) -> None:
         """At the end of input: store the sums of the windows still open."""

@@ -385,3 +385,34 @@ def test_consumer_reads_each_published_record_once(spark, monkeypatch):
     run_to_end(store_feeds.publish_channels(landing.stream(), out, cp, trigger=DRAIN))
     last = consume()
     assert last["summedSensors", "door", 3000] == 1.0 and last["sensors", "temp", 9000] == 0.6
+
+
+def test_raw_points_and_sums_from_one_reading(spark):
+    # Made-up points: a null key, a null value, a repeated row, a replaced one and a late one.
+    schema = "seq long, place long, key string, ts_ms long, value double"
+    rows = [(0, 0, "k", 10_100, 1.0), (1, 0, None, 10_200, 2.0), (2, 0, "k", 10_300, None), (3, 0, "k", 10_100, 4.0),
+            (3, 0, "k", 10_100, 4.0), (4, 0, "k", 15_000, 8.0), (5, 0, "k", 10_900, 16.0), (6, 0, "", 15_000, float("nan"))]
+    landing, root = Landing(spark, schema), tempfile.mkdtemp(prefix="one-reading-")
+
+    def stored(name: str, together: bool) -> list[tuple]:
+        job = store_feeds.FeedJob(SharedStore(spark, f"{root}/{name}-store"), f"{root}/{name}", DRAIN, block=3)
+        if not together:
+            run_to_end(job.store_raw(landing.stream()))
+        run_to_end(job.store_sums(landing.stream(), with_raw=together))
+        job.store_open_sums()
+        return rows_of(job.store.points().select("measurement", "key", "ts_ms", "value"))
+
+    for part in (rows[:4], rows[4:]):
+        landing.land(part)
+        got = stored("together", True)
+        assert_same_rows(got, stored("apart", False), tol=0)
+    assert ("sensors", "k", 10_900, 16.0) in got and ("summedSensors", None, 10_200, 2.0) in got
+
+
+def test_published_channels_are_read_back_once(spark, small, monkeypatch):
+    from signalframe.plans import streams
+    readings = []
+    monkeypatch.setattr(streams, "published_points", lambda *a: readings.append(a) or store_feeds.published_points(*a))
+    stored = streams.publish_then_store_channels(spark, small)
+    assert {r[0] for r in stored.select("measurement").distinct().collect()} == {"sensors", "summedSensors"}
+    assert len(readings) == 1
