@@ -19,13 +19,24 @@ from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame
 
 
+def _planned_partitions(df: DataFrame) -> int:
+    """The partitions ``df`` is planned to have.
+
+    An adaptive plan runs its shuffles before it gives out an RDD. Behind a
+    shuffle the number is therefore taken from the plan.
+    """
+    plan = df._jdf.queryExecution().executedPlan()
+    planned = plan.initialPlan().outputPartitioning().numPartitions() if plan.nodeName() == "AdaptiveSparkPlan" else 0
+    return planned or df.rdd.getNumPartitions()
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """``df`` with at least ``min_partitions`` partitions (default: the cluster's parallelism)."""
     if df.isStreaming:
         return df
     try:
         want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        have = df.rdd.getNumPartitions()
+        have = _planned_partitions(df)
     except (PySparkNotImplementedError, AttributeError):  # a remote (Connect) session cannot report partitions
         return df
     if have >= want:
@@ -33,14 +44,19 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(want)
 
 
+def tasks_for(df: DataFrame, rows: int, task_rows: int) -> int:
+    """Tasks for ``rows`` rows of ``df``: of about ``task_rows`` at most, and one a core at least."""
+    tasks = max(1, -(-rows // task_rows))
+    try:
+        return max(tasks, df.sparkSession.sparkContext.defaultParallelism)
+    except (PySparkNotImplementedError, AttributeError):  # a remote (Connect) session cannot report its cores
+        return tasks
+
+
 def dealt(df: DataFrame, task_rows: int, *by: str, counted: DataFrame | None = None) -> DataFrame:
     """``df`` dealt out by the columns ``by``, in partitions of about ``task_rows`` rows at most, and one a core at least.
 
     ``counted`` are the rows to count, if not those of ``df`` itself.
     """
-    tasks = max(1, -(-(df if counted is None else counted).count() // task_rows))
-    try:
-        tasks = max(tasks, df.sparkSession.sparkContext.defaultParallelism)
-    except (PySparkNotImplementedError, AttributeError):  # a remote (Connect) session cannot report its cores
-        pass
-    return df.repartition(tasks, *by)
+    rows = (df if counted is None else counted).count()
+    return df.repartition(tasks_for(df, rows, task_rows), *by)

@@ -27,7 +27,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from signalframe.operators import gain
 from signalframe.operators.lateness import DEFAULT_BLOCK, block_index
-from signalframe.operators.phase import with_row_index
+from signalframe.operators.parallel import tasks_for
+from signalframe.operators.phase import TASK_ROWS, with_row_index
 from signalframe.sources.lines import classify_control_lines
 from signalframe.streaming.event_time import PerRowWatermarkSums
 from signalframe.streaming.io import batch_table, latest_state, write_batch, write_state
@@ -49,12 +50,13 @@ def _start(frame: DataFrame, handle, checkpoint: str, trigger: dict | None) -> S
 
 def cycle_phase(points: DataFrame, path: str, checkpoint: str, n: int = 10,
                 then: Callable[[DataFrame], DataFrame] | None = None,
-                trigger: dict | None = None, fmt: str = "parquet") -> StreamingQuery:
+                trigger: dict | None = None, fmt: str = "parquet", in_order: bool = False) -> StreamingQuery:
     """Cycle phase per key with the row count carried between batches.
 
     Rows go to ``path/rows`` (seq, key, ts_ms, value and position, the row's
     place in its key's series, after ``then`` if given), counts per key to
-    ``path/state``.
+    ``path/state``. With ``in_order``, a batch's files in name order hold each
+    series by position, and ``then`` gets the rows in that order.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -69,6 +71,11 @@ def cycle_phase(points: DataFrame, path: str, checkpoint: str, n: int = 10,
         else:
             indexed = indexed.withColumn("__start", F.lit(0).cast("long"))
         position = F.coalesce(F.col("__start"), F.lit(0)) + F.col("__i")
+        if in_order:  # positions leave no gaps, so equal shares of them need no look at the rows first
+            total = max(1, rows.count())
+            tasks = tasks_for(rows, total, TASK_ROWS)
+            share = (F.col("__i") * F.lit(tasks) / F.lit(total)).cast("int")
+            indexed = indexed.repartitionById(tasks, share).sortWithinPartitions("__i")
         phased = indexed.select("seq", "key", "ts_ms", position.alias("position"),
                                 (F.pmod(position, F.lit(n)).cast("double") / F.lit(float(n))).alias("value"))
         write_batch(then(phased) if then else phased, f"{path}/rows", batch_id, fmt)

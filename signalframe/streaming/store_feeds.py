@@ -66,11 +66,10 @@ def publish_channels(points: DataFrame, path: str, checkpoint: str, n: int = 10,
     def records(phased: DataFrame) -> DataFrame:
         channel = F.array_position(F.array(*map(F.lit, CHANNEL_KEYS)), F.col("key")) - 1
         encoded, _ = encode_reading_lines(expand_channels(phased, level=level, keep=("seq", "ts_ms", "position")))
-        return (encoded.select((F.col("position") * len(CHANNEL_KEYS) + channel).alias("offset"), F.col("key").alias("record_key"),
-                               "line", "seq", F.current_timestamp().alias("published_at"))
-                .repartitionByRange("offset").sortWithinPartitions("offset"))
+        return encoded.select((F.col("position") * len(CHANNEL_KEYS) + channel).alias("offset"), F.col("key").alias("record_key"),
+                              "line", "seq", F.current_timestamp().alias("published_at"))
 
-    return batchwise.cycle_phase(points, path, checkpoint, n=n, then=records, trigger=trigger, fmt="json")
+    return batchwise.cycle_phase(points, path, checkpoint, n=n, then=records, trigger=trigger, fmt="json", in_order=True)
 
 
 def published_lines(spark: SparkSession, path: str) -> DataFrame:

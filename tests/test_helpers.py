@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from signalframe.operators.parallel import spread
 from signalframe.session import new_job_dir, shared_dir
 from signalframe.streaming.io import latest_run_folders
@@ -15,6 +17,12 @@ def test_spread_only_narrow_inputs(spark):
     assert sorted(r[0] for r in spread(narrow).collect()) == list(range(100))
 
 
+def test_spread_does_not_run_a_shuffle_to_count_its_partitions(spark):
+    fails = F.when(F.col("id") >= 0, F.raise_error(F.lit("the rows were computed")).cast("long"))
+    dealt_out = spark.range(100).withColumn("x", fails).repartition(spark.sparkContext.defaultParallelism, "x")
+    assert spread(dealt_out) is dealt_out
+
+
 def test_shared_dir_comes_from_the_session(spark):
     root = shared_dir(spark)
     assert root.endswith(spark.sparkContext.getCheckpointDir().rstrip("/").split("/")[-1])

@@ -387,6 +387,27 @@ def test_consumer_reads_each_published_record_once(spark, monkeypatch):
     assert last["summedSensors", "door", 3000] == 1.0 and last["sensors", "temp", 9000] == 0.6
 
 
+def test_channels_are_computed_once_and_published_in_order(spark, monkeypatch):
+    monkeypatch.setattr(batchwise, "TASK_ROWS", 10)
+    computed, expand = spark.sparkContext.accumulator(0), store_feeds.expand_channels
+    count = F.udf(lambda i: computed.add(1) or i, "long").asNondeterministic()
+    monkeypatch.setattr(store_feeds, "expand_channels", lambda phased, **how: expand(
+        phased.withColumn("position", count("position")), **how))
+    landing = Landing(spark, POINTS)
+    out, cp = _out()
+    # Made-up points: some come twice, some have no time, and they land out of order.
+    rows = [(i // 2 if i < 20 else i, "src", None if i % 7 == 0 else 1000 + i, 0.0) for i in range(95)]
+    landing.land(rows[60:10:-1] + rows[:11])
+    landing.land(rows[61:])
+    run_to_end(store_feeds.publish_channels(landing.stream(), out, cp, trigger=DRAIN))
+    assert computed.value == 95
+    published = spark.read.json(f"{out}/rows").select("batch_id", F.input_file_name().alias("file"), "offset", "seq").collect()
+    in_files = sorted(published, key=lambda r: (r["batch_id"], r["file"].rsplit("/", 1)[1]))
+    assert [r["offset"] for r in in_files] == list(range(3 * 95))
+    assert [r["seq"] for r in in_files[::3]] == sorted(r[0] for r in rows)
+    assert len({r["file"] for r in in_files if r["batch_id"] == 0}) == 7
+
+
 def test_raw_points_and_sums_from_one_reading(spark):
     # Made-up points: a null key, a null value, a repeated row, a replaced one and a late one.
     schema = "seq long, place long, key string, ts_ms long, value double"
