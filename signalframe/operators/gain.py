amplified_window_sum_stream: leave the readings in place while few controls are known

Symptom: Each batch was read again for every step that needs its controls, and its readings were shuffled twice just to look up their gain.
Evidence: The controls were a filter over the whole batch. Spark guessed them to be as large as the batch, so it planned sort-merge joins for some ten thousand rows.
Fix: The controls are picked out of a batch once and kept until its output is written. They are counted anyway, and up to 131,072 of them are now broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1858 -> 1748 s, shuffle 2.84 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 15.89 -> 10.18 GB, longest task 64 -> 43 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 8908 -> 9641 s, shuffle 24.98 -> 24.98 GB, spill 1.94 -> 1.93 GB, read 94.53 -> 64.95 GB, longest task 261 -> 396 s, peak JVM execution memory of a task 537 -> 604 MB; with hot keys, at 1 GB of input CPU 1980 -> 1436 s, shuffle 2.77 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 15.58 -> 10.03 GB, longest task 114 -> 39 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -9,9 +9,9 @@ first times. A reading finds its node level by level with plain equi-joins and
 searches each run by halving.
 
 Keys with up to ``RUN`` controls need one join, keys with a million two. The
-readings are read once. Spark broadcasts the nodes while they are small, and
-then the readings are not shuffled at all; beyond that it shuffles both sides
-and splits hot keys like in any other join.
+readings are read once. The controls are counted first: up to ``FEW`` of them
+are broadcast, and then the readings are not shuffled at all. Beyond that Spark
+may shuffle both sides and splits hot keys like in any other join.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ DEFAULT_GAIN = 0.0
 RUN = 1024
 #: Time that the lowest nodes span once there are several levels; a node above spans ``RUN`` of them.
 LEAF_SPAN = 60_000
+#: Controls that are broadcast: some 10 MB of nodes at most, which Spark's own estimate puts far too high.
+FEW = 1 << 17
 # Halving steps that search a run of up to 65,535 times: more than a lowest node can hold.
 _STEPS = [1 << i for i in range(15, -1, -1)]
 
@@ -47,7 +49,7 @@ def _levels(controls: DataFrame, run: int, leaf_span: int) -> list[DataFrame]:
                .agg(F.max_by("amplitude", "seq").alias("found")))
     largest = entries.groupBy("__key").agg(
         F.count(F.lit(1)).alias("n"), F.min("start").alias("first"), F.max("start").alias("last"))
-    most, first, last = largest.agg(F.max("n"), F.min("first"), F.max("last")).first()
+    total, most, first, last = largest.agg(F.sum("n"), F.max("n"), F.min("first"), F.max("last")).first()
     levels, span = [], leaf_span
     while (most or 0) > run:
         nodes = _runs(entries.withColumn("__node", floor_to(F.col("start"), span)), ["__key", "__node"])
@@ -55,7 +57,8 @@ def _levels(controls: DataFrame, run: int, leaf_span: int) -> list[DataFrame]:
         entries = nodes.select("__key", F.get("__run", F.lit(0))["start"].alias("start"), F.col("__node").alias("found"))
         most = min(most, (last - first) // span + 2)
         span *= run
-    return [_runs(entries, ["__key"]), *reversed(levels)]
+    levels.append(_runs(entries, ["__key"]))
+    return [F.broadcast(nodes) if (total or 0) <= FEW else nodes for nodes in reversed(levels)]
 
 
 def _last_at(time: Column) -> Column:

@@ -19,7 +19,8 @@ first time.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,15 +103,25 @@ class GainState:
     def __init__(self, path: str, keep: int):
         self.path, self.keep = path, keep
 
-    def scale(self, readings: DataFrame, controls: DataFrame, batch_id: int, arrival: str) -> DataFrame:
-        """``readings`` scaled by the gain of their key at ``arrival``; controls (seq, key, ts_ms, amplitude) come first on a tie."""
+    @contextmanager
+    def scale(self, readings: DataFrame, controls: DataFrame, batch_id: int, arrival: str) -> Iterator[DataFrame]:
+        """``readings`` scaled by the gain of their key at ``arrival``; controls (seq, key, ts_ms, amplitude) come first on a tie.
+
+        The few controls are picked out of the batch once and kept until the
+        scaled readings are written. Their size is then known before the join,
+        so that Spark can broadcast them and leave the readings where they are.
+        """
         known = controls.select("seq", "key", "ts_ms", "amplitude")
         carried = previous_state(readings.sparkSession, self.path, batch_id)
         if carried is not None:
             known = known.unionByName(carried)
-        last = readings.agg(F.max(arrival)).first()[0]
-        write_state(known if last is None else self._needed(known, last - self.keep), self.path, batch_id)
-        return gain.amplify(readings, known, time_col=arrival)
+        known = known.persist()
+        try:
+            last = readings.agg(F.max(arrival)).first()[0]
+            write_state(known if last is None else self._needed(known, last - self.keep), self.path, batch_id)
+            yield gain.amplify(readings, known, time_col=arrival)
+        finally:
+            known.unpersist()
 
     @staticmethod
     def _needed(known: DataFrame, horizon: int) -> DataFrame:
@@ -144,8 +155,9 @@ def amplify(readings: DataFrame, controls: DataFrame, path: str, checkpoint: str
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        scaled = gains.scale(batch.where("not is_control").drop("amplitude"), batch.where("is_control"), batch_id, "arrival_ms")
-        write_batch(scaled.select("seq", "key", "ts_ms", "value", "amplitude"), f"{path}/rows", batch_id)
+        readings, controls = batch.where("not is_control").drop("amplitude"), batch.where("is_control")
+        with gains.scale(readings, controls, batch_id, "arrival_ms") as scaled:
+            write_batch(scaled.select("seq", "key", "ts_ms", "value", "amplitude"), f"{path}/rows", batch_id)
         batch.unpersist()
 
     return _start(_reading_and_control_events(readings, controls), handle, checkpoint, trigger)
@@ -163,8 +175,9 @@ def amplified_window_sums(readings: DataFrame, controls: DataFrame, path: str, c
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        scaled = gains.scale(batch.where("not is_control").drop("amplitude"), batch.where("is_control"), batch_id, "arrival_ms")
-        sums(scaled.select("seq", "key", "ts_ms", "value"), batch_id)
+        readings, controls = batch.where("not is_control").drop("amplitude"), batch.where("is_control")
+        with gains.scale(readings, controls, batch_id, "arrival_ms") as scaled:
+            sums(scaled.select("seq", "key", "ts_ms", "value"), batch_id)
         batch.unpersist()
 
     return _start(_reading_and_control_events(readings, controls), handle, checkpoint, trigger)

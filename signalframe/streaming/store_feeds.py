@@ -139,8 +139,8 @@ class FeedJob:
             batch = batch.persist()
             commands = batch.where("is_control").select(
                 F.col("place").alias("seq"), "key", F.col("seq").alias("ts_ms"), "amplitude")
-            scaled = gains.scale(batch.where("not is_control").drop("amplitude"), commands, batch_id, "seq")
-            self.store.write(scaled, AMPLIFIED, job=self.number, writer="amplified", place=F.col("place"))
+            with gains.scale(batch.where("not is_control").drop("amplitude"), commands, batch_id, "seq") as scaled:
+                self.store.write(scaled, AMPLIFIED, job=self.number, writer="amplified", place=F.col("place"))
             batch.unpersist()
 
         return self._start(events, "amplified", handle)

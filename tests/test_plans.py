@@ -62,6 +62,14 @@ def test_gain_reads_readings_once_and_does_not_shuffle_them_while_controls_are_f
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_few_controls_picked_from_a_large_table_do_not_shuffle_the_readings(spark):
+    # A made-up feed: five rows of ten million are controls, which Spark can't know beforehand.
+    feed = spark.range(10_000_000).selectExpr("id AS seq", "concat('k', id % 3) AS key", "id AS ts_ms", "1.0D AS value", "2.0D AS amplitude")
+    controls = feed.where("seq % 2000000 = 0").select("seq", "key", "ts_ms", "amplitude")
+    plan = plan_of(gain.amplify(feed.select("seq", "key", "ts_ms", "value"), controls))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_derived_channels_scan_once(spark, small):
     plan = plan_of(channels.derive_channels(spark, small))
     # One scan for the rows themselves, one for the per-block counts: never one per channel.

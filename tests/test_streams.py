@@ -349,6 +349,25 @@ def test_amplified_sums_survive_a_restart(spark):
     assert got == [(10000, 10500, 22.0), (11000, 11900, 8.0), (12000, 12000, 48.0), (20000, 20000, 384.0)]
 
 
+def test_controls_are_picked_out_of_a_batch_once(spark, monkeypatch):
+    kept, amplify = [], batchwise.gain.amplify
+    monkeypatch.setattr(batchwise.gain, "amplify", lambda readings, controls, **how: kept.append(controls) or amplify(
+        readings, controls, **how))
+    readings = Landing(spark, "seq long, key string, ts_ms long, value double, arrival_ms long")
+    controls = Landing(spark, "seq long, key string, ts_ms long, amplitude double")
+    # Made-up rows: null keys, a null gain and a repeated control.
+    controls.land([(0, "k", 0, 2.0), (1, None, 0, 3.0), (2, "n", 0, None), (3, "k", 5, 4.0), (3, "k", 5, 4.0)])
+    readings.land([(0, "k", 0, 1.0, 4), (1, "k", 0, 1.0, 5), (2, None, 0, 1.0, 5), (3, "n", 0, 1.0, 5), (4, "k", 0, 1.0, None)])
+    out, cp = _out()
+    stored = []
+    monkeypatch.setattr(batchwise, "write_batch", lambda batch, path, batch_id, write=batchwise.write_batch: (
+        stored.append(kept[-1].storageLevel.useMemory), write(batch, path, batch_id)))
+    run_to_end(batchwise.amplify(readings.stream(), controls.stream(), out, cp, DRAIN))
+    assert stored == [True] and not kept[-1].storageLevel.useMemory
+    assert_same_rows(rows_of(read_batches(spark, f"{out}/rows").select("seq", "amplitude")),
+                     [(0, 2.0), (1, 4.0), (2, 0.0), (3, 0.0), (4, 0.0)], tol=0)
+
+
 def test_clock_windows_leave_the_state(spark):
     landing = Landing(spark, POINTS)
     out, cp = _out()
