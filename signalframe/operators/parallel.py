@@ -22,12 +22,14 @@ from pyspark.sql import DataFrame
 def _planned_partitions(df: DataFrame) -> int:
     """The partitions ``df`` is planned to have.
 
-    An adaptive plan runs its shuffles before it gives out an RDD. Behind a
-    shuffle the number is therefore taken from the plan.
+    An adaptive plan runs its shuffles before it gives out an RDD, and a range
+    partitioning looks at the rows. Behind a shuffle the number is therefore
+    taken from the plan; a scan has none there.
     """
     plan = df._jdf.queryExecution().executedPlan()
-    planned = plan.initialPlan().outputPartitioning().numPartitions() if plan.nodeName() == "AdaptiveSparkPlan" else 0
-    return planned or df.rdd.getNumPartitions()
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        plan = plan.initialPlan()
+    return plan.outputPartitioning().numPartitions() or df.rdd.getNumPartitions()
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

@@ -23,15 +23,16 @@ def _reading_refusal() -> F.Column:
             .when(value.isNull(), F.lit("null_value")))
 
 
-def encode_reading_lines(points: DataFrame) -> tuple[DataFrame, DataFrame]:
+def encode_reading_lines(points: DataFrame, min_partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Sensor records for points, and the refused rows.
 
     Returns (encoded, refused): encoded has the input columns plus ``line``;
     refused has seq and ``reason`` (null key, a key with a comma or line
     break, or a null value). Value text follows ``Double.toString`` with the
-    fewest digits that read back to the same double.
+    fewest digits that read back to the same double. Points in at least
+    ``min_partitions`` (see ``spread``) stay in their partitions and order.
     """
-    marked = spread(points).withColumn("__refused", _reading_refusal())
+    marked = spread(points, min_partitions).withColumn("__refused", _reading_refusal())
     ok = with_java_double_text(marked.where(F.col("__refused").isNull()).drop("__refused"), "value", "__vtxt")
     encoded = (ok.withColumn("line", F.concat_ws(",", F.col("ts_ms").cast("string"), F.col("key"), F.col("__vtxt")))
                .drop("__vtxt"))

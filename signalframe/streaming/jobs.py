@@ -16,10 +16,14 @@ from pyspark.sql.types import StructType
 
 from signalframe.functions import timestamp_of_ms
 from signalframe.operators import store
+from signalframe.operators.parallel import tasks_for
 from signalframe.sources.encode import encode_reading_lines, line_protocol
 from signalframe.sources.lines import classify_control_lines, classify_reading_lines
 from signalframe.streaming.io import read_batches, write_batch
 
+#: Readings that a task sorts at once when they are published, on average.
+TASK_ROWS = 500_000
+
 
 def _start(frame: DataFrame, path: str, checkpoint: str, trigger: dict | None,
            partition_by: list[str] | None = None, mode: str = "append") -> StreamingQuery:
@@ -75,13 +79,16 @@ def publish_reading_lines(readings: DataFrame, path: str, checkpoint: str, trigg
     ``records/`` is a text folder, one JSON object (``record_key``, ``line``)
     a record. Within a batch, files in name order hold each key's records in
     seq order; a busy key spans several files. Refused rows go to ``refused/``.
+    The readings are sorted before they become text, in ``partitions`` or as
+    many as keep a task's share small, however large the batch.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # read for the key ranges, the records and the refused rows
-        encoded, refused = encode_reading_lines(batch)
-        n = partitions or batch.sparkSession.sparkContext.defaultParallelism
-        records = encoded.repartitionByRange(n, "key", "seq").sortWithinPartitions("key", "seq")
+        batch = batch.persist()  # read for the row count, the key ranges, the records and the refused rows
+        n = partitions or tasks_for(batch, batch.count(), TASK_ROWS)
+        in_order = batch.repartitionByRange(n, "key", "seq").sortWithinPartitions("key", "seq")
+        records, _ = encode_reading_lines(in_order, n)
+        _, refused = encode_reading_lines(batch)
         write_batch(records.select(F.col("key").alias("record_key"), "line"), f"{path}/records", batch_id, fmt="json")
         write_batch(refused, f"{path}/refused", batch_id)
         batch.unpersist()

@@ -254,6 +254,23 @@ def test_published_records_survive_a_restart_in_order(spark):
         assert times == sorted(times)
 
 
+@pytest.mark.parametrize("partitions, files", [(None, range(10, 21)), (2, range(2, 3))])
+def test_large_batches_are_published_in_small_shares(spark, monkeypatch, partitions, files):
+    monkeypatch.setattr(jobs, "TASK_ROWS", 20, raising=False)
+    landing = Landing(spark, POINTS)
+    out, cp = _out()
+    # Made-up readings: one busy key, a repeated row, null keys and a null value.
+    landing.land([(i, "hot" if i % 4 else f"k{i}", i, 1.0) for i in range(200, 0, -1)]
+                 + [(5, "hot", 5, 1.0), (201, None, 1, 1.0), (202, None, 1, None), (203, "hot", 1, None)])
+    run_to_end(jobs.publish_reading_lines(landing.stream(), out, cp, DRAIN, partitions=partitions))
+    rows = spark.read.json(f"{out}/records").select(F.input_file_name().alias("file"), "record_key", "line").collect()
+    assert len(rows) == 201 and len({r["file"] for r in rows}) in files
+    hot = [int(r["line"].split(",")[0]) for r in sorted(rows, key=lambda r: r["file"]) if r["record_key"] == "hot"]
+    assert hot == sorted(hot) and hot.count(5) == 2
+    refused = rows_of(read_batches(spark, f"{out}/refused").select("seq", "reason"))
+    assert sorted(refused) == [(201, "null_key"), (202, "null_key"), (203, "null_value")]
+
+
 RECORDS = "partition int, offset long, arrival_ts timestamp, line string"
 START = dt.datetime(2026, 5, 3, 21, 0, tzinfo=dt.timezone.utc)
 
